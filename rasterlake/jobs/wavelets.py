@@ -1,12 +1,26 @@
-"""Wavelet jobs: band energy, 1-D lifting along rows, decomposition and reconstruction."""
+"""Wavelet jobs: band energy, 1-D lifting along rows, decomposition, the pyramid
+store and reconstruction, with the audits that check their laws."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rasterlake.functions.shapes import bit_length, ceil_shift
 from rasterlake.jobs import common, sql_fragments
 from rasterlake.operators import lifting, pyramid
+from rasterlake.operators.raster import subsample
+from rasterlake.session import checkpoint_dir, materialize
+from rasterlake.sources import pyramid_store
+
+
+def _entropy(counts: DataFrame, keys: list[str], n_col: str = "cnt") -> DataFrame:
+    """Zeroth-order entropy ``-sum p log2 p`` per ``keys`` from value counts."""
+    total = F.sum(n_col).over(Window.partitionBy(*keys))
+    p = F.col(n_col) / total
+    return counts.withColumn("_p", p).groupBy(*keys).agg((-F.sum(F.col("_p") * F.log2("_p"))).alias("entropy"))
 
 
 def band_energy(spark: SparkSession, root: str) -> DataFrame:
@@ -23,6 +37,351 @@ def band_energy(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _row_lines(spark: SparkSession, root: str, kernel: str) -> DataFrame:
+    r = common.image_raster(spark, root, partition_by=("image_id", "c", "y"))
+    return r.select("image_id", "c", "y", "x", F.col("v").cast("double").alias("w"),
+                    F.lit(lifting.KERNEL_CODES[kernel]).alias("kcode"))
+
+
+def dwt1d(spark: SparkSession, root: str, kernel: str) -> DataFrame:
+    """One forward lifting step along every raster row: ``image_id, c, y, band, k, value``."""
+    lines = lifting.forward(_row_lines(spark, root, kernel), ["image_id", "c", "y"], "x", kernels=[kernel])
+    value = F.col("w") if kernel == "irv97" else F.col("w").cast("bigint")
+    out = lifting.split_bands(lines, "x")
+    return out.select("image_id", "c", "y", "band", "k", value.alias("value"))
+
+
+def dwt1d_rev53(spark: SparkSession, root: str) -> DataFrame:
+    """Reversible 5/3 step along every row."""
+    return dwt1d(spark, root, "rev53")
+
+
+def dwt1d_rev13(spark: SparkSession, root: str) -> DataFrame:
+    """Predict-only step (odd samples predicted from the mean of both neighbours) along every row."""
+    return dwt1d(spark, root, "rev13")
+
+
+def dwt1d_rev12(spark: SparkSession, root: str) -> DataFrame:
+    """Predict-only step (odd samples minus the preceding even sample) along every row."""
+    return dwt1d(spark, root, "rev12")
+
+
+def dwt1d_irv97(spark: SparkSession, root: str) -> DataFrame:
+    """Irreversible 9/7 step along every row, as floating-point coefficients."""
+    return dwt1d(spark, root, "irv97")
+
+
+def idwt1d(spark: SparkSession, root: str, kernel: str = "rev53") -> DataFrame:
+    """Rebuild every row from its one-level L/H coefficients; equals the raster for all kernels."""
+    coeffs = dwt1d(spark, root, kernel)
+    rows = coeffs.select(
+        "image_id", "c", "y", lifting.interleave(F.col("band"), F.col("k")).alias("x"),
+        F.col("value").cast("double").alias("w"), F.lit(lifting.KERNEL_CODES[kernel]).alias("kcode"),
+    )
+    rebuilt = lifting.inverse(rows, ["image_id", "c", "y"], "x", kernels=[kernel])
+    return rebuilt.select("image_id", "c", "y", "x", F.round("w", 0).cast("bigint").alias("v"))
+
+
+def decompose(spark: SparkSession, root: str, kernel: str = "rev53", levels: int = 5) -> DataFrame:
+    """All rasters decomposed with one kernel and level count: one row per coefficient."""
+    r = common.image_raster(spark, root)
+    r = r.withColumn("kcode", F.lit(lifting.KERNEL_CODES[kernel])).withColumn("levels", F.lit(levels))
+    return pyramid.decompose(r, levels, kernels=[kernel])
+
+
+def _valid_settings(info: DataFrame) -> DataFrame:
+    """Images whose kernel and level count a write accepts (known kernel, 0..32 levels)."""
+    return info.filter(F.col("kcode").isNotNull() & F.col("levels").between(0, 32))
+
+
+def pyramid_coefficients(spark: SparkSession, root: str, cat: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(coefficients with each image's own kernel and N, per-image settings) of every raster."""
+    cat = common.catalogue(spark, root) if cat is None else cat
+    info = _valid_settings(common.image_info(cat))
+    r = common.image_raster(spark, root, cat=cat)
+    r = r.join(info.select("image_id", "kcode", "levels"), "image_id")
+    return pyramid.decompose(r, common.max_levels(info), checkpoint_levels=True), info
+
+
+def write_pyramid(spark: SparkSession, root: str) -> DataFrame:
+    """Coefficients of every catalogued image with its own kernel and level count (what the store holds)."""
+    coeffs, _ = pyramid_coefficients(spark, root)
+    return coeffs
+
+
+def build_pyramid_store(spark: SparkSession, root: str, path: str) -> str:
+    """Decompose every catalogued image and store it under ``path``; returns the committed version.
+
+    Write settings are validated first: images whose kernel or level count a
+    writer rejects are left out of the store.
+    """
+    coeffs, info = pyramid_coefficients(spark, root)
+    return pyramid_store.write_pyramid(spark, coeffs, info, path)
+
+
+def _store_from_table(spark: SparkSession, root: str) -> str:
+    """Stage the archive's coefficient table as a pyramid store in a fresh checkpoint subfolder."""
+    info = common.image_info(common.catalogue(spark, root))
+    coeffs = common.table(spark, root, "coeffs").join(info.select("image_id"), "image_id", "left_semi")
+    path = os.path.join(checkpoint_dir(spark), f"pyramid-{os.urandom(6).hex()}")
+    pyramid_store.write_pyramid(spark, coeffs.dropDuplicates(pyramid.BAND_KEYS), info, path)
+    return path
+
+
+def read_pyramid(spark: SparkSession, root: str, level: int = 0) -> DataFrame:
+    """Images rebuilt at resolution ``level`` from a pyramid store holding the coefficient table.
+
+    The store is partitioned by detail level, so the read touches only the
+    detail levels above ``level``.
+    """
+    if level < 0:
+        raise ValueError(f"level must be >= 0, got {level}")
+    return pyramid_store.read_pyramid(spark, _store_from_table(spark, root), level)
+
+
+def reconstruct_level(spark: SparkSession, root: str, level: int = 0) -> DataFrame:
+    """Images rebuilt at ``level`` straight from the coefficient table (no store)."""
+    info = common.image_info(common.catalogue(spark, root))
+    coeffs = common.table(spark, root, "coeffs")
+    rebuilt = pyramid.reconstruct(coeffs, info, level)
+    return pyramid_store.to_samples(rebuilt, info)
+
+
+def reconstruct_skip_data(spark: SparkSession, root: str, skip_data: int = 1, skip_recon: int = 0) -> DataFrame:
+    """Preview: the finest ``skip_data`` detail levels treated as zero, output at level ``skip_recon``."""
+    if skip_recon < 0 or skip_recon > skip_data:
+        raise ValueError("need 0 <= skip_recon <= skip_data")
+    info = common.image_info(common.catalogue(spark, root))
+    coeffs = common.table(spark, root, "coeffs")
+    rebuilt = pyramid.reconstruct(coeffs, info, skip_recon, zero_below=skip_data)
+    return pyramid_store.to_samples(rebuilt, info)
+
+
+def lossless_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Decompose and rebuild every reversible-kernel image; ``differing`` must be 0."""
+    cat = common.catalogue(spark, root)
+    info = common.image_info(cat).filter(F.col("kernel").isin(*lifting.REVERSIBLE) & F.col("levels").between(0, 32))
+    r = common.image_raster(spark, root, cat=cat).join(info.select("image_id", "kcode", "levels"), "image_id")
+    # Written once: every inverse level reads two of its detail levels.
+    coeffs = materialize(pyramid.decompose(r, common.max_levels(info), kernels=lifting.REVERSIBLE))
+    rebuilt = pyramid.reconstruct(coeffs, info, 0, kernels=lifting.REVERSIBLE)
+    cmp = r.select("image_id", "c", "y", "x", "v").join(
+        rebuilt.select("image_id", "c", "y", "x", F.col("w").cast("bigint").alias("w")),
+        ["image_id", "c", "y", "x"], "left",
+    )
+    per_image = cmp.groupBy("image_id").agg(
+        F.count(F.lit(1)).alias("n_samples"),
+        F.count_if(~F.col("v").eqNullSafe(F.col("w"))).alias("differing"),
+    )
+    return per_image.join(info.select("image_id", "kernel", "levels"), "image_id").select(
+        "image_id", "kernel", "levels", "n_samples", "differing"
+    )
+
+
+def _predict_only(cat: DataFrame) -> Column:
+    steps = F.coalesce(F.col("cod.steps"), F.array().cast("array<struct<kind:string,coef:double>>"))
+    updates_null = F.forall(F.filter(steps, lambda s: s["kind"] == "update"), lambda s: s["coef"] == 0)
+    return (F.col("cod.reversible") == F.lit(True)) & updates_null
+
+
+def predict_only_subsample_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every reduced level of a predict-only image must equal the exact subsample and add no values.
+
+    One inverse pass from the deepest level yields every reduced level; each
+    is compared with the raster's samples on multiples of ``2^r``.
+    """
+    cat = common.catalogue(spark, root).filter(_predict_only(F.col("cod")))
+    info = _valid_settings(common.image_info(cat))
+    r = common.image_raster(spark, root, cat=cat).join(info.select("image_id", "kcode", "levels"), "image_id")
+    kernels = lifting.KERNELS
+    coeffs = materialize(pyramid.decompose(r, common.max_levels(info), kernels=kernels))
+    rebuilt = pyramid.reconstruct_levels(coeffs, info, kernels=kernels)
+    rebuilt = pyramid_store.to_samples_with_level(rebuilt, info)
+    # Raster samples kept at level l: y and x both multiples of 2^l.
+    t = F.col("y").bitwiseOR(F.col("x"))
+    low_bit = bit_length(t.bitwiseAND(-t)) - 1
+    top = F.when(t == 0, F.col("levels")).otherwise(F.least(low_bit, F.col("levels")))
+    expected = r.select(
+        "image_id", "c", "y", "x", "v", F.explode(F.sequence(F.lit(1), F.greatest(top, F.lit(0)))).alias("level")
+    ).filter(F.col("level") >= 1)
+    expected = expected.select(
+        "image_id", "level", "c",
+        F.call_function("shiftright", F.col("y"), F.col("level")).alias("y"),
+        F.call_function("shiftright", F.col("x"), F.col("level")).alias("x"),
+        F.col("v").alias("ev"),
+    )
+    both = expected.join(rebuilt.filter(F.col("level") >= 1), ["image_id", "level", "c", "y", "x"], "full")
+    differing = both.groupBy("image_id", "level").agg(
+        F.count_if(~F.col("ev").eqNullSafe(F.col("v"))).alias("differing")
+    )
+    source_values = r.select("image_id", "v").distinct()
+    invented = (
+        rebuilt.filter(F.col("level") >= 1).select("image_id", "level", "v").distinct()
+        .join(source_values, ["image_id", "v"], "left_anti")
+        .groupBy("image_id", "level").agg(F.count(F.lit(1)).alias("new_values"))
+    )
+    levels = cat.select(
+        "image_id", "height", "width", "num_components",
+        F.explode(F.sequence(F.lit(1), F.greatest(F.col("cod.levels"), F.lit(1)))).alias("level"),
+        F.col("cod.levels").alias("n"),
+    ).filter(F.col("level") <= F.col("n")).join(info.select("image_id"), "image_id", "left_semi")
+    levels = levels.join(r.select("image_id").distinct(), "image_id", "left_semi")
+    n_samples = (
+        ceil_shift(F.col("height"), F.col("level")).cast("bigint")
+        * ceil_shift(F.col("width"), F.col("level"))
+        * F.col("num_components")
+    )
+    out = levels.select("image_id", "level", n_samples.alias("n_samples"))
+    out = out.join(differing, ["image_id", "level"], "left").join(invented, ["image_id", "level"], "left")
+    return out.select(
+        "image_id", "level", "n_samples",
+        F.coalesce("differing", F.lit(0)).cast("bigint").alias("differing"),
+        F.coalesce("new_values", F.lit(0)).cast("bigint").alias("new_values"),
+    )
+
+
+def _detail_stats(coeffs: DataFrame, suffix: str) -> DataFrame:
+    details = coeffs.filter(F.col("band") != "LL")
+    nz = details.groupBy("image_id").agg(F.count_if(F.col("q") != 0).alias(f"nz_{suffix}"))
+    counts = details.groupBy("image_id", "q").agg(F.count(F.lit(1)).alias("cnt"))
+    ent = _entropy(counts, ["image_id"]).withColumnRenamed("entropy", f"entropy_{suffix}")
+    return nz.join(ent, "image_id", "full")
+
+
+def kernel_sparsity_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Non-zero detail coefficients and detail entropy of rev12 against rev13, per image."""
+    cat = common.catalogue(spark, root)
+    info = common.image_info(cat).filter(F.col("levels").between(0, 32))
+    r = common.image_raster(spark, root, cat=cat).join(info.select("image_id", "levels"), "image_id")
+    n = common.max_levels(info)
+    stats = {}
+    for kernel in ("rev12", "rev13"):
+        rk = r.withColumn("kcode", F.lit(lifting.KERNEL_CODES[kernel]))
+        stats[kernel] = _detail_stats(pyramid.decompose(rk, n, kernels=[kernel]), kernel)
+    images = r.select("image_id").distinct()
+    out = images.join(stats["rev12"], "image_id", "left").join(stats["rev13"], "image_id", "left")
+    nz12 = F.coalesce("nz_rev12", F.lit(0)).cast("bigint")
+    nz13 = F.coalesce("nz_rev13", F.lit(0)).cast("bigint")
+    return out.select(
+        "image_id", nz12.alias("nz_rev12"), nz13.alias("nz_rev13"),
+        F.coalesce("entropy_rev12", F.lit(0.0)).alias("entropy_rev12"),
+        F.coalesce("entropy_rev13", F.lit(0.0)).alias("entropy_rev13"),
+        F.when(nz13 != 0, nz12 / nz13).alias("ratio"),
+    )
+
+
+def irv97_roundtrip_error(spark: SparkSession, root: str) -> DataFrame:
+    """Float error of a 9/7 decomposition and rebuild per image, before and after rounding."""
+    cat = common.catalogue(spark, root)
+    info = common.image_info(cat).filter(F.col("levels").between(0, 32)).withColumn(
+        "kcode", F.lit(lifting.KERNEL_CODES["irv97"])
+    )
+    r = common.image_raster(spark, root, cat=cat).join(info.select("image_id", "kcode", "levels"), "image_id")
+    coeffs = materialize(pyramid.decompose(r, common.max_levels(info), kernels=["irv97"]))
+    rebuilt = pyramid.reconstruct(coeffs, info, 0, kernels=["irv97"])
+    cmp = r.select("image_id", "c", "y", "x", "v").join(rebuilt, ["image_id", "c", "y", "x"], "left")
+    return cmp.groupBy("image_id").agg(
+        F.count(F.lit(1)).alias("n_samples"),
+        F.max(F.abs(F.col("w") - F.col("v"))).alias("max_abs_error"),
+        F.count_if(~F.col("v").eqNullSafe(F.round("w", 0).cast("bigint"))).alias("differing"),
+    )
+
+
+DEFAULT_STEPS = (0.001, 0.002, 0.005, 0.01, 0.05)
+
+
+def qstep_sweep(spark: SparkSession, root: str, steps: tuple[float, ...] = DEFAULT_STEPS) -> DataFrame:
+    """Error of 9/7 images after quantising every coefficient with each step, and whether it rises."""
+    from rasterlake.operators.numeric import dequantize_value, quantize_index
+
+    cat = common.catalogue(spark, root).filter(F.col("cod.kernel") == "irv97")
+    info = common.image_info(cat).filter(F.col("levels").between(0, 32))
+    scale = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit_depth")).cast("double")
+    r = common.image_raster(spark, root, cat=cat).join(
+        info.select("image_id", "kcode", "levels", "bit_depth"), "image_id"
+    )
+    r = r.select("image_id", "c", "y", "x", (F.col("v") / scale).alias("v"), "kcode", "levels")
+    coeffs = materialize(pyramid.decompose(r, common.max_levels(info), kernels=["irv97"]))
+    # The step list is a fixed small literal; each image is rebuilt once per step
+    # under a sweep key (image, step) so that every sweep runs as its own image.
+    step_df = spark.createDataFrame([(i, float(s)) for i, s in enumerate(steps)], "step_idx int, step double")
+    n_steps = len(steps)
+    sweep = coeffs.crossJoin(F.broadcast(step_df)).select(
+        (F.col("image_id") * n_steps + F.col("step_idx")).alias("image_id"), "c", "detail_level", "band",
+        "v_idx", "u_idx",
+        dequantize_value(quantize_index(F.col("q"), F.col("step")), F.col("step")).alias("q"),
+    )
+    sweep_info = info.crossJoin(F.broadcast(step_df)).select(
+        (F.col("image_id") * n_steps + F.col("step_idx")).alias("image_id"), *[c for c in info.columns if c != "image_id"]
+    )
+    rebuilt = pyramid.reconstruct(sweep, sweep_info, 0, kernels=["irv97"])
+    rebuilt = rebuilt.select(
+        F.floor(F.col("image_id") / n_steps).cast("bigint").alias("image_id"),
+        F.pmod(F.col("image_id"), F.lit(n_steps)).cast("int").alias("step_idx"), "c", "y", "x", "w",
+    )
+    err = rebuilt.join(r.select("image_id", "c", "y", "x", "v"), ["image_id", "c", "y", "x"])
+    mse = err.groupBy("image_id", "step_idx").agg(F.avg(F.pow(F.col("w") - F.col("v"), 2)).alias("mse"))
+    mse = mse.join(F.broadcast(step_df), "step_idx")
+    prev = F.lag("mse").over(Window.partitionBy("image_id").orderBy("step"))
+    return mse.select("image_id", "step", "mse", (F.col("mse") > prev).alias("rises"))
+
+
+def subsample_level(spark: SparkSession, root: str, level: int = 1) -> DataFrame:
+    """Exact subsample of every clean image at ``level``: every ``2^level``-th sample on both axes."""
+    return subsample(common.clean(spark, root), level)
+
+
+def densify_raster(spark: SparkSession, root: str, fill: int = 0) -> DataFrame:
+    """Every position of each catalogued image with clean samples; missing ones get ``fill``."""
+    from rasterlake.operators.raster import densify
+
+    cat = common.catalogue(spark, root)
+    return densify(common.clean(spark, root, cat), cat, fill)
+
+
+def level_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """Shape of every component at every level of every catalogued image."""
+    from rasterlake.operators.raster import level_shapes as shapes
+
+    return shapes(common.catalogue(spark, root))
+
+
+def coefficient_layout_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored coefficients against the band layout implied by each image's extent and level count."""
+    from rasterlake.operators.raster import component_extents
+
+    cat = common.catalogue(spark, root)
+    extents = component_extents(cat).join(cat.select("image_id", F.col("cod.levels").alias("levels")), "image_id")
+    layout = pyramid.band_layout(extents).select(
+        "image_id", "c", "detail_level", "band", "bh", "bw",
+        (F.col("bh").cast("bigint") * F.col("bw")).alias("expected"),
+    )
+    keys = ["image_id", "c", "detail_level", "band"]
+    positions = (
+        common.table(spark, root, "coeffs")
+        .groupBy(*keys, "v_idx", "u_idx")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    placed = positions.join(layout.select(*keys, "bh", "bw"), keys, "left")
+    inside = (
+        F.col("bh").isNotNull() & (F.col("v_idx") >= 0) & (F.col("v_idx") < F.col("bh"))
+        & (F.col("u_idx") >= 0) & (F.col("u_idx") < F.col("bw"))
+    )
+    present = placed.groupBy(*keys).agg(
+        F.count_if(inside).alias("present"),
+        F.count_if(~inside).alias("outside"),
+        F.sum(F.col("rows") - 1).alias("repeats"),
+    )
+    out = layout.select(*keys, "expected").join(present, keys, "full")
+    return out.select(
+        *keys,
+        F.coalesce("expected", F.lit(0)).cast("bigint").alias("expected"),
+        F.coalesce("present", F.lit(0)).cast("bigint").alias("present"),
+        F.coalesce("outside", F.lit(0)).cast("bigint").alias("outside"),
+        F.coalesce("repeats", F.lit(0)).cast("bigint").alias("repeats"),
+    )
+
+
 # One vertical then one horizontal 5/3 lifting step over the raster, with
 # mirrored edges; band energy per image, component and band.
 BAND_ENERGY_SQL = sql_fragments.with_raster(
@@ -71,3 +430,22 @@ SELECT image_id, c, band, count(*) AS n, sum(q::HUGEINT * q)::DECIMAL(38,0) AS e
        count(*) FILTER (WHERE q <> 0) AS nonzero
 FROM coef GROUP BY image_id, c, band
 """
+
+# Exact subsample of the clean samples at level 1.
+SUBSAMPLE_LEVEL_SQL = sql_fragments.with_clean() + """
+SELECT image_id, c, y >> 1 AS y, x >> 1 AS x, v FROM clean WHERE y % 2 = 0 AND x % 2 = 0
+"""
+
+# Zero-filled raster with the filled flag.
+DENSIFY_RASTER_SQL = sql_fragments.with_raster() + """
+SELECT image_id, c, y, x, v, filled FROM raster
+"""
+
+# Shapes per component and level: ceil(extent / 2^level).
+LEVEL_SHAPES_SQL = sql_fragments.with_clean() + """
+SELECT k.image_id, p.c, l.level,
+       ((p.ch + (1 << l.level) - 1) >> l.level)::INT AS height_at,
+       ((p.cw + (1 << l.level) - 1) >> l.level)::INT AS width_at
+FROM cat k JOIN comps p USING (image_id),
+     LATERAL (SELECT unnest(range(greatest(k.cod.levels, 0) + 1)) AS level) l
+"""

@@ -60,28 +60,41 @@ def _steps_needed(kernels: Iterable[str] | None) -> tuple[bool, bool]:
     return bool(ks & {"rev53", "irv97"}), "irv97" in ks
 
 
-def _is(k: Column, name: str) -> Column:
-    return k == KERNEL_CODES[name]
-
-
 class _Line:
-    """Neighbour expressions over one line window (symmetric extension at both ends)."""
+    """SQL text for one line window: neighbours with symmetric extension at both ends.
+
+    Steps are written as SQL expressions and applied with one ``selectExpr``
+    each: the whole step crosses to the JVM as one string instead of dozens
+    of column-builder calls, which keeps planning cheap for deep pyramids.
+    """
 
     def __init__(self, keys: Sequence[str], pos: str, kcode: str):
-        self.win = Window.partitionBy(*keys).orderBy(pos)
-        self.odd = F.col(pos).bitwiseAND(1) == 1
-        self.k = F.col(kcode)
+        self.over = f"OVER (PARTITION BY {', '.join(f'`{k}`' for k in keys)} ORDER BY `{pos}`)"
+        self.odd = f"(`{pos}` & 1) = 1"
+        self.k = f"`{kcode}`"
+
+    def neighbours(self, df: DataFrame, cols: list[str], v: str) -> DataFrame:
+        """Add ``_pl``/``_pr``: the values before and after each position (null past the ends)."""
+        return df.selectExpr(
+            *[f"`{c}`" for c in cols], f"lag(`{v}`, 1) {self.over} AS `_pl`", f"lead(`{v}`, 1) {self.over} AS `_pr`"
+        )
 
-    def left_right(self, value: str) -> tuple[Column, Column]:
-        lag = F.lag(value, 1).over(self.win)
-        lead = F.lead(value, 1).over(self.win)
-        return F.coalesce(lag, lead), F.coalesce(lead, lag)
+    left = "coalesce(`_pl`, `_pr`)"
+    right = "coalesce(`_pr`, `_pl`)"
 
+    def case(self, branches: dict[str, str], default: str) -> str:
+        """``CASE kcode WHEN <code> THEN ... ELSE default END`` over the given kernels."""
+        whens = " ".join(f"WHEN {KERNEL_CODES[name]} THEN {expr}" for name, expr in branches.items())
+        return f"CASE {self.k} {whens} ELSE {default} END"
 
-def _step(df: DataFrame, cols: list[str], value: str, expr: Column, extra: list[Column] | None = None) -> DataFrame:
-    """Replace ``value`` by ``expr`` in one projection (one plan node per lifting step)."""
-    out = [expr.alias(c) if c == value else F.col(c) for c in cols]
-    return df.select(*out, *(extra or []))
+
+def _step(
+    df: DataFrame, line: _Line, cols: list[str], value: str, expr: str, extra: list[str] | None = None
+) -> DataFrame:
+    """One lifting step: neighbours, then ``value`` replaced by SQL ``expr`` over them."""
+    df = line.neighbours(df, cols, value)
+    out = [f"{expr} AS `{c}`" if c == value else f"`{c}`" for c in cols]
+    return df.selectExpr(*out, *(extra or []))
 
 
 def forward(
@@ -99,36 +112,37 @@ def forward(
     """
     need_update, need_97 = _steps_needed(kernels)
     line = _Line(keys, pos, kcode)
-    x, k, odd = F.col(value), line.k, line.odd
+    x, odd = f"`{value}`", line.odd
     cols = list(df.columns)
-
-    l, r = line.left_right(value)
-    h = (
-        F.when(_is(k, "rev12"), x - l)
-        .when(_is(k, "rev13") | _is(k, "rev53"), x - F.floor((l + r) / 2))
-        .when(_is(k, "irv97"), x + ALPHA * (l + r))
+    l, r = line.left, line.right
+
+    h = line.case(
+        {
+            "rev12": f"{x} - {l}",
+            "rev13": f"{x} - floor(({l} + {r}) / 2)",
+            "rev53": f"{x} - floor(({l} + {r}) / 2)",
+            "irv97": f"{x} + ({ALPHA!r}) * ({l} + {r})",
+        },
+        "CAST(NULL AS DOUBLE)",
     )
-    extra = [l.isNull().alias("_single")] if need_97 else []
-    df = _step(df, cols, value, F.when(odd, h).otherwise(x), extra)
+    extra = [f"{l} IS NULL AS `_single`"] if need_97 else []
+    df = _step(df, line, cols, value, f"CASE WHEN {odd} THEN {h} ELSE {x} END", extra)
     keep = cols + (["_single"] if need_97 else [])
 
     if need_update:
-        l, r = line.left_right(value)
-        u = (
-            F.when(_is(k, "rev53"), x + F.floor((l + r + 2) / 4))
-            .when(_is(k, "irv97"), x + BETA * (l + r))
-            .otherwise(x)
+        u = line.case(
+            {"rev53": f"{x} + floor(({l} + {r} + 2) / 4)", "irv97": f"{x} + ({BETA!r}) * ({l} + {r})"}, x
         )
-        df = _step(df, keep, value, F.when(~odd & l.isNotNull(), u).otherwise(x))
+        df = _step(df, line, keep, value, f"CASE WHEN NOT {odd} AND {l} IS NOT NULL THEN {u} ELSE {x} END")
 
     if need_97:
-        is97 = _is(k, "irv97")
-        l, r = line.left_right(value)
-        df = _step(df, keep, value, F.when(odd & is97, x + GAMMA * (l + r)).otherwise(x))
-        l, r = line.left_right(value)
-        d = F.when(~odd & is97 & l.isNotNull(), x + DELTA * (l + r)).otherwise(x)
-        scaled = F.when(odd, d * K).when(F.col("_single"), d).otherwise(d / K)
-        df = _step(df, keep, value, F.when(is97, scaled).otherwise(d)).select(*cols)
+        is97 = f"{line.k} = {KERNEL_CODES['irv97']}"
+        df = _step(df, line, keep, value, f"CASE WHEN {odd} AND {is97} THEN {x} + ({GAMMA!r}) * ({l} + {r}) ELSE {x} END")
+        d = f"CASE WHEN NOT {odd} AND {is97} AND {l} IS NOT NULL THEN {x} + ({DELTA!r}) * ({l} + {r}) ELSE {x} END"
+        df = _step(df, line, keep, value, d)
+        scaled = f"CASE WHEN {odd} THEN {x} * {K!r} WHEN `_single` THEN {x} ELSE {x} / {K!r} END"
+        df = df.selectExpr(*[f"CASE WHEN {is97} THEN {scaled} ELSE {x} END AS `{c}`" if c == value else f"`{c}`"
+                             for c in cols])
     return df
 
 
@@ -148,36 +162,36 @@ def inverse(
     """
     need_update, need_97 = _steps_needed(kernels)
     line = _Line(keys, pos, kcode)
-    x, k, odd = F.col(value), line.k, line.odd
+    x, odd = f"`{value}`", line.odd
     cols = list(df.columns)
+    l, r = line.left, line.right
 
     if need_97:
-        is97 = _is(k, "irv97")
-        l, r = line.left_right(value)
-        unscaled = F.when(odd, x / K).when(l.isNull(), x).otherwise(x * K)
-        y = F.when(is97, unscaled).otherwise(x)
-        df = _step(df, cols, value, y)
-        l, r = line.left_right(value)
-        df = _step(df, cols, value, F.when(~odd & is97 & l.isNotNull(), x - DELTA * (l + r)).otherwise(x))
-        l, r = line.left_right(value)
-        df = _step(df, cols, value, F.when(odd & is97, x - GAMMA * (l + r)).otherwise(x))
+        is97 = f"{line.k} = {KERNEL_CODES['irv97']}"
+        unscaled = f"CASE WHEN {odd} THEN {x} / {K!r} WHEN {l} IS NULL THEN {x} ELSE {x} * {K!r} END"
+        df = _step(df, line, cols, value, f"CASE WHEN {is97} THEN {unscaled} ELSE {x} END")
+        df = _step(
+            df, line, cols, value,
+            f"CASE WHEN NOT {odd} AND {is97} AND {l} IS NOT NULL THEN {x} - ({DELTA!r}) * ({l} + {r}) ELSE {x} END",
+        )
+        df = _step(df, line, cols, value, f"CASE WHEN {odd} AND {is97} THEN {x} - ({GAMMA!r}) * ({l} + {r}) ELSE {x} END")
 
     if need_update:
-        l, r = line.left_right(value)
-        u = (
-            F.when(_is(k, "rev53"), x - F.floor((l + r + 2) / 4))
-            .when(_is(k, "irv97"), x - BETA * (l + r))
-            .otherwise(x)
+        u = line.case(
+            {"rev53": f"{x} - floor(({l} + {r} + 2) / 4)", "irv97": f"{x} - ({BETA!r}) * ({l} + {r})"}, x
         )
-        df = _step(df, cols, value, F.when(~odd & l.isNotNull(), u).otherwise(x))
-
-    l, r = line.left_right(value)
-    p = (
-        F.when(_is(k, "rev12"), x + l)
-        .when(_is(k, "rev13") | _is(k, "rev53"), x + F.floor((l + r) / 2))
-        .when(_is(k, "irv97"), x - ALPHA * (l + r))
+        df = _step(df, line, cols, value, f"CASE WHEN NOT {odd} AND {l} IS NOT NULL THEN {u} ELSE {x} END")
+
+    p = line.case(
+        {
+            "rev12": f"{x} + {l}",
+            "rev13": f"{x} + floor(({l} + {r}) / 2)",
+            "rev53": f"{x} + floor(({l} + {r}) / 2)",
+            "irv97": f"{x} - ({ALPHA!r}) * ({l} + {r})",
+        },
+        "CAST(NULL AS DOUBLE)",
     )
-    return _step(df, cols, value, F.when(odd, p).otherwise(x))
+    return _step(df, line, cols, value, f"CASE WHEN {odd} THEN {p} ELSE {x} END")
 
 
 def split_bands(df: DataFrame, pos: str, band: str = "band", index: str = "k") -> DataFrame:

@@ -21,7 +21,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rasterlake.functions.dtype import clip
 from rasterlake.functions.shapes import ceil_shift
 from rasterlake.operators import lifting
 from rasterlake.operators.raster import component_extents, grid
@@ -263,10 +262,55 @@ def reconstruct(
     return direct.unionByName(current.drop("kcode"))
 
 
-def to_samples(rebuilt: DataFrame, info: DataFrame, clip_values: bool = True) -> DataFrame:
-    """Round (half away from zero) and optionally clip rebuilt values: ``image_id, c, y, x, v``."""
-    v = F.round(F.col("w"), 0).cast("bigint")
-    joined = rebuilt.join(info.select("image_id", "bit_depth", "is_signed"), "image_id")
-    if clip_values:
-        v = clip(v, F.col("bit_depth"), F.col("is_signed"))
-    return joined.select("image_id", "c", "y", "x", v.alias("v"))
+def reconstruct_levels(
+    coeffs: DataFrame,
+    info: DataFrame,
+    lowest: int = 1,
+    kernels: Iterable[str] | None = None,
+    max_levels: int | None = None,
+) -> DataFrame:
+    """Every reduced level ``lowest..N`` of every image from one inverse pass.
+
+    The inverse from the deepest level passes through each coarser level on
+    its way down, so all of them come out of one plan: ``image_id, level, c,
+    y, x, w``.  Level N of an image is its stored LL.
+    """
+    extents = component_extents(info).join(info.select("image_id", "levels", "kcode"), "image_id")
+    layout = band_layout(extents.drop("kcode")).join(extents.select("image_id", "c", "kcode"), ["image_id", "c"])
+    if max_levels is None:
+        max_levels = int(info.agg(F.max("levels")).first()[0] or 0)
+
+    def final_ll(n: int) -> DataFrame:
+        lay = layout.filter((F.col("band") == "LL") & (F.col("levels") == n))
+        return _dense_band_rows(lay, coeffs.filter((F.col("detail_level") == n + 1) & (F.col("band") == "LL")))
+
+    def details(k: int) -> DataFrame:
+        lay = layout.filter((F.col("band") != "LL") & (F.col("detail_level") == k))
+        return _dense_band_rows(lay, coeffs.filter((F.col("detail_level") == k) & (F.col("band") != "LL")))
+
+    outputs = []
+    for n in range(max(lowest, 0), max_levels + 1):
+        direct = (
+            final_ll(n).groupBy("image_id", "c", "v", "u")
+            .agg(F.max("w").alias("w"), F.max(F.col("_grid").cast("int")).alias("_in"))
+            .filter(F.col("_in") == 1)
+            .select("image_id", F.lit(n).alias("level"), "c", F.col("v").alias("y"), F.col("u").alias("x"),
+                    F.coalesce("w", F.lit(0.0)).alias("w"))
+        )
+        outputs.append(direct)
+    current = None
+    for k in range(max_levels, max(lowest, 0), -1):
+        rows = final_ll(k).unionByName(details(k))
+        if current is not None:
+            rows = rows.unionByName(
+                current.select(
+                    "image_id", "c", F.lit(0).alias("vb"), F.col("y").alias("v"), F.lit(0).alias("hb"),
+                    F.col("x").alias("u"), "w", F.lit(True).alias("_grid"), "kcode",
+                )
+            )
+        current = inverse_level(rows, kernels)
+        outputs.append(current.select("image_id", F.lit(k - 1).alias("level"), "c", "y", "x", "w"))
+    out = outputs[0]
+    for o in outputs[1:]:
+        out = out.unionByName(o)
+    return out

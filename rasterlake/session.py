@@ -23,6 +23,8 @@ def build_session(master: str | None = None, app_name: str = "rasterlake", **con
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "8g",
     }
     defaults.update(conf)
     for key, value in defaults.items():
