@@ -339,13 +339,6 @@ def densify_raster(spark: SparkSession, root: str, fill: int = 0) -> DataFrame:
     return densify(common.clean(spark, root, cat), cat, fill)
 
 
-def level_shapes(spark: SparkSession, root: str) -> DataFrame:
-    """Shape of every component at every level of every catalogued image."""
-    from rasterlake.operators.raster import level_shapes as shapes
-
-    return shapes(common.catalogue(spark, root))
-
-
 def coefficient_layout_audit(spark: SparkSession, root: str) -> DataFrame:
     """Stored coefficients against the band layout implied by each image's extent and level count."""
     from rasterlake.operators.raster import component_extents

@@ -310,6 +310,11 @@ def reconstruct_levels(
             )
         current = inverse_level(rows, kernels)
         outputs.append(current.select("image_id", F.lit(k - 1).alias("level"), "c", "y", "x", "w"))
+    if not outputs:
+        # No image reaches ``lowest``: an empty result with the usual columns.
+        return coeffs.sparkSession.createDataFrame(
+            [], "image_id bigint, level int, c int, y int, x int, w double"
+        )
     out = outputs[0]
     for o in outputs[1:]:
         out = out.unionByName(o)
