@@ -58,7 +58,7 @@ def decompose(
     samples: DataFrame,
     max_levels: int,
     kernels: Iterable[str] | None = None,
-    checkpoint_levels: bool = False,
+    checkpoint_levels: bool = True,
 ) -> DataFrame:
     """Coefficients of every image: ``image_id, c, detail_level, band, v_idx, u_idx, q``.
 
@@ -136,6 +136,20 @@ def band_layout(extents: DataFrame) -> DataFrame:
     return out.select("image_id", "c", "levels", "detail_level", "b.band", "b.bh", "b.bw")
 
 
+def _layout_once(info: DataFrame, max_levels: int | None) -> tuple[DataFrame, int]:
+    """Band layout with kernel codes of every image, written once, and the deepest level.
+
+    The layout has a few rows per image, component and level; every level of
+    a rebuild reads it, so it is computed once instead of once per level.
+    """
+    extents = component_extents(info).join(info.select("image_id", "levels", "kcode"), "image_id")
+    layout = band_layout(extents.drop("kcode")).join(extents.select("image_id", "c", "kcode"), ["image_id", "c"])
+    layout = materialize(layout)
+    if max_levels is None:
+        max_levels = int(layout.agg(F.max("levels")).first()[0] or 0)
+    return layout, max_levels
+
+
 def _dense_band_rows(layout: DataFrame, coeffs: DataFrame | None) -> DataFrame:
     """Rows ``image_id, c, vb, v, hb, u, w, _grid, kcode`` of the bands in ``layout``.
 
@@ -218,10 +232,7 @@ def reconstruct(
     if zero_below and level > zero_below:
         raise ValueError("the output level may not exceed the number of discarded detail levels")
     info = info.filter(F.col("levels") >= max(level, zero_below))
-    extents = component_extents(info).join(info.select("image_id", "levels", "kcode"), "image_id")
-    layout = band_layout(extents.drop("kcode")).join(extents.select("image_id", "c", "kcode"), ["image_id", "c"])
-    if max_levels is None:
-        max_levels = int(info.agg(F.max("levels")).first()[0] or 0)
+    layout, max_levels = _layout_once(info, max_levels)
 
     def final_ll(images_with_levels: int) -> DataFrame:
         lay = layout.filter((F.col("band") == "LL") & (F.col("levels") == images_with_levels))
@@ -247,7 +258,10 @@ def reconstruct(
                     F.col("x").alias("u"), "w", F.lit(True).alias("_grid"), "kcode",
                 )
             )
-        current = inverse_level(rows, kernels)
+        # Each rebuilt level is written once: the next level's plan starts from
+        # it, which keeps planning flat and bounds recomputation after a lost
+        # executor to one level.
+        current = materialize(inverse_level(rows, kernels))
     # Images whose N equals the requested level: their stored LL is the answer.
     direct = (
         final_ll(level)
@@ -275,10 +289,7 @@ def reconstruct_levels(
     its way down, so all of them come out of one plan: ``image_id, level, c,
     y, x, w``.  Level N of an image is its stored LL.
     """
-    extents = component_extents(info).join(info.select("image_id", "levels", "kcode"), "image_id")
-    layout = band_layout(extents.drop("kcode")).join(extents.select("image_id", "c", "kcode"), ["image_id", "c"])
-    if max_levels is None:
-        max_levels = int(info.agg(F.max("levels")).first()[0] or 0)
+    layout, max_levels = _layout_once(info, max_levels)
 
     def final_ll(n: int) -> DataFrame:
         lay = layout.filter((F.col("band") == "LL") & (F.col("levels") == n))
@@ -308,7 +319,7 @@ def reconstruct_levels(
                     F.col("x").alias("u"), "w", F.lit(True).alias("_grid"), "kcode",
                 )
             )
-        current = inverse_level(rows, kernels)
+        current = materialize(inverse_level(rows, kernels))
         outputs.append(current.select("image_id", F.lit(k - 1).alias("level"), "c", "y", "x", "w"))
     if not outputs:
         # No image reaches ``lowest``: an empty result with the usual columns.
