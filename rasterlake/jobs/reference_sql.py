@@ -236,6 +236,120 @@ SELECT image_id, level, count(*) AS runs, count(DISTINCT content) AS variants,
 FROM outputs GROUP BY image_id, level HAVING count(*) >= 2
 """
 
+_READ_RULES = "WITH " + CURRENT_CATALOG + """,
+reads AS (
+  SELECT DISTINCT request_id, image_id, level, skip_data, skip_recon FROM requests WHERE lower(trim(kind)) = 'read'
+),
+norm AS (
+  SELECT r.request_id, r.image_id, k.image_id IS NULL AS unknown, k.cod.levels AS n,
+         coalesce(r.level, 0) AS lvl,
+         coalesce(r.skip_data, coalesce(r.level, 0)) AS sd,
+         coalesce(r.skip_recon, coalesce(r.level, 0)) AS sr,
+         r.level AS level, r.skip_recon AS skip_recon
+  FROM reads r LEFT JOIN cat k USING (image_id)
+),
+broken AS (
+  SELECT request_id, 'unknown_image' AS rule FROM norm WHERE unknown
+  UNION ALL SELECT request_id, 'negative_level' FROM norm WHERE NOT unknown AND lvl < 0
+  UNION ALL SELECT request_id, 'level_above_n' FROM norm WHERE NOT unknown AND lvl > n
+  UNION ALL SELECT request_id, 'skip_data_above_n' FROM norm WHERE NOT unknown AND sd > n
+  UNION ALL SELECT request_id, 'skip_recon_above_n' FROM norm WHERE NOT unknown AND sr > n
+  UNION ALL SELECT request_id, 'recon_above_data' FROM norm WHERE NOT unknown AND sr > sd
+)"""
+
+READ_REQUEST_VIOLATIONS = _READ_RULES + """
+SELECT DISTINCT request_id, rule FROM broken
+"""
+
+READ_OUTPUT_SHAPES = _READ_RULES + """
+SELECT r.request_id, r.image_id,
+       CASE WHEN k.num_components = 1 THEN [h, w]
+            WHEN k.channel_order = 'CHW' THEN [k.num_components, h, w]
+            ELSE [h, w, k.num_components] END AS shape,
+       h::BIGINT * w * k.num_components
+         * CASE WHEN k.bit_depth <= 8 THEN 1 WHEN k.bit_depth <= 16 THEN 2 ELSE 4 END AS nbytes_out
+FROM (
+  SELECT n.request_id, n.image_id, coalesce(n.skip_recon, n.level, 0) AS r FROM norm n
+  WHERE n.request_id NOT IN (SELECT request_id FROM broken)
+) r
+JOIN cat k USING (image_id),
+LATERAL (SELECT ((k.height + (1::BIGINT << r.r) - 1) // (1::BIGINT << r.r))::INT AS h,
+                ((k.width + (1::BIGINT << r.r) - 1) // (1::BIGINT << r.r))::INT AS w)
+"""
+
+CATALOG_CUBE = "WITH " + CURRENT_CATALOG + """
+SELECT CASE WHEN is_signed THEN 'int' ELSE 'uint' END || bit_depth AS dtype,
+       cod.kernel AS kernel, cod.progression AS progression, num_components,
+       GROUPING(dtype, kernel, progression, num_components)::INT AS grouping_mask,
+       count(*) AS images, sum(nbytes)::BIGINT AS total_nbytes,
+       sum(height::BIGINT * width * num_components)::BIGINT AS total_samples
+FROM cat
+GROUP BY CUBE (dtype, kernel, progression, num_components)
+"""
+
+_RANKED_UNITS = "WITH " + CURRENT_CATALOG + """,
+u AS (
+  SELECT u.*, upper(k.cod.progression) AS progression FROM units u JOIN cat k USING (image_id)
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY image_id ORDER BY
+      CASE progression WHEN 'LRCP' THEN layer WHEN 'RLCP' THEN resolution WHEN 'RPCL' THEN resolution
+                       WHEN 'PCRL' THEN py WHEN 'CPRL' THEN c END,
+      CASE progression WHEN 'LRCP' THEN resolution WHEN 'RLCP' THEN layer WHEN 'RPCL' THEN py
+                       WHEN 'PCRL' THEN px WHEN 'CPRL' THEN py END,
+      CASE progression WHEN 'LRCP' THEN c WHEN 'RLCP' THEN c WHEN 'RPCL' THEN px
+                       WHEN 'PCRL' THEN c WHEN 'CPRL' THEN px END,
+      CASE progression WHEN 'LRCP' THEN py WHEN 'RLCP' THEN py WHEN 'RPCL' THEN c
+                       WHEN 'PCRL' THEN resolution WHEN 'CPRL' THEN resolution END,
+      CASE progression WHEN 'LRCP' THEN px WHEN 'RLCP' THEN px WHEN 'RPCL' THEN layer
+                       WHEN 'PCRL' THEN layer WHEN 'CPRL' THEN layer END
+  ) AS rank
+  FROM u
+)"""
+
+PROGRESSION_ORDER = _RANKED_UNITS + """
+SELECT image_id, layer, resolution, c, py, px, progression, rank FROM ranked
+"""
+
+DEFAULT_PART_DIVISION = _RANKED_UNITS + """,
+flagged AS (
+  SELECT *, CASE WHEN progression = 'RLCP'
+                  AND resolution <> lag(resolution) OVER (PARTITION BY image_id ORDER BY rank) THEN 1 ELSE 0 END
+              AS starts
+  FROM ranked
+),
+parted AS (
+  SELECT *, sum(starts) OVER (PARTITION BY image_id ORDER BY rank ROWS UNBOUNDED PRECEDING)::INT AS part
+  FROM flagged
+)
+SELECT image_id, part, min(rank) AS first_rank, count(*) AS units, sum(nbytes)::BIGINT AS nbytes
+FROM parted GROUP BY image_id, part
+"""
+
+TILE_PART_INDEX_STATUS = "WITH " + CURRENT_CATALOG + """
+SELECT image_id,
+       CASE WHEN tile_parts IS NULL THEN 'missing'
+            WHEN len(tile_parts) <> cod.levels + 1 THEN 'wrong_count'
+            WHEN header_size + list_sum(tile_parts) > nbytes THEN 'overflow'
+            ELSE 'ok' END AS status,
+       len(tile_parts)::INT AS parts,
+       list_sum(tile_parts)::BIGINT AS index_bytes
+FROM cat
+"""
+
+DAILY_READ_BYTES = "WITH plans AS (" + READ_PLANS + """),
+cat_now AS (""" + CURRENT_CATALOG.replace("cat AS (", "SELECT image_id, nbytes FROM (", 1) + """)
+SELECT CAST(r.requested_at AS DATE) AS day, p.image_id, count(*) AS requests,
+       sum(p.nbytes_to_read)::BIGINT AS bytes,
+       count(*) FILTER (WHERE p.whole_read) AS whole_reads,
+       sum(k.nbytes - p.nbytes_to_read)::BIGINT AS bytes_saved
+FROM plans p
+JOIN (SELECT DISTINCT request_id, requested_at FROM requests) r USING (request_id)
+JOIN cat_now k USING (image_id)
+GROUP BY 1, 2
+"""
+
 # Job name -> the reference SQL of its result (default parameters).
 BY_JOB = {
     "ingest_samples": CLEAN_SAMPLES,
@@ -258,4 +372,11 @@ BY_JOB = {
     "new_values": DECODED_NEW_VALUES,
     "verify_decodes": DECODE_RUN_CHECKS,
     "determinism_audit": REPEATED_DECODE_AGREEMENT,
+    "validate_read_requests": READ_REQUEST_VIOLATIONS,
+    "read_output_shapes": READ_OUTPUT_SHAPES,
+    "catalog_summary": CATALOG_CUBE,
+    "progression_rank": PROGRESSION_ORDER,
+    "divide_parts": DEFAULT_PART_DIVISION,
+    "catalog_index_audit": TILE_PART_INDEX_STATUS,
+    "daily_read_volume": DAILY_READ_BYTES,
 }
