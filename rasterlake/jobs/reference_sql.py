@@ -7,7 +7,7 @@ from the DataFrame code, so that tests can compare the two on real tables.
 
 from __future__ import annotations
 
-from rasterlake.jobs.sql_fragments import CURRENT_CATALOG, with_clean
+from rasterlake.jobs.sql_fragments import CURRENT_CATALOG, with_clean, with_raster
 
 # dtype range of an image: [lo, hi] from bit_depth and is_signed.
 _LO = "CASE WHEN k.is_signed THEN -(1::BIGINT << (k.bit_depth - 1)) ELSE 0 END"
@@ -350,6 +350,85 @@ JOIN cat_now k USING (image_id)
 GROUP BY 1, 2
 """
 
+def _rev53_pass(src: str, keys: str, pos: str, value: str, out: str) -> str:
+    """CTEs ``{out}_p`` / ``{out}``: one forward 5/3 pass of ``value`` along ``pos`` within lines ``keys``.
+
+    Odd positions become H = X - floor((left + right) / 2), even positions
+    L = X + floor((H left + H right + 2) / 4), with mirrored neighbours at the
+    ends (a missing neighbour takes the other one).  ``>>`` is a floor shift.
+    """
+    w = f"(PARTITION BY {keys} ORDER BY {pos})"
+    return f"""
+{out}_n AS (
+  SELECT *, lag({value}) OVER {w} AS _pl, lead({value}) OVER {w} AS _pr FROM {src}
+),
+{out}_p AS (
+  SELECT * EXCLUDE (_pl, _pr),
+         CASE WHEN {pos} % 2 = 1 THEN {value} - ((_pl + coalesce(_pr, _pl)) >> 1) ELSE {value} END AS _h
+  FROM {out}_n
+),
+{out}_u AS (
+  SELECT *, lag(_h) OVER {w} AS _hl, lead(_h) OVER {w} AS _hr FROM {out}_p
+),
+{out} AS (
+  SELECT * EXCLUDE (_h, _hl, _hr),
+         CASE WHEN {pos} % 2 = 0 AND coalesce(_hl, _hr) IS NOT NULL
+              THEN _h + ((coalesce(_hl, _hr) + coalesce(_hr, _hl) + 2) >> 2) ELSE _h END AS _out
+  FROM {out}_u
+)"""
+
+
+ROW_LIFTING_REV53 = with_raster("raster_lines AS (SELECT image_id, c, y, x, v FROM raster)") + "," + _rev53_pass(
+    "raster_lines", "image_id, c, y", "x", "v", "row53"
+) + """
+SELECT image_id, c, y, CASE WHEN x % 2 = 1 THEN 'H' ELSE 'L' END AS band, (x >> 1)::INT AS k, _out AS value
+FROM row53
+"""
+
+ROW_LIFTING_REV12 = with_raster() + """
+SELECT image_id, c, y, CASE WHEN x % 2 = 1 THEN 'H' ELSE 'L' END AS band, (x >> 1)::INT AS k,
+       CASE WHEN x % 2 = 1 THEN v - lag(v) OVER (PARTITION BY image_id, c, y ORDER BY x) ELSE v END AS value
+FROM raster
+"""
+
+ZERO_FILLED_RASTER = with_raster() + """
+SELECT image_id, c, y, x, v, filled FROM raster
+"""
+
+ONE_LEVEL_REV53_BAND_ENERGY = with_raster("cols_in AS (SELECT image_id, c, y, x, v FROM raster)") + "," + (
+    _rev53_pass("cols_in", "image_id, c, x", "y", "v", "vert")
+) + """,
+rows_in AS (SELECT image_id, c, y, x, _out AS w FROM vert),""" + _rev53_pass(
+    "rows_in", "image_id, c, y", "x", "w", "horiz"
+).lstrip(",") + """
+SELECT image_id, c,
+       CASE WHEN x % 2 = 1 THEN 'H' ELSE 'L' END || CASE WHEN y % 2 = 1 THEN 'H' ELSE 'L' END AS band,
+       count(*) AS n, sum(_out::HUGEINT * _out)::DECIMAL(38, 0) AS energy, count(*) FILTER (WHERE _out <> 0) AS nonzero
+FROM horiz
+GROUP BY ALL
+"""
+
+LATEST_DECODE_VS_SOURCE = with_clean() + """,
+b AS (
+  SELECT image_id, c, y, x, v FROM decoded WHERE level = 0
+  QUALIFY row_number() OVER (PARTITION BY image_id, c, y, x ORDER BY decoded_at DESC, run_id DESC) = 1
+),
+m AS (
+  SELECT coalesce(a.image_id, b.image_id) AS image_id, a.v AS av, b.v AS bv,
+         a.c AS ac, a.y AS ay, a.x AS ax, b.c AS bc, b.y AS by_, b.x AS bx
+  FROM clean a FULL OUTER JOIN b ON a.image_id = b.image_id AND a.c = b.c AND a.y = b.y AND a.x = b.x
+)
+SELECT image_id, count(ac) AS in_a, count(bc) AS in_b,
+       count(*) FILTER (WHERE bc IS NULL) AS missing,
+       count(*) FILTER (WHERE ac IS NULL) AS extra,
+       count(*) FILTER (WHERE ac IS NOT NULL AND bc IS NOT NULL AND av IS DISTINCT FROM bv) AS differing,
+       (max(ac) IS NOT DISTINCT FROM max(bc)) AND (max(ay) IS NOT DISTINCT FROM max(by_))
+         AND (max(ax) IS NOT DISTINCT FROM max(bx)) AS same_shape,
+       count(*) FILTER (WHERE bc IS NULL OR ac IS NULL OR av IS DISTINCT FROM bv) = 0 AS equal
+FROM m GROUP BY image_id
+"""
+
+
 # Job name -> the reference SQL of its result (default parameters).
 BY_JOB = {
     "ingest_samples": CLEAN_SAMPLES,
@@ -379,4 +458,9 @@ BY_JOB = {
     "divide_parts": DEFAULT_PART_DIVISION,
     "catalog_index_audit": TILE_PART_INDEX_STATUS,
     "daily_read_volume": DAILY_READ_BYTES,
+    "dwt1d_rev53": ROW_LIFTING_REV53,
+    "dwt1d_rev12": ROW_LIFTING_REV12,
+    "densify_raster": ZERO_FILLED_RASTER,
+    "band_energy": ONE_LEVEL_REV53_BAND_ENERGY,
+    "compare_images": LATEST_DECODE_VS_SOURCE,
 }
