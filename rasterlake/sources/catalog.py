@@ -22,14 +22,15 @@ IMAGE_COLUMNS = [
 def current_images(images: DataFrame) -> DataFrame:
     """Latest scan per image: all ``images`` columns, one row per ``image_id``.
 
-    ``max_by`` over a struct is a plain aggregate, so Spark pre-aggregates on
-    the map side and shuffles at most one row per image and partition.
+    A ``row_number() = 1`` filter over scans by image, newest first: Catalyst
+    prunes the columns a job does not use down to the Parquet scan, and the
+    window group limit keeps only each partition's newest scan per image
+    before the shuffle.  ``scanned_at`` never ties within an image.
     """
     cols = [c for c in IMAGE_COLUMNS if c in images.columns and c != "image_id"]
-    latest = images.groupBy("image_id").agg(
-        F.max_by(F.struct(*cols), F.col("scanned_at")).alias("_latest")
-    )
-    return latest.select("image_id", *[F.col(f"_latest.{c}").alias(c) for c in cols])
+    newest_first = Window.partitionBy("image_id").orderBy(F.col("scanned_at").desc())
+    ranked = images.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.filter(F.col("_rank") == 1).select("image_id", *cols)
 
 
 def with_previous_path(images: DataFrame) -> DataFrame:
