@@ -429,6 +429,129 @@ FROM m GROUP BY image_id
 """
 
 
+WRITE_REQUEST_VIOLATIONS = "WITH " + CURRENT_CATALOG + """,
+writes AS (SELECT DISTINCT * FROM requests WHERE lower(trim(kind)) = 'write'),
+n AS (
+  SELECT w.*, coalesce(upper(w.channel_order), CASE WHEN w.ndim = 2 THEN 'HW' ELSE 'HWC' END) AS ord,
+         upper(w.progression) AS prog, lower(w.kernel) AS kern,
+         CASE WHEN left(w.dtype, 1) IN ('<', '>', '=', '|') THEN substr(w.dtype, 2) ELSE w.dtype END AS dt,
+         k.image_id IS NULL AS unknown
+  FROM writes w LEFT JOIN cat k USING (image_id)
+),
+m AS (
+  SELECT *, CASE dt WHEN 'u1' THEN 'uint8' WHEN 'i1' THEN 'int8' WHEN 'u2' THEN 'uint16' WHEN 'i2' THEN 'int16'
+                    WHEN 'u4' THEN 'uint32' WHEN 'i4' THEN 'int32' ELSE dt END AS dname,
+            CASE WHEN kern = 'irv97' THEN false WHEN kern IN ('rev53', 'rev13', 'rev12') THEN true END AS kern_rev
+  FROM n
+)
+SELECT request_id, 'order_ndim' AS rule FROM m WHERE length(ord) <> ndim
+UNION ALL SELECT request_id, 'bad_order' FROM m WHERE length(ord) = ndim AND ord NOT IN ('HW', 'HWC', 'CHW')
+UNION ALL SELECT request_id, 'bad_progression' FROM m
+  WHERE prog IS NOT NULL AND prog NOT IN ('LRCP', 'RLCP', 'RPCL', 'PCRL', 'CPRL')
+UNION ALL SELECT request_id, 'bad_kernel' FROM m WHERE kern IS NOT NULL AND kern NOT IN ('rev53', 'rev13', 'rev12', 'irv97')
+UNION ALL SELECT request_id, 'kernel_reversible' FROM m WHERE reversible IS NOT NULL AND reversible <> kern_rev
+UNION ALL SELECT request_id, 'bad_dtype' FROM m
+  WHERE dname IS NULL OR dname NOT IN ('uint8', 'int8', 'uint16', 'int16', 'uint32', 'int32')
+UNION ALL SELECT request_id, 'unknown_image' FROM m WHERE unknown
+UNION ALL SELECT request_id, 'bad_levels' FROM m WHERE num_decompositions NOT BETWEEN 0 AND 32
+"""
+
+UNSTABLE_POSITIONS = """
+WITH d AS (SELECT DISTINCT image_id, level, run_id, c, y, x, v FROM decoded),
+runs AS (
+  SELECT image_id, level, count(DISTINCT run_id) AS runs FROM d GROUP BY ALL HAVING count(DISTINCT run_id) >= 2
+),
+pos AS (
+  SELECT d.image_id, d.level, d.c, d.y, d.x, count(DISTINCT d.v) AS n_values, count(DISTINCT d.run_id) AS n_runs,
+         any_value(r.runs) AS runs
+  FROM d JOIN runs r USING (image_id, level)
+  GROUP BY d.image_id, d.level, d.c, d.y, d.x
+)
+SELECT image_id, level, c, y, x, n_values, n_runs FROM pos WHERE n_values > 1 OR n_runs < runs
+"""
+
+TILE_STATISTICS = with_clean() + """
+SELECT s.image_id, s.c,
+       floor((s.y + k.image_offset.y - k.tile_offset.y) / k.tile_size.h)::INT AS ty,
+       floor((s.x + k.image_offset.x - k.tile_offset.x) / k.tile_size.w)::INT AS tx,
+       count(*) AS n, min(v) AS min_v, max(v) AS max_v, sum(v)::BIGINT AS sum_v
+FROM clean s JOIN cat k USING (image_id)
+GROUP BY ALL
+"""
+
+_COLOR_IMAGES = """
+color_images AS (
+  SELECT image_id FROM cat
+  WHERE num_components >= 3
+    AND coalesce((SELECT bool_and(coalesce(d.dx, 1) = 1 AND coalesce(d.dy, 1) = 1)
+                  FROM unnest(downsampling) AS t(d)), true)
+),
+rgb AS (
+  SELECT image_id, y, x,
+         max(v) FILTER (WHERE c = 0) AS r, max(v) FILTER (WHERE c = 1) AS g, max(v) FILTER (WHERE c = 2) AS b
+  FROM raster WHERE image_id IN (SELECT image_id FROM color_images) AND c < 3
+  GROUP BY image_id, y, x
+)"""
+
+REVERSIBLE_COLOR_FORWARD = with_raster(_COLOR_IMAGES) + """
+SELECT image_id, 0 AS c, y, x, (r + 2 * g + b) >> 2 AS v FROM rgb
+UNION ALL SELECT image_id, 1, y, x, b - g FROM rgb
+UNION ALL SELECT image_id, 2, y, x, r - g FROM rgb
+UNION ALL SELECT image_id, c, y, x, v FROM raster WHERE image_id IN (SELECT image_id FROM color_images) AND c >= 3
+"""
+
+COLOR_IMAGES_RASTER = with_raster(_COLOR_IMAGES) + """
+SELECT image_id, c, y, x, v FROM raster WHERE image_id IN (SELECT image_id FROM color_images)
+"""
+
+IRREVERSIBLE_COLOR_FORWARD = with_raster(_COLOR_IMAGES) + """
+SELECT image_id, 0 AS c, y, x, 0.299 * r + 0.587 * g + 0.114 * b AS value FROM rgb
+UNION ALL SELECT image_id, 1, y, x, -0.16875 * r - 0.33126 * g + 0.5 * b FROM rgb
+UNION ALL SELECT image_id, 2, y, x, 0.5 * r - 0.41869 * g - 0.08131 * b FROM rgb
+UNION ALL SELECT image_id, c, y, x, v::DOUBLE FROM raster
+  WHERE image_id IN (SELECT image_id FROM color_images) AND c >= 3
+"""
+
+CODE_BLOCK_PROFILE = "WITH " + CURRENT_CATALOG + """,
+q AS (
+  SELECT DISTINCT q.*, k.cod.block_w AS bw, k.cod.block_h AS bh FROM coeffs q JOIN cat k USING (image_id)
+),
+rows_ AS (
+  SELECT image_id, c, detail_level, band, (v_idx // bh)::INT AS "by", (u_idx // bw)::INT AS bx, v_idx,
+         count(*) AS n, count(*) FILTER (WHERE q <> 0) AS nonzero, max(abs(q)) AS peak
+  FROM q GROUP BY ALL
+)
+SELECT image_id, c, detail_level, band, "by", bx, sum(n)::BIGINT AS n, sum(nonzero)::BIGINT AS nonzero,
+       CASE WHEN max(peak) = 0 THEN 0 ELSE floor(log2(max(peak)))::INT + 1 END AS magnitude_bits,
+       count(*) FILTER (WHERE nonzero = 0) AS zero_rows
+FROM rows_ GROUP BY image_id, c, detail_level, band, "by", bx
+"""
+
+BAND_SPARSITY_BY_KERNEL = "WITH " + CURRENT_CATALOG + """,
+q AS (SELECT DISTINCT q.*, k.cod.kernel AS kernel FROM coeffs q JOIN cat k USING (image_id)),
+freq AS (SELECT kernel, detail_level, band, q, count(*) AS f FROM q GROUP BY ALL),
+g AS (
+  SELECT kernel, detail_level, band, sum(f) AS n, sum(f) FILTER (WHERE q <> 0) AS nz,
+         sum(f * q::DOUBLE * q) AS energy, list(f) AS fs
+  FROM freq GROUP BY ALL
+)
+SELECT kernel, detail_level, band, n::BIGINT AS n, coalesce(nz, 0)::BIGINT AS nonzero,
+       1 - coalesce(nz, 0) / n AS zero_share,
+       -list_sum(list_transform(fs, lambda f: (f / n) * log2(f / n))) AS entropy_bits,
+       energy
+FROM g
+"""
+
+ROW_LIFTING_REV13 = with_raster() + """
+SELECT image_id, c, y, CASE WHEN x % 2 = 1 THEN 'H' ELSE 'L' END AS band, (x >> 1)::INT AS k,
+       CASE WHEN x % 2 = 1
+            THEN v - ((lag(v) OVER w + coalesce(lead(v) OVER w, lag(v) OVER w)) >> 1)
+            ELSE v END AS value
+FROM raster
+WINDOW w AS (PARTITION BY image_id, c, y ORDER BY x)
+"""
+
+
 # Job name -> the reference SQL of its result (default parameters).
 BY_JOB = {
     "ingest_samples": CLEAN_SAMPLES,
@@ -463,4 +586,13 @@ BY_JOB = {
     "densify_raster": ZERO_FILLED_RASTER,
     "band_energy": ONE_LEVEL_REV53_BAND_ENERGY,
     "compare_images": LATEST_DECODE_VS_SOURCE,
+    "validate_write_requests": WRITE_REQUEST_VIOLATIONS,
+    "unstable_images": UNSTABLE_POSITIONS,
+    "assign_tiles": TILE_STATISTICS,
+    "color_transform_forward": REVERSIBLE_COLOR_FORWARD,
+    "color_transform_inverse": COLOR_IMAGES_RASTER,
+    "color_transform_irreversible": IRREVERSIBLE_COLOR_FORWARD,
+    "block_profile": CODE_BLOCK_PROFILE,
+    "band_stats": BAND_SPARSITY_BY_KERNEL,
+    "dwt1d_rev13": ROW_LIFTING_REV13,
 }
