@@ -114,9 +114,12 @@ def stream_error_stats(
 
     After each batch the complete per-image table is written as a new
     committed version of ``out`` (a replayed batch writes the same table again).
+    ``clean`` and ``catalogue`` are the static sides of the join; pass them
+    written (checkpointed) so that micro-batches do not recompute them.
     """
     stream = table_stream(spark, decoded_source, schema.DECODED, glob)
-    stream = stream.dropDuplicates(["run_id", "c", "y", "x"])
+    # Decoded rows arrive once per file (the source's commit log sees to it),
+    # so the only state kept is one aggregate row per image.
     stats = error_stats_query(stream, clean, catalogue)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
