@@ -552,6 +552,139 @@ WINDOW w AS (PARTITION BY image_id, c, y ORDER BY x)
 """
 
 
+# The 9/7 lifting constants (ITU-T T.800 Annex F), as stated for the row transform.
+_A97, _B97, _G97, _D97, _K97 = -1.586134342059924, -0.052980118572961, 0.882911075530934, 0.443506852043971, 1.230174104914001
+
+
+def _lift_pass(src: str, out: str, parity: int, coef: float) -> str:
+    """One 9/7 lifting step along rows: positions of ``parity`` add ``coef`` times both (mirrored) neighbours."""
+    w = "(PARTITION BY image_id, c, y ORDER BY x)"
+    return f"""
+{out}_n AS (SELECT *, lag(w) OVER {w} AS _pl, lead(w) OVER {w} AS _pr FROM {src}),
+{out} AS (
+  SELECT image_id, c, y, x, _len,
+         CASE WHEN x % 2 = {parity} AND coalesce(_pl, _pr) IS NOT NULL
+              THEN w + ({coef}) * (coalesce(_pl, _pr) + coalesce(_pr, _pl)) ELSE w END AS w
+  FROM {out}_n
+)"""
+
+
+ROW_LIFTING_IRV97 = with_raster(
+    "s0 AS (SELECT image_id, c, y, x, count(*) OVER (PARTITION BY image_id, c, y) AS _len, v::DOUBLE AS w FROM raster)"
+) + "," + ",".join([
+    _lift_pass("s0", "s1", 1, _A97), _lift_pass("s1", "s2", 0, _B97),
+    _lift_pass("s2", "s3", 1, _G97), _lift_pass("s3", "s4", 0, _D97),
+]) + f"""
+SELECT image_id, c, y, CASE WHEN x % 2 = 1 THEN 'H' ELSE 'L' END AS band, (x >> 1)::INT AS k,
+       CASE WHEN _len = 1 THEN w WHEN x % 2 = 1 THEN w * {_K97} ELSE w / {_K97} END AS value
+FROM s4
+"""
+
+# Law of the inverse row transform: every kernel rebuilds the raster exactly.
+INVERSE_ROWS_EQUAL_RASTER = with_raster() + """
+SELECT image_id, c, y, x, v FROM raster
+"""
+
+# Law of the lossless audit: every reversible-kernel image comes back with no differing sample.
+LOSSLESS_AUDIT_LAW = with_raster() + """
+SELECT k.image_id, k.cod.kernel AS kernel, k.cod.levels AS levels, count(*) AS n_samples, 0::BIGINT AS differing
+FROM raster r JOIN cat k USING (image_id)
+WHERE k.cod.kernel IN ('rev53', 'rev13', 'rev12')
+GROUP BY ALL
+"""
+
+# Law of the predict-only check: every reduced level is the exact subsample and adds no values.
+PREDICT_ONLY_LAW = with_raster() + """,
+po AS (
+  SELECT * FROM cat
+  WHERE cod.reversible AND coalesce(
+    (SELECT bool_and(s.coef = 0) FROM unnest(cod.steps) AS t(s) WHERE s.kind = 'update'), true)
+    AND image_id IN (SELECT image_id FROM raster)
+)
+SELECT image_id, level::INT AS level,
+       ((height + (1::BIGINT << level) - 1) // (1::BIGINT << level))
+         * ((width + (1::BIGINT << level) - 1) // (1::BIGINT << level)) * num_components AS n_samples,
+       0::BIGINT AS differing, 0::BIGINT AS new_values
+FROM (SELECT *, unnest(range(1, cod.levels + 1)) AS level FROM po)
+"""
+
+CURRENT_CATALOG_WITH_MOVES = "WITH " + CURRENT_CATALOG + """
+SELECT k.image_id, k.path, k.byte_offset, k.height, k.width, k.num_components, k.bit_depth, k.is_signed,
+       k.channel_order, k.cod.levels AS levels, k.cod.kernel AS kernel, k.nbytes, k.scanned_at,
+       (SELECT i.path FROM images i
+        WHERE i.image_id = k.image_id AND i.scanned_at < k.scanned_at AND i.path <> k.path
+        ORDER BY i.scanned_at DESC LIMIT 1) AS previous_path
+FROM cat k
+"""
+
+RESOLVED_WRITE_SETTINGS = """
+WITH broken AS (""" + WRITE_REQUEST_VIOLATIONS + """),
+w AS (
+  SELECT DISTINCT * FROM requests
+  WHERE lower(trim(kind)) = 'write'
+    AND request_id NOT IN (SELECT request_id FROM broken WHERE rule <> 'unknown_image')
+),
+r AS (
+  SELECT *, coalesce(reversible,
+                     CASE WHEN lower(kernel) = 'irv97' THEN false
+                          WHEN lower(kernel) IN ('rev53', 'rev13', 'rev12') THEN true END,
+                     true) AS rev,
+            coalesce(upper(progression), 'RLCP') AS prog
+  FROM w
+)
+SELECT request_id,
+       coalesce(upper(channel_order), CASE WHEN ndim = 2 THEN 'HW' ELSE 'HWC' END) AS channel_order,
+       prog AS progression,
+       coalesce(lower(kernel), CASE WHEN rev THEN 'rev53' ELSE 'irv97' END) AS kernel,
+       rev AS reversible,
+       CASE WHEN NOT rev THEN qstep END AS qstep,
+       coalesce(num_decompositions, 5) AS num_decompositions,
+       coalesce(tileparts_at_resolutions, prog = 'RLCP') AS tileparts_at_resolutions,
+       coalesce(tileparts_at_components, false) AS tileparts_at_components,
+       coalesce(tlm, true) AS tlm
+FROM r
+"""
+
+COEFFICIENT_LAYOUT = "WITH " + CURRENT_CATALOG + """,
+comps AS (
+  SELECT image_id, c, cod.levels AS n,
+         (height + coalesce(downsampling[c + 1].dy, 1) - 1) // coalesce(downsampling[c + 1].dy, 1) AS ch,
+         (width + coalesce(downsampling[c + 1].dx, 1) - 1) // coalesce(downsampling[c + 1].dx, 1) AS cw
+  FROM (SELECT *, unnest(range(num_components)) AS c FROM cat)
+),
+lv AS (
+  SELECT image_id, c, n, k,
+         (ch + (1::BIGINT << (k - 1)) - 1) // (1::BIGINT << (k - 1)) AS h,
+         (cw + (1::BIGINT << (k - 1)) - 1) // (1::BIGINT << (k - 1)) AS w
+  FROM (SELECT *, unnest(range(1, n + 2)) AS k FROM comps)
+),
+bands AS (
+  SELECT image_id, c, k AS detail_level, 'HL' AS band, (h + 1) // 2 AS bh, w // 2 AS bw FROM lv WHERE k <= n
+  UNION ALL SELECT image_id, c, k, 'LH', h // 2, (w + 1) // 2 FROM lv WHERE k <= n
+  UNION ALL SELECT image_id, c, k, 'HH', h // 2, w // 2 FROM lv WHERE k <= n
+  UNION ALL SELECT image_id, c, k, 'LL', h, w FROM lv WHERE k = n + 1
+),
+q AS (
+  SELECT image_id, c, detail_level, band, v_idx, u_idx, count(*) AS copies
+  FROM coeffs WHERE image_id IN (SELECT image_id FROM cat) GROUP BY ALL
+),
+got AS (
+  SELECT q.image_id, q.c, q.detail_level, q.band,
+         count(*) FILTER (WHERE b.bh IS NOT NULL AND v_idx >= 0 AND u_idx >= 0 AND v_idx < b.bh AND u_idx < b.bw)
+           AS present,
+         count(*) FILTER (WHERE b.bh IS NULL OR v_idx < 0 OR u_idx < 0 OR v_idx >= b.bh OR u_idx >= b.bw) AS outside,
+         sum(copies - 1) AS repeats
+  FROM q LEFT JOIN bands b USING (image_id, c, detail_level, band)
+  GROUP BY ALL
+)
+SELECT coalesce(b.image_id, g.image_id) AS image_id, coalesce(b.c, g.c) AS c,
+       coalesce(b.detail_level, g.detail_level) AS detail_level, coalesce(b.band, g.band) AS band,
+       coalesce(b.bh * b.bw, 0) AS expected, coalesce(g.present, 0) AS present,
+       coalesce(g.outside, 0) AS outside, coalesce(g.repeats, 0)::BIGINT AS repeats
+FROM bands b FULL OUTER JOIN got g USING (image_id, c, detail_level, band)
+"""
+
+
 # Job name -> the reference SQL of its result (default parameters).
 BY_JOB = {
     "ingest_samples": CLEAN_SAMPLES,
@@ -595,4 +728,11 @@ BY_JOB = {
     "block_profile": CODE_BLOCK_PROFILE,
     "band_stats": BAND_SPARSITY_BY_KERNEL,
     "dwt1d_rev13": ROW_LIFTING_REV13,
+    "dwt1d_irv97": ROW_LIFTING_IRV97,
+    "idwt1d": INVERSE_ROWS_EQUAL_RASTER,
+    "lossless_audit": LOSSLESS_AUDIT_LAW,
+    "predict_only_subsample_check": PREDICT_ONLY_LAW,
+    "current_catalog": CURRENT_CATALOG_WITH_MOVES,
+    "resolve_write_settings": RESOLVED_WRITE_SETTINGS,
+    "coefficient_layout_audit": COEFFICIENT_LAYOUT,
 }

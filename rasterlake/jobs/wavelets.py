@@ -201,9 +201,9 @@ def predict_only_subsample_check(spark: SparkSession, root: str) -> DataFrame:
     t = F.col("y").bitwiseOR(F.col("x"))
     low_bit = bit_length(t.bitwiseAND(-t)) - 1
     top = F.when(t == 0, F.col("levels")).otherwise(F.least(low_bit, F.col("levels")))
-    expected = r.select(
-        "image_id", "c", "y", "x", "v", F.explode(F.sequence(F.lit(1), F.greatest(top, F.lit(0)))).alias("level")
-    ).filter(F.col("level") >= 1)
+    # sequence(1, 0) would count down, so samples kept at no reduced level get an empty list.
+    kept_levels = F.when(top >= 1, F.sequence(F.lit(1), top)).otherwise(F.array().cast("array<int>"))
+    expected = r.select("image_id", "c", "y", "x", "v", F.explode(kept_levels).alias("level"))
     expected = expected.select(
         "image_id", "level", "c",
         F.call_function("shiftright", F.col("y"), F.col("level")).alias("y"),
