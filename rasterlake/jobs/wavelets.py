@@ -163,8 +163,8 @@ def lossless_audit(spark: SparkSession, root: str) -> DataFrame:
     info = common.image_info(cat).filter(F.col("kernel").isin(*lifting.REVERSIBLE) & F.col("levels").between(0, 32))
     r = common.image_raster(spark, root, cat=cat).join(info.select("image_id", "kcode", "levels"), "image_id")
     # Written once: every inverse level reads two of its detail levels.
-    coeffs = materialize(pyramid.decompose(r, common.max_levels(info), kernels=lifting.REVERSIBLE))
-    rebuilt = pyramid.reconstruct(coeffs, info, 0, kernels=lifting.REVERSIBLE)
+    coeffs = materialize(pyramid.decompose(r, common.max_levels(info), kernels=lifting.REVERSIBLE, keep_kcode=True))
+    rebuilt = pyramid.reconstruct(coeffs, info, 0, kernels=lifting.REVERSIBLE, dense=True)
     cmp = r.select("image_id", "c", "y", "x", "v").join(
         rebuilt.select("image_id", "c", "y", "x", F.col("w").cast("bigint").alias("w")),
         ["image_id", "c", "y", "x"], "left",
@@ -277,8 +277,8 @@ def irv97_roundtrip_error(spark: SparkSession, root: str) -> DataFrame:
         "kcode", F.lit(lifting.KERNEL_CODES["irv97"])
     )
     r = common.image_raster(spark, root, cat=cat).join(info.select("image_id", "kcode", "levels"), "image_id")
-    coeffs = materialize(pyramid.decompose(r, common.max_levels(info), kernels=["irv97"]))
-    rebuilt = pyramid.reconstruct(coeffs, info, 0, kernels=["irv97"])
+    coeffs = materialize(pyramid.decompose(r, common.max_levels(info), kernels=["irv97"], keep_kcode=True))
+    rebuilt = pyramid.reconstruct(coeffs, info, 0, kernels=["irv97"], dense=True)
     cmp = r.select("image_id", "c", "y", "x", "v").join(rebuilt, ["image_id", "c", "y", "x"], "left")
     return cmp.groupBy("image_id").agg(
         F.count(F.lit(1)).alias("n_samples"),
@@ -301,27 +301,30 @@ def qstep_sweep(spark: SparkSession, root: str, steps: tuple[float, ...] = DEFAU
         info.select("image_id", "kcode", "levels", "bit_depth"), "image_id"
     )
     r = r.select("image_id", "c", "y", "x", (F.col("v") / scale).alias("v"), "kcode", "levels")
-    coeffs = materialize(pyramid.decompose(r, common.max_levels(info), kernels=["irv97"]))
-    # The step list is a fixed small literal; each image is rebuilt once per step
-    # under a sweep key (image, step) so that every sweep runs as its own image.
-    step_df = spark.createDataFrame([(i, float(s)) for i, s in enumerate(steps)], "step_idx int, step double")
+    coeffs = materialize(pyramid.decompose(r, common.max_levels(info), kernels=["irv97"], keep_kcode=True))
+    # Each image is rebuilt once per step under a sweep key (image, step), so
+    # that every sweep runs as its own image; the steps are a literal list.
+    step_list = F.array(*[F.lit(float(s)) for s in steps])
     n_steps = len(steps)
-    sweep = coeffs.crossJoin(F.broadcast(step_df)).select(
+    stepped = coeffs.select("*", F.posexplode(step_list).alias("step_idx", "step"))
+    sweep = stepped.select(
         (F.col("image_id") * n_steps + F.col("step_idx")).alias("image_id"), "c", "detail_level", "band",
         "v_idx", "u_idx",
         dequantize_value(quantize_index(F.col("q"), F.col("step")), F.col("step")).alias("q"),
+        "kcode",
     )
-    sweep_info = info.crossJoin(F.broadcast(step_df)).select(
+    sweep_info = info.select("*", F.posexplode(step_list).alias("step_idx", "step")).select(
         (F.col("image_id") * n_steps + F.col("step_idx")).alias("image_id"), *[c for c in info.columns if c != "image_id"]
     )
-    rebuilt = pyramid.reconstruct(sweep, sweep_info, 0, kernels=["irv97"])
+    rebuilt = pyramid.reconstruct(sweep, sweep_info, 0, kernels=["irv97"], dense=True)
     rebuilt = rebuilt.select(
         F.floor(F.col("image_id") / n_steps).cast("bigint").alias("image_id"),
         F.pmod(F.col("image_id"), F.lit(n_steps)).cast("int").alias("step_idx"), "c", "y", "x", "w",
     )
     err = rebuilt.join(r.select("image_id", "c", "y", "x", "v"), ["image_id", "c", "y", "x"])
     mse = err.groupBy("image_id", "step_idx").agg(F.avg(F.pow(F.col("w") - F.col("v"), 2)).alias("mse"))
-    mse = mse.join(F.broadcast(step_df), "step_idx")
+    steps_by_idx = F.array(*[F.lit(float(s)) for s in steps])
+    mse = mse.withColumn("step", F.element_at(steps_by_idx, F.col("step_idx") + 1))
     prev = F.lag("mse").over(Window.partitionBy("image_id").orderBy("step"))
     return mse.select("image_id", "step", "mse", (F.col("mse") > prev).alias("rises"))
 

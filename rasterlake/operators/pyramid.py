@@ -59,9 +59,14 @@ def decompose(
     max_levels: int,
     kernels: Iterable[str] | None = None,
     checkpoint_levels: bool = True,
+    keep_kcode: bool = False,
 ) -> DataFrame:
     """Coefficients of every image: ``image_id, c, detail_level, band, v_idx, u_idx, q``.
 
+    With ``keep_kcode`` each row also carries its image's kernel code, which
+    lets :func:`reconstruct` rebuild with ``dense=True`` (no catalogue join,
+    no zero fill).
+
     ``samples``: dense raster rows ``image_id, c, y, x, v, kcode, levels``
     (``levels`` is the image's own N, ``kcode`` its kernel code).
     ``max_levels`` bounds the loop (the largest N present).  ``q`` is DOUBLE;
@@ -79,6 +84,7 @@ def decompose(
         ll.filter(F.col("levels") <= 0).select(
             "image_id", "c", F.lit(1).alias("detail_level"), F.lit("LL").alias("band"),
             F.col("y").alias("v_idx"), F.col("x").alias("u_idx"), F.col("w").alias("q"),
+            *(["kcode"] if keep_kcode else []),
         )
     ]
     ll = ll.filter(F.col("levels") >= 1)
@@ -93,6 +99,7 @@ def decompose(
                 "image_id", "c",
                 F.when(F.col("band") == "LL", F.lit(level + 1)).otherwise(F.lit(level)).alias("detail_level"),
                 "band", "v_idx", "u_idx", F.col("w").alias("q"),
+                *(["kcode"] if keep_kcode else []),
             )
         )
         ll = bands.filter((F.col("band") == "LL") & (F.col("levels") > level)).select(
@@ -179,7 +186,7 @@ def _dense_band_rows(layout: DataFrame, coeffs: DataFrame | None) -> DataFrame:
     )
 
 
-def inverse_level(rows: DataFrame, kernels: Iterable[str] | None = None) -> DataFrame:
+def inverse_level(rows: DataFrame, kernels: Iterable[str] | None = None, dense: bool = False) -> DataFrame:
     """One 2-D synthesis level.
 
     ``rows``: ``image_id, c, vb, v, hb, u, w, _grid, kcode`` holding the LL of
@@ -191,7 +198,12 @@ def inverse_level(rows: DataFrame, kernels: Iterable[str] | None = None) -> Data
     """
     kernels = tuple(kernels) if kernels is not None else None
     line = ["image_id", "c", "vb", "v"]
-    dense = (
+    if dense:
+        # Complete rows, one per position: the horizontal window's own
+        # partitioning by line is the only shuffle before the lifting.
+        horiz_in = rows.select(*line, (F.col("u") * 2 + F.col("hb")).alias("x"), "w", "kcode")
+        return _inverse_2d(horiz_in, line, kernels)
+    dense_rows = (
         rows.repartition(*line)
         .groupBy(*line, "hb", "u")
         .agg(F.max("w").alias("w"), F.max(F.col("_grid").cast("int")).alias("_in"), F.max("kcode").alias("kcode"))
@@ -199,7 +211,12 @@ def inverse_level(rows: DataFrame, kernels: Iterable[str] | None = None) -> Data
         .select(*line, (F.col("u") * 2 + F.col("hb")).alias("x"), F.coalesce(F.col("w"), F.lit(0.0)).alias("w"),
                 "kcode")
     )
-    horiz = lifting.inverse(dense, line, "x", kernels=kernels)
+    return _inverse_2d(dense_rows, line, kernels)
+
+
+def _inverse_2d(horiz_in: DataFrame, line: list[str], kernels: tuple[str, ...] | None) -> DataFrame:
+    """Inverse lifting along x within each line, then along y within each column."""
+    horiz = lifting.inverse(horiz_in, line, "x", kernels=kernels)
     vert_in = horiz.select("image_id", "c", "x", (F.col("v") * 2 + F.col("vb")).alias("y"), "w", "kcode")
     vert = lifting.inverse(vert_in, ["image_id", "c", "x"], "y", kernels=kernels)
     return vert.select("image_id", "c", "y", "x", "w", "kcode")
@@ -212,9 +229,15 @@ def reconstruct(
     zero_below: int = 0,
     kernels: Iterable[str] | None = None,
     max_levels: int | None = None,
+    dense: bool = False,
 ) -> DataFrame:
     """Rebuild images at resolution ``level`` from coefficients.
 
+    ``dense=True`` is for a complete coefficient table without copies that
+    carries each row's ``kcode`` (``decompose(..., keep_kcode=True)``): every
+    position is present, so no expected-position grid, union or per-position
+    reduction is planned and each level shuffles only its own coefficients.
+
     ``coeffs``: ``image_id, c, detail_level, band, v_idx, u_idx, q`` (copies
     allowed; a missing coefficient counts as 0).  ``info``: one row per image
     with ``image_id, levels, kcode, height, width, num_components,
@@ -231,6 +254,8 @@ def reconstruct(
         raise ValueError(f"level must be >= 0, got {level}")
     if zero_below and level > zero_below:
         raise ValueError("the output level may not exceed the number of discarded detail levels")
+    if dense:
+        return _reconstruct_dense(coeffs, info, level, zero_below, kernels, max_levels)
     info = info.filter(F.col("levels") >= max(level, zero_below))
     layout, max_levels = _layout_once(info, max_levels)
 
@@ -276,6 +301,54 @@ def reconstruct(
     return direct.unionByName(current.drop("kcode"))
 
 
+def _band_rows(co: DataFrame, zeroed: bool = False) -> DataFrame:
+    """Coefficient rows as ``image_id, c, vb, v, hb, u, w, kcode`` (``w`` 0 when ``zeroed``)."""
+    return co.select(
+        "image_id", "c",
+        F.when(F.col("band").substr(2, 1) == "H", 1).otherwise(0).alias("vb"),
+        F.col("v_idx").alias("v"),
+        F.when(F.col("band").substr(1, 1) == "H", 1).otherwise(0).alias("hb"),
+        F.col("u_idx").alias("u"),
+        (F.lit(0.0) if zeroed else F.col("q").cast("double")).alias("w"),
+        "kcode",
+    )
+
+
+def _reconstruct_dense(
+    coeffs: DataFrame,
+    info: DataFrame,
+    level: int,
+    zero_below: int,
+    kernels: Iterable[str] | None,
+    max_levels: int | None,
+) -> DataFrame:
+    """:func:`reconstruct` over a complete coefficient table carrying ``kcode``."""
+    lowest = max(level, zero_below)
+    if lowest > 0:
+        coeffs = coeffs.join(info.filter(F.col("levels") >= lowest).select("image_id"), "image_id", "left_semi")
+    if max_levels is None:
+        max_levels = int(info.agg(F.max("levels")).first()[0] or 0)
+    current = None
+    for k in range(max_levels, level, -1):
+        ll = coeffs.filter((F.col("detail_level") == k + 1) & (F.col("band") == "LL"))
+        details = coeffs.filter((F.col("detail_level") == k) & (F.col("band") != "LL"))
+        rows = _band_rows(ll).unionByName(_band_rows(details, zeroed=k <= zero_below))
+        if current is not None:
+            rows = rows.unionByName(
+                current.select(
+                    "image_id", "c", F.lit(0).alias("vb"), F.col("y").alias("v"), F.lit(0).alias("hb"),
+                    F.col("x").alias("u"), "w", "kcode",
+                )
+            )
+        current = materialize(inverse_level(rows, kernels, dense=True))
+    direct = coeffs.filter((F.col("detail_level") == level + 1) & (F.col("band") == "LL")).select(
+        "image_id", "c", F.col("v_idx").alias("y"), F.col("u_idx").alias("x"), F.col("q").cast("double").alias("w")
+    )
+    if current is None:
+        return direct
+    return direct.unionByName(current.drop("kcode"))
+
+
 def reconstruct_levels(
     coeffs: DataFrame,
     info: DataFrame,

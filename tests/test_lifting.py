@@ -157,3 +157,26 @@ def test_band_sizes_follow_ceil_floor_halving(spark):
     assert sizes[(1, "HL")] == (48, 47)
     assert sizes[(1, "LH")] == (47, 48)
     assert sizes[(5, "HH")] == (2, 2)
+
+
+def test_dense_rebuild_equals_zero_filling_rebuild(spark):
+    rng = np.random.default_rng(21)
+    images = {
+        1: ("rev53", 3, rng.integers(0, 256, size=(2, 13, 9))),
+        2: ("irv97", 2, rng.integers(-100, 100, size=(1, 7, 11))),
+        3: ("rev12", 1, rng.integers(0, 9, size=(1, 1, 5))),
+        4: ("rev13", 0, rng.integers(0, 9, size=(1, 2, 2))),
+    }
+    raster = spark.createDataFrame(_image_rows(images), RASTER_SCHEMA)
+    info = spark.createDataFrame(_info_rows(images), INFO_SCHEMA)
+    coeffs = pyramid.decompose(raster, 3, keep_kcode=True).cache()
+    for level, zero_below in ((0, 0), (1, 1), (0, 2), (2, 2)):
+        a = pyramid.reconstruct(coeffs, info, level, zero_below=zero_below, dense=True).collect()
+        b = pyramid.reconstruct(coeffs.drop("kcode"), info, level, zero_below=zero_below).collect()
+        def key(r):
+            return (r.image_id, r.c, r.y, r.x)
+
+        assert len(a) == len(b) > 0
+        for ra, rb in zip(sorted(a, key=key), sorted(b, key=key)):
+            assert key(ra) == key(rb)
+            assert ra.w == pytest.approx(rb.w, abs=1e-9)
