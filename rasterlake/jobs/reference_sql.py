@@ -685,6 +685,25 @@ FROM bands b FULL OUTER JOIN got g USING (image_id, c, detail_level, band)
 """
 
 
+ROW_MAJOR_EXPORT = with_clean() + """,
+img AS (
+  SELECT k.image_id, k.height AS h, k.width AS w, k.num_components AS nc,
+         coalesce(upper(k.channel_order), CASE WHEN k.num_components = 1 THEN 'HW' ELSE 'HWC' END) AS ord
+  FROM cat k
+  WHERE (SELECT count(*) FROM clean s WHERE s.image_id = k.image_id) = k.height::BIGINT * k.width * k.num_components
+),
+ok AS (SELECT * FROM img WHERE ord IN ('HWC', 'CHW') OR (ord = 'HW' AND nc = 1))
+SELECT ok.image_id,
+       CASE ord WHEN 'HW' THEN [h, w] WHEN 'HWC' THEN [h, w, nc] ELSE [nc, h, w] END AS shape,
+       ord AS channel_order,
+       list(s.v ORDER BY CASE ord WHEN 'HW' THEN s.y * w + s.x
+                                  WHEN 'HWC' THEN (s.y * w + s.x) * nc + s.c
+                                  ELSE (s.c * h + s.y) * w + s.x END) AS values
+FROM ok JOIN clean s USING (image_id)
+GROUP BY ok.image_id, ord, h, w, nc
+"""
+
+
 # Job name -> the reference SQL of its result (default parameters).
 BY_JOB = {
     "ingest_samples": CLEAN_SAMPLES,
@@ -735,4 +754,5 @@ BY_JOB = {
     "current_catalog": CURRENT_CATALOG_WITH_MOVES,
     "resolve_write_settings": RESOLVED_WRITE_SETTINGS,
     "coefficient_layout_audit": COEFFICIENT_LAYOUT,
+    "export_arrays": ROW_MAJOR_EXPORT,
 }

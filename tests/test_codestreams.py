@@ -92,3 +92,32 @@ def test_size_header_components_and_byte_search_index(spark):
     # A byte-scanning reader stops at the decoy in the comment and cannot use the index.
     assert index["decoy.j2c"].found is True and index["decoy.j2c"].usable is False
     assert index["clean.j2c"].usable is True and index["clean.j2c"].lengths == [10, 20, 30]
+
+
+def test_container_pages_slice_extents_and_quarantine_bad_ones(spark):
+    a = codestream(siz(40, 30, [(8, False, 1, 1)]), cod(3), tlm([1, 2, 3, 4]))
+    b = codestream(siz(9, 7, [(16, True, 1, 1)] * 3), cod(1))
+    # A made-up container: junk, codestream a at 1234, codestream b at 4096, junk after.
+    blob = bytearray(b"\x00" * 6000)
+    blob[1234:1234 + len(a)] = a
+    blob[4096:4096 + len(b)] = b
+    files = _files(spark, {"c.tif": bytes(blob)})
+    pages = spark.createDataFrame(
+        [
+            ("c.tif", 0, 34712, 1234, len(a)),
+            ("c.tif", 1, 34712, 4096, len(b)),
+            ("c.tif", 1, 34712, 4096, len(b)),  # the same page listed twice
+            ("c.tif", 2, 1, 0, 100),  # not a codestream page: skipped
+            ("c.tif", 3, 34712, 5990, 50),  # runs past the end of the file
+            ("c.tif", 4, 34712, 10, None),  # no length
+            ("other.tif", 0, 34712, 0, 10),  # unknown file
+            ("c.tif", 5, 34712, 0, 200),  # zeros, not a codestream
+        ],
+        "path string, page int, compression int, byte_offset bigint, nbytes bigint",
+    )
+    good, bad = cs.scan_extents(files, pages)
+    rows = {r.page: r for r in good.collect()}
+    assert set(rows) == {0, 1}
+    assert (rows[0].width, rows[0].height, rows[0].levels, rows[0].tile_parts) == (40, 30, 3, [1, 2, 3, 4])
+    assert (rows[1].num_components, rows[1].bit_depth, rows[1].is_signed) == (3, 16, True)
+    assert {(r.path, r.page) for r in bad.collect()} == {("c.tif", 3), ("c.tif", 4), ("other.tif", 0), ("c.tif", 5)}
