@@ -257,6 +257,11 @@ def reconstruct(
     if dense:
         return _reconstruct_dense(coeffs, info, level, zero_below, kernels, max_levels)
     info = info.filter(F.col("levels") >= max(level, zero_below))
+    if coeffs is not None:
+        # Only images that have a stored pyramid are rebuilt; a catalogue row
+        # without any coefficient is not a zero image.
+        present = coeffs.filter(F.col("detail_level") > zero_below).select("image_id").distinct()
+        info = info.join(present, "image_id", "left_semi")
     layout, max_levels = _layout_once(info, max_levels)
 
     def final_ll(images_with_levels: int) -> DataFrame:
