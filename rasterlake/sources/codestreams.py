@@ -39,6 +39,17 @@ def header_hex(content: Column) -> Column:
     return F.hex(F.substring(content, 1, PEEK_BYTES))
 
 
+def evaluated_once(expr: Column) -> Column:
+    """``expr`` as a one-element generator output, so it is computed once per row.
+
+    Catalyst collapses adjacent projections and would inline an expression
+    into every later reference (the header walk is read by a dozen fields and
+    the filter); a generator output is a plain column that later projections
+    only read.
+    """
+    return F.explode(F.array(expr))
+
+
 def walk_segments(hx: Column) -> Column:
     """Walk the main header: ``struct(pos, state, segs)``.
 
@@ -90,7 +101,7 @@ def parse_header(hx: Column) -> Column:
 def header_columns(df: DataFrame, hex_col: str = "_hex") -> DataFrame:
     """Add ``_walk`` and the parsed header columns to rows carrying a hex column."""
     hx = F.col(hex_col)
-    df = df.withColumn("_walk", walk_segments(hx))
+    df = df.select("*", evaluated_once(walk_segments(hx)).alias("_walk"))
     segs = F.col("_walk.segs")
     siz, cod, tlm = _first(segs, SIZ), _first(segs, COD), _first(segs, TLM)
     p_siz, p_cod, p_tlm = siz["pos"], cod["pos"], tlm["pos"]
@@ -151,7 +162,7 @@ def _reason(content: Column) -> Column:
 
 def scan(files: DataFrame, content: str = "content") -> DataFrame:
     """Parse every row's codestream bytes: header columns plus ``reason`` (null when accepted)."""
-    peek = files.withColumn("_hex", header_hex(F.col(content)))
+    peek = files.select("*", evaluated_once(header_hex(F.col(content))).alias("_hex"))
     parsed = header_columns(peek)
     siz_len = F.get(F.filter(F.col("_walk.segs"), lambda s: s["m"] == SIZ), 0)["len"]
     parsed = parsed.withColumn("_siz", F.struct(siz_len.alias("len")))
