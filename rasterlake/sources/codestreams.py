@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rasterlake import schema
 from rasterlake.functions.bytes import uint_at, uint_at_width
+from rasterlake.functions.evaluate import evaluated_once
 
 PEEK_BYTES = 65536
 MAX_SEGMENTS = 128
@@ -39,17 +40,6 @@ def header_hex(content: Column) -> Column:
     return F.hex(F.substring(content, 1, PEEK_BYTES))
 
 
-def evaluated_once(expr: Column) -> Column:
-    """``expr`` as a one-element generator output, so it is computed once per row.
-
-    Catalyst collapses adjacent projections and would inline an expression
-    into every later reference (the header walk is read by a dozen fields and
-    the filter); a generator output is a plain column that later projections
-    only read.
-    """
-    return F.explode(F.array(expr))
-
-
 def walk_segments(hx: Column) -> Column:
     """Walk the main header: ``struct(pos, state, segs)``.
 
