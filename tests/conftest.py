@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from rasterlake.session import build_session  # noqa: E402
+from rasterlake.session import build_session
 
 
 @pytest.fixture(scope="session")
