@@ -194,8 +194,8 @@ def predict_only_subsample_check(spark: SparkSession, root: str) -> DataFrame:
     info = _valid_settings(common.image_info(cat))
     r = common.image_raster(spark, root, cat=cat).join(info.select("image_id", "kcode", "levels"), "image_id")
     kernels = lifting.KERNELS
-    coeffs = materialize(pyramid.decompose(r, common.max_levels(info), kernels=kernels))
-    rebuilt = pyramid.reconstruct_levels(coeffs, info, kernels=kernels)
+    coeffs = materialize(pyramid.decompose(r, common.max_levels(info), kernels=kernels, keep_kcode=True))
+    rebuilt = pyramid.reconstruct_levels(coeffs, info, kernels=kernels, dense=True)
     rebuilt = pyramid_store.to_samples_with_level(rebuilt, info)
     # Raster samples kept at level l: y and x both multiples of 2^l.
     t = F.col("y").bitwiseOR(F.col("x"))

@@ -360,13 +360,17 @@ def reconstruct_levels(
     lowest: int = 1,
     kernels: Iterable[str] | None = None,
     max_levels: int | None = None,
+    dense: bool = False,
 ) -> DataFrame:
     """Every reduced level ``lowest..N`` of every image from one inverse pass.
 
     The inverse from the deepest level passes through each coarser level on
     its way down, so all of them come out of one plan: ``image_id, level, c,
-    y, x, w``.  Level N of an image is its stored LL.
+    y, x, w``.  Level N of an image is its stored LL.  ``dense`` as in
+    :func:`reconstruct`.
     """
+    if dense:
+        return _reconstruct_levels_dense(coeffs, info, lowest, kernels, max_levels)
     layout, max_levels = _layout_once(info, max_levels)
 
     def final_ll(n: int) -> DataFrame:
@@ -408,3 +412,35 @@ def reconstruct_levels(
     for o in outputs[1:]:
         out = out.unionByName(o)
     return out
+
+
+def _reconstruct_levels_dense(
+    coeffs: DataFrame, info: DataFrame, lowest: int, kernels: Iterable[str] | None, max_levels: int | None
+) -> DataFrame:
+    """:func:`reconstruct_levels` over a complete coefficient table carrying ``kcode``."""
+    if max_levels is None:
+        max_levels = int(info.agg(F.max("levels")).first()[0] or 0)
+    lowest = max(lowest, 0)
+    stored_ll = coeffs.filter((F.col("band") == "LL") & (F.col("detail_level") >= lowest + 1)).select(
+        "image_id", (F.col("detail_level") - 1).alias("level"), "c", F.col("v_idx").alias("y"),
+        F.col("u_idx").alias("x"), F.col("q").cast("double").alias("w"),
+    )
+    outputs = [stored_ll]
+    current = None
+    for k in range(max_levels, lowest, -1):
+        ll = coeffs.filter((F.col("detail_level") == k + 1) & (F.col("band") == "LL"))
+        details = coeffs.filter((F.col("detail_level") == k) & (F.col("band") != "LL"))
+        rows = _band_rows(ll).unionByName(_band_rows(details))
+        if current is not None:
+            rows = rows.unionByName(
+                current.select(
+                    "image_id", "c", F.lit(0).alias("vb"), F.col("y").alias("v"), F.lit(0).alias("hb"),
+                    F.col("x").alias("u"), "w", "kcode",
+                )
+            )
+        current = materialize(inverse_level(rows, kernels, dense=True))
+        outputs.append(current.select("image_id", F.lit(k - 1).alias("level"), "c", "y", "x", "w"))
+    out = outputs[0]
+    for o in outputs[1:]:
+        out = out.unionByName(o)
+    return out

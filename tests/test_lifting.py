@@ -180,3 +180,18 @@ def test_dense_rebuild_equals_zero_filling_rebuild(spark):
         for ra, rb in zip(sorted(a, key=key), sorted(b, key=key)):
             assert key(ra) == key(rb)
             assert ra.w == pytest.approx(rb.w, abs=1e-9)
+
+
+def test_dense_levels_equal_zero_filling_levels(spark):
+    rng = np.random.default_rng(4)
+    images = {
+        1: ("rev12", 3, rng.integers(0, 256, size=(1, 9, 13))),
+        2: ("rev13", 2, rng.integers(-50, 50, size=(2, 6, 5))),
+        3: ("rev12", 0, rng.integers(0, 9, size=(1, 2, 3))),
+    }
+    raster = spark.createDataFrame(_image_rows(images), RASTER_SCHEMA)
+    info = spark.createDataFrame(_info_rows(images), INFO_SCHEMA)
+    coeffs = pyramid.decompose(raster, 3, keep_kcode=True).cache()
+    a = sorted(tuple(r) for r in pyramid.reconstruct_levels(coeffs, info, dense=True).collect())
+    b = sorted(tuple(r) for r in pyramid.reconstruct_levels(coeffs.drop("kcode"), info).collect())
+    assert a == b and len(a) > 0
