@@ -52,3 +52,9 @@ def test_skip_data_output_grid(spark, odd):
             n, h, w = sizes[r.image_id]
             assert (h, w) == ((r.height + 1) // 2, (r.width + 1) // 2)
             assert n == h * w * r.num_components
+
+
+def test_skip_data_at_its_own_level_equals_plain_rebuild(spark, odd):
+    a = sorted(tuple(r) for r in wavelets.reconstruct_skip_data(spark, odd, skip_data=1, skip_recon=1).collect())
+    b = sorted(tuple(r) for r in wavelets.reconstruct_level(spark, odd, 1).collect())
+    assert a == b and len(a) > 0
