@@ -175,8 +175,12 @@ def scan_job(spark: SparkSession, folder: str, out_root: str, on_error: str = "q
     """
     from rasterlake.sources import versioned
 
+    from rasterlake.session import materialize
+
     files = read_codestream_folder(spark, folder)
-    s = scan(files).drop("_hex", "_walk")
+    # File bytes are read once: the parsed header rows (without the content)
+    # are written once and the catalogue, quarantine and error check read them.
+    s = materialize(scan(files).drop("_hex", "_walk", "content"))
     if on_error == "raise":
         bad = s.filter(F.col("reason").isNotNull()).select("path", "reason").limit(1).collect()
         if bad:

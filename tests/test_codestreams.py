@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import struct
 
+import pytest
+
 from rasterlake.sources import codestreams as cs
+from rasterlake.sources import versioned
 
 
 def seg(marker: int, body: bytes) -> bytes:
@@ -121,3 +125,18 @@ def test_container_pages_slice_extents_and_quarantine_bad_ones(spark):
     assert (rows[0].width, rows[0].height, rows[0].levels, rows[0].tile_parts) == (40, 30, 3, [1, 2, 3, 4])
     assert (rows[1].num_components, rows[1].bit_depth, rows[1].is_signed) == (3, 16, True)
     assert {(r.path, r.page) for r in bad.collect()} == {("c.tif", 3), ("c.tif", 4), ("other.tif", 0), ("c.tif", 5)}
+
+
+def test_folder_scan_job_writes_catalogue_and_quarantine_or_raises(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "files")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.j2c"), "wb") as fh:
+        fh.write(codestream(siz(10, 20, [(8, False, 1, 1)]), cod(1), tlm([5, 6])))
+    with open(os.path.join(folder, "notes.txt"), "wb") as fh:
+        fh.write(b"not an image")
+    out = os.path.join(scratch_dir, "out")
+    assert cs.scan_job(spark, folder, out) == {"catalogued": 1}
+    bad = versioned.read_latest(spark, f"{out}/quarantine").collect()
+    assert [r.path.endswith("notes.txt") for r in bad] == [True]
+    with pytest.raises(ValueError):
+        cs.scan_job(spark, folder, os.path.join(scratch_dir, "out2"), on_error="raise")
