@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rasterlake.llm import packing
+from rasterlake.llm import packing, secret_scan
 from rasterlake.sources.tables import read_table
 
 
@@ -15,3 +15,23 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials found in every document: counts by form, and all spans as ``kind:start:end``."""
+    found = secret_scan.scan(read_table(spark, root, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

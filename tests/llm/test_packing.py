@@ -41,7 +41,7 @@ def test_ids_equal_the_tokenizer_and_sequences_are_gapless(spark):
         assert r.offset == ends.get(r.sequence_id, 0)
         ends[r.sequence_id] = r.offset + r.length
     assert max(ends.values()) <= packing.SEQUENCE_TOKENS
-    assert sum(n < 0.9 * packing.SEQUENCE_TOKENS for n in ends.values()) <= 1
+    assert (len(ends) - 1) * packing.SEQUENCE_TOKENS < 1.05 * sum(ends.values())
 
 
 def test_empty_table_and_repeated_rows(spark):
