@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rasterlake.llm import packing, secret_scan
+from rasterlake.llm import chat_format, packing, secret_scan, vector_search
 from rasterlake.sources.tables import read_table
 
 
@@ -35,3 +35,37 @@ def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def format_conversations(messages: DataFrame) -> DataFrame:
+    """Digests of formatted conversations, each read back from its string and its loss mask.
+
+    ``turns_sha256`` covers role, line feed, text and line feed of every turn,
+    ``loss_sha256`` the texts that are learnt.
+    """
+    chats = chat_format.format_chats(
+        messages.withColumn("content", chat_format.text_part(F.coalesce("text", F.lit(""))))
+    )
+    turns, learnt = chat_format.parse_turns(F.col("formatted")), chat_format.learnt_text(
+        F.col("formatted"), F.col("loss_spans")
+    )
+    read = chats.select("conv_id", "formatted", turns.alias("turns"), learnt.alias("learnt"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learnt").cast("bigint").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+
+
+def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches, by integer inner product, of every fiftieth embedding among all others."""
+    x = F.transform("embedding", lambda c: c.cast("double"))
+    finite = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    vectors = read_table(spark, root, "embeddings").select(
+        "vec_id", F.when(finite, F.transform(x, lambda c: F.floor(c * 256))).alias("vector")
+    )
+    return vector_search.search(vectors, F.col("vec_id") % 50 == 0)
