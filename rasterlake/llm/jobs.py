@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rasterlake.llm import chat_format, packing, secret_scan, vector_search
+from rasterlake.llm import chat_format, language_id, packing, quality, secret_scan, vector_search
+from rasterlake.llm.texts import holdout_bucket
 from rasterlake.sources.tables import read_table
 
+QUALITY_THRESHOLD = 0.3
+
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Pieces of all documents in packed sequences, with a checksum in place of their ids."""
@@ -69,3 +72,22 @@ def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
         "vec_id", F.when(finite, F.transform(x, lambda c: F.floor(c * 256))).alias("vector")
     )
     return vector_search.search(vectors, F.col("vec_id") % 50 == 0)
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of those whose language is given."""
+    docs = read_table(spark, root, "documents")
+    held_out = holdout_bucket(F.col("doc_id"), 4) == 2
+    model = language_id.train(docs.filter(~held_out))
+    named = docs.select("doc_id", held_out.alias("held_out"), language_id.identify(docs, model).alias("found"))
+    return named.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learnt from four fifths of the labels."""
+    docs = read_table(spark, root, "documents")
+    held_out = holdout_bucket(F.col("doc_id"), 5) == 0
+    labels = read_table(spark, root, "labels").filter(~held_out)
+    model = quality.train(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.score(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))

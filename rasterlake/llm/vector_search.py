@@ -59,13 +59,16 @@ def best_in_block(
         scores = np.rint(q @ v[columns].T).astype(np.int64)
     else:
         scores = queries @ vectors[columns].T
-    rows, places = np.nonzero(alive[:, columns])
-    found = scores[rows, places]
-    order = np.lexsort((ids[columns[places]], -found, rows))
+    alive = alive[:, columns]
+    if len(columns) > k:
+        ranked = np.where(alive, scores, np.iinfo(np.int64).min)
+        alive &= scores >= np.partition(ranked, len(columns) - k, axis=1)[:, len(columns) - k, None]
+    rows, places = np.nonzero(alive)
+    found, places = scores[rows, places], columns[places]
+    order = np.lexsort((ids[places], -found, rows))
     rows, places, found = rows[order], places[order], found[order]
-    rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    top = rank < k
-    return rows[top], columns[places[top]], found[top]
+    top = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+    return rows[top], places[top], found[top]
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
