@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, name: str = "table", partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` once as Parquet in the checkpoint folder and return a DataFrame reading it.
+
+    Unlike a checkpoint of rows, the written table keeps column pruning, filter
+    pushdown and partition pruning, and its rows are computed only once.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint for ``df`` only when it provably holds at most ``max_rows`` rows.
 
