@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rasterlake.llm import chat_format, language_id, packing, quality, secret_scan, vector_search
+from rasterlake.llm import chat_format, language_id, ngram_join, packing, quality, secret_scan, vector_search
 from rasterlake.llm.texts import holdout_bucket
 from rasterlake.sources.tables import read_table
 
@@ -91,3 +91,8 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality.train(docs, labels.select("doc_id", F.col("quality").alias("label")))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its group of near copies: five-word shingles, similarity 0.8 or more."""
+    return ngram_join.similar_texts(read_table(spark, root, "documents"))
