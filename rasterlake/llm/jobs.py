@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rasterlake.llm import chat_format, language_id, ngram_join, packing, quality, secret_scan, vector_search
+from rasterlake.llm import (
+    chat_format,
+    decontamination,
+    language_id,
+    license_scan,
+    ngram_join,
+    packing,
+    quality,
+    secret_scan,
+    vector_search,
+)
 from rasterlake.llm.texts import holdout_bucket
 from rasterlake.sources.tables import read_table
 
@@ -96,3 +106,13 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its group of near copies: five-word shingles, similarity 0.8 or more."""
     return ngram_join.similar_texts(read_table(spark, root, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Where documents hold passages of the benchmark, word for word or with few edits."""
+    return decontamination.leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document."""
+    return license_scan.scan(read_table(spark, root, "documents"))
