@@ -14,6 +14,7 @@ from rasterlake.llm import (
     packing,
     quality,
     secret_scan,
+    toxicity,
     vector_search,
 )
 from rasterlake.llm.texts import holdout_bucket
@@ -116,3 +117,13 @@ def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in every document."""
     return license_scan.scan(read_table(spark, root, "documents"))
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels."""
+    docs = read_table(spark, root, "documents")
+    held_out = holdout_bucket(F.col("doc_id"), 5) == 0
+    labels = read_table(spark, root, "labels").filter(~held_out)
+    model = toxicity.train(docs, labels.select("doc_id", F.col("toxic").alias("label")))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -21,11 +21,13 @@ def train_ftrl(
     l2: float = 1e-4,
     epochs: int = 4,
     seed: int = 0,
+    intercept: np.ndarray | None = None,
 ) -> np.ndarray:
     """Weights (features + 1 for the intercept, classes) with an elastic-net penalty.
 
     ``rows`` are (feature indices, values).  Weights are never stored while learning:
     each is worked out from its summed gradients, and is zero while these stay below ``l1``.
+    A given ``intercept`` stays as it is.
     """
     z = np.zeros((n_features + 1, n_classes))
     n = np.zeros_like(z)
@@ -40,6 +42,8 @@ def train_ftrl(
             index, value = rows[i]
             index, value = np.append(index, n_features), np.append(value, 1.0)
             w = weights(index)
+            if intercept is not None:
+                w[-1] = intercept
             error = softmax(value @ w)
             error[targets[i]] -= 1
             gradient = value[:, None] * error
@@ -47,7 +51,10 @@ def train_ftrl(
             before = n[index]
             z[index] += gradient - (np.sqrt(before + square) - np.sqrt(before)) / alpha * w
             n[index] = before + square
-    return weights(slice(None))
+    learnt = weights(slice(None))
+    if intercept is not None:
+        learnt[-1] = intercept
+    return learnt
 
 
 def fit_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
