@@ -1,8 +1,7 @@
-"""Reading big-endian fields out of binary columns.
+"""Reading big-endian integers out of binary columns.
 
-Binary content is turned into an upper-case hex string once; a field of
-``n`` bytes at byte offset ``o`` (0-based) is ``conv`` of the ``2n`` hex
-digits starting at ``2o``.  Everything stays in JVM-side expressions.
+A field is sliced from the binary value itself, so reading one costs the same
+wherever it lies, and no copy of the whole content is made.
 """
 
 from __future__ import annotations
@@ -15,18 +14,12 @@ def as_int(v: Column | int) -> Column:
     return v if isinstance(v, Column) else F.lit(v)
 
 
-def hex_at(hex_str: Column, offset: Column | int, nbytes: int) -> Column:
-    """The ``2 * nbytes`` hex digits of the bytes starting at ``offset``."""
-    return F.call_function("substr", hex_str, as_int(offset) * 2 + 1, F.lit(nbytes * 2))
+def bytes_at(content: Column, offset: Column | int, nbytes: Column | int) -> Column:
+    """``nbytes`` bytes from ``offset`` (0-based), fewer at the end of the content."""
+    return F.substring(content, (as_int(offset) + 1).cast("int"), as_int(nbytes).cast("int"))
 
 
-def uint_at(hex_str: Column, offset: Column | int, nbytes: int) -> Column:
+def uint_at(content: Column, offset: Column | int, nbytes: Column | int) -> Column:
     """Big-endian unsigned integer of ``nbytes`` bytes at ``offset`` (null past the end)."""
-    digits = hex_at(hex_str, offset, nbytes)
-    return F.when(F.length(digits) == nbytes * 2, F.conv(digits, 16, 10).cast("bigint"))
-
-
-def uint_at_width(hex_str: Column, offset: Column, width: Column) -> Column:
-    """Big-endian unsigned integer whose byte width is itself a column."""
-    digits = F.call_function("substr", hex_str, offset * 2 + 1, width * 2)
-    return F.when(F.length(digits) == width * 2, F.conv(digits, 16, 10).cast("bigint"))
+    field = bytes_at(content, offset, nbytes)
+    return F.when(F.length(field) == nbytes, F.conv(F.hex(field), 16, 10).cast("bigint"))

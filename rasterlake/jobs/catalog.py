@@ -10,12 +10,14 @@ from rasterlake.jobs import common
 from rasterlake.operators import order
 from rasterlake.operators.raster import level_shapes as _level_shapes
 from rasterlake.plans import reads, requests as req
-from rasterlake.sources.catalog import current_catalog_report
+from rasterlake.session import fresh_path
+from rasterlake.sources.catalog import CURRENT_CATALOG_COLUMNS, upsert_current_catalog
 
 
 def current_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """One row per image from the latest scan, with the previous path of moved images."""
-    return current_catalog_report(common.table(spark, root, "images"))
+    """Merge all scans into a catalogue of one row per image, the latest scan, with the path it moved from."""
+    out = fresh_path(spark, "catalog")
+    return upsert_current_catalog(spark, common.table(spark, root, "images"), out).select(*CURRENT_CATALOG_COLUMNS)
 
 
 def catalog_summary(spark: SparkSession, root: str) -> DataFrame:

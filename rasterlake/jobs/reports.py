@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from rasterlake.jobs import common
 from rasterlake.operators import compare, numeric, stats
 from rasterlake.operators.raster import assign_tiles as tile_stats, extent_sizes
-from rasterlake.sources import ingest
+from rasterlake.session import fresh_path
+from rasterlake.sources import ingest, versioned
 
 
 # --- samples ---------------------------------------------------------------
 
 def ingest_samples(spark: SparkSession, root: str) -> DataFrame:
-    """Clean samples: one row per position with a good value (see :mod:`rasterlake.sources.ingest`)."""
-    return common.clean(spark, root)
+    """Publish the clean samples and the quarantine of bad rows, and read the clean ones."""
+    out = fresh_path(spark, "ingest")
+    ingest.ingest(common.table(spark, root, "samples"), common.catalogue(spark, root), out)
+    return versioned.read_published(spark, out, "samples")
 
 
 def ingest_quality_report(spark: SparkSession, root: str) -> DataFrame:

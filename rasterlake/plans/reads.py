@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rasterlake.functions.dtype import container_bytes
 from rasterlake.functions.shapes import ceil_shift
 from rasterlake.plans.requests import of_kind, read_rules
+from rasterlake.sources.codestreams import index_lengths
 
 # A read first fetches this many bytes; a plan that fits needs no second read.
 FIRST_READ_BYTES = 65536
@@ -61,12 +62,35 @@ def plan_reads(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
     return out.withColumn("reads", F.when(F.col("nbytes_to_read") <= FIRST_READ_BYTES, 1).otherwise(2))
 
 
+def plan_from_headers(entries: DataFrame, content: str) -> DataFrame:
+    """Bytes that a read needs at each level of every codestream, from the length index in its own header.
+
+    ``entries`` come from :func:`codestreams.with_found_index`.  A read is partial if the
+    index has one length per resolution, those it needs lie inside the header and the
+    parts end inside the codestream; otherwise it takes all bytes.
+    """
+    levels = entries.withColumn("level", F.explode(F.sequence(F.lit(0), F.col("levels"))))
+    needed = F.when(
+        F.col("_count") == F.col("levels") + 1, index_lengths(F.col("levels") - F.col("level") + 1, content)
+    )
+    partial = F.col("header_size") + F.aggregate(needed, F.lit(0).cast("bigint"), lambda total, n: total + n)
+    planned = levels.select(
+        "path", "page", "level", "start", "nbytes", F.when(partial <= F.col("nbytes"), partial).alias("_partial")
+    )
+    to_read = F.coalesce("_partial", "nbytes")
+    return planned.select(
+        "path", "page", "level", "start", to_read.alias("nbytes_to_read"), F.col("_partial").isNull().alias("whole_read"),
+        F.when(to_read <= FIRST_READ_BYTES, 1).otherwise(2).alias("reads"),
+    )
+
+
 PLAN_COLUMNS = ["request_id", "image_id", "path", "level", "start", "nbytes_to_read", "whole_read", "reads"]
 
 
 def daily_volume(plans: DataFrame) -> DataFrame:
     """Bytes fetched per UTC day and image, whole reads, and bytes saved by partial reads."""
-    return plans.groupBy(F.to_date("requested_at").alias("day"), "image_id").agg(
+    day = F.to_date(F.to_utc_timestamp("requested_at", F.current_timezone()))
+    return plans.groupBy(day.alias("day"), "image_id").agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum("nbytes_to_read").alias("bytes"),
         F.count_if("whole_read").alias("whole_reads"),

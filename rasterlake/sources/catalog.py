@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pyspark.sql.utils import AnalysisException
+
 from rasterlake.sources import versioned
 
 IMAGE_COLUMNS = [
@@ -89,8 +91,10 @@ def upsert_current_catalog(spark: SparkSession, scans: DataFrame, root: str) ->
     try:
         history = spark.read.schema(scans.schema).parquet(history_root)
         fresh = scans.join(history.select("image_id", "scanned_at"), ["image_id", "scanned_at"], "left_anti")
-    except Exception:  # no history yet
-        fresh = scans
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        fresh = scans  # no history yet
     fresh.write.mode("append").parquet(history_root)
     history = spark.read.schema(scans.schema).parquet(history_root)
     current = with_previous_path(history)

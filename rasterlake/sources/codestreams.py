@@ -3,12 +3,13 @@
 A bare codestream starts with the SOC marker ``FF4F``; the main header is a
 run of marker segments (two marker bytes, then a two-byte length that counts
 itself and the payload) ending at the first SOT marker ``FF90``.  The walk
-below follows the lengths segment by segment with ``aggregate`` over a
-bounded sequence, so a marker-like byte pair inside another segment (for
-example in a comment) is never mistaken for a segment.
+follows the lengths segment by segment, so a marker-like byte pair inside
+another segment (for example in a comment) is never mistaken for a segment.
 
-Only the first :data:`PEEK_BYTES` bytes of a file are examined, and only the
-header columns leave the scan: file bodies are never shuffled or joined.
+A header may be of any size.  Most end within a few segments; only rows that
+are still walking after :data:`FIRST_SEGMENTS` go on for as many as their bytes
+can hold.  Fields are sliced from the content where it was read: file bodies
+are never shuffled.
 """
 
 from __future__ import annotations
@@ -16,17 +17,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rasterlake import schema
-from rasterlake.functions.bytes import uint_at, uint_at_width
+from rasterlake.functions.bytes import bytes_at, uint_at
 from rasterlake.functions.evaluate import evaluated_once
+from rasterlake.operators.order import CODESTREAM_PAGE
+from rasterlake.session import broadcast_if_small, store
+from rasterlake.sources import kernels, versioned
 
-PEEK_BYTES = 65536
-MAX_SEGMENTS = 128
+FIRST_SEGMENTS = 64
 PROGRESSION_NAMES = ["LRCP", "RLCP", "RPCL", "PCRL", "CPRL"]
 
-SOC, SOT, SIZ, COD, TLM, ATK = "FF4F", "FF90", "FF51", "FF52", "FF55", "FF79"
+SOC, SOT = 0xFF4F, 0xFF90
+SIZ, COD, TLM, ATK = 0xFF51, 0xFF52, 0xFF55, 0xFF79
 
-_SEG = "struct<m:string,pos:int,len:int>"
+_WALK = "struct<pos:int,state:string,segs:array<struct<m:int,pos:int,len:int>>>"
 
 
 def read_codestream_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -35,282 +38,268 @@ def read_codestream_folder(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
-def header_hex(content: Column) -> Column:
-    """Upper-case hex of the first :data:`PEEK_BYTES` bytes."""
-    return F.hex(F.substring(content, 1, PEEK_BYTES))
-
-
-def walk_segments(hx: Column) -> Column:
-    """Walk the main header: ``struct(pos, state, segs)``.
-
-    ``state`` ends as 'ok' (reached SOT at ``pos``), 'truncated' (ran past the
-    bytes), 'bad_marker' (a segment does not start with FF) or 'walking'
-    (too many segments).  ``segs`` lists every real segment (marker, offset,
-    length).
-    """
-    nbytes = F.length(hx) / 2
-    init = F.struct(
-        F.lit(2).alias("pos"), F.lit("walking").alias("state"), F.array().cast(f"array<{_SEG}>").alias("segs")
-    )
+def _walk(content: Column, start: Column, steps: Column) -> Column:
+    """Follow at most one segment per element of ``steps`` from the state ``start``."""
+    nbytes = F.length(content)
 
     def step(acc: Column, _i: Column) -> Column:
         pos = acc["pos"]
-        marker = F.call_function("substr", hx, pos * 2 + 1, F.lit(4))
-        seg_len = F.conv(F.call_function("substr", hx, pos * 2 + 5, F.lit(4)), 16, 10).cast("int")
-        walking = acc["state"] == "walking"
+        marker, length = uint_at(content, pos, 2), uint_at(content, pos + 2, 2)
         state = (
-            F.when(~walking, acc["state"])
-            .when(F.length(marker) < 4, F.lit("truncated"))
+            F.when(marker.isNull(), F.lit("truncated"))
             .when(marker == SOT, F.lit("ok"))
-            .when(F.substring(marker, 1, 2) != "FF", F.lit("bad_marker"))
-            .when((pos + 4 > nbytes) | seg_len.isNull() | (seg_len < 2), F.lit("truncated"))
-            .when(pos + 2 + seg_len > nbytes, F.lit("truncated"))
+            .when(marker < 0xFF00, F.lit("bad_marker"))
+            .when(length.isNull() | (length < 2) | (pos + 2 + length > nbytes), F.lit("truncated"))
             .otherwise(F.lit("walking"))
         )
-        advance = walking & (state == "walking")
-        segs = F.when(
-            advance,
-            F.array_append(acc["segs"], F.struct(marker.alias("m"), pos.cast("int").alias("pos"), seg_len.alias("len"))),
-        ).otherwise(acc["segs"])
-        new_pos = F.when(advance, pos + 2 + seg_len).otherwise(pos)
-        return F.struct(new_pos.cast("int").alias("pos"), state.alias("state"), segs.alias("segs"))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(MAX_SEGMENTS - 1)), init, step)
-
-
-def _first(segs: Column, marker: str) -> Column:
-    return F.get(F.filter(segs, lambda s: s["m"] == marker), 0)
-
-
-def parse_header(hx: Column) -> Column:
-    """All catalogue fields of a main header as one struct (fields null where absent)."""
-    walk = walk_segments(hx)
-    return walk
-
-
-def header_columns(df: DataFrame, hex_col: str = "_hex") -> DataFrame:
-    """Add ``_walk`` and the parsed header columns to rows carrying a hex column."""
-    hx = F.col(hex_col)
-    df = df.select("*", evaluated_once(walk_segments(hx)).alias("_walk"))
-    segs = F.col("_walk.segs")
-    siz, cod, tlm = _first(segs, SIZ), _first(segs, COD), _first(segs, TLM)
-    p_siz, p_cod, p_tlm = siz["pos"], cod["pos"], tlm["pos"]
-    df = df.withColumn("_siz", p_siz).withColumn("_cod", p_cod).withColumn("_tlm", p_tlm)
-    ps, pc, pt = F.col("_siz"), F.col("_cod"), F.col("_tlm")
-    xsiz, ysiz = uint_at(hx, ps + 6, 4), uint_at(hx, ps + 10, 4)
-    xo, yo = uint_at(hx, ps + 14, 4), uint_at(hx, ps + 18, 4)
-    ssiz0 = uint_at(hx, ps + 40, 1)
-    stlm = uint_at(hx, pt + 5, 1)
-    st = F.shiftright(stlm, 4).bitwiseAND(3)
-    iw = F.when(st == 0, 0).when(st == 1, 1).otherwise(2)
-    lw = F.when(F.shiftright(stlm, 6).bitwiseAND(1) == 1, 4).otherwise(2)
-    count = F.floor((uint_at(hx, pt + 2, 2) - 4) / (iw + lw)).cast("int")
-    entries = F.transform(
-        F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0))),
-        lambda i: uint_at_width(hx, pt + 6 + i * (iw + lw) + iw, lw),
-    )
-    tile_parts = F.when(pt.isNotNull() & (count > 0), entries).when(pt.isNotNull(), F.array().cast("array<bigint>"))
-    xcb, ycb = uint_at(hx, pc + 10, 1), uint_at(hx, pc + 11, 1)
-    prog = uint_at(hx, pc + 5, 1)
-    return df.select(
-        "*",
-        (xsiz - xo).cast("int").alias("width"),
-        (ysiz - yo).cast("int").alias("height"),
-        uint_at(hx, ps + 38, 2).cast("int").alias("num_components"),
-        (ssiz0.bitwiseAND(127) + 1).cast("int").alias("bit_depth"),
-        (ssiz0 >= 128).alias("is_signed"),
-        uint_at(hx, pc + 9, 1).cast("int").alias("levels"),
-        F.get(F.array(*[F.lit(n) for n in PROGRESSION_NAMES]), prog.cast("int")).alias("progression"),
-        uint_at(hx, pc + 6, 2).cast("int").alias("layers"),
-        F.call_function("shiftleft", F.lit(1), (xcb + 2).cast("int")).alias("block_w"),
-        F.call_function("shiftleft", F.lit(1), (ycb + 2).cast("int")).alias("block_h"),
-        uint_at(hx, pc + 13, 1).cast("int").alias("transform"),
-        F.exists(segs, lambda s: s["m"] == ATK).alias("has_atk"),
-        F.col("_walk.pos").cast("bigint").alias("header_size"),
-        tile_parts.alias("tile_parts"),
-    )
+        here = F.struct(marker.cast("int").alias("m"), pos.alias("pos"), length.cast("int").alias("len"))
+        read_later = (state == "walking") & marker.isin(SIZ, COD, TLM, ATK)
+        moved = F.struct(
+            F.when(state == "walking", pos + 2 + length).otherwise(pos).cast("int").alias("pos"),
+            state.alias("state"),
+            F.when(read_later, F.array_append(acc["segs"], here)).otherwise(acc["segs"]).alias("segs"),
+        ).cast(_WALK)
+        return F.when(acc["state"] == "walking", moved).otherwise(acc)
+
+    return F.aggregate(steps, start, step)
+
+
+def with_walk(files: DataFrame, content: str = "content") -> DataFrame:
+    """Add ``_walk``: ``pos`` and ``state`` at the end of the header, and its SIZ, COD, TLM and ATK segments.
+
+    ``state`` ends as 'ok' (reached SOT at ``pos``), 'truncated' (ran past the
+    bytes) or 'bad_marker' (a segment does not start with FF).
+    """
+    data = F.col(content)
+    start = F.struct(F.lit(2).alias("pos"), F.lit("walking").alias("state"), F.array().alias("segs")).cast(_WALK)
+    start = F.when(uint_at(data, 0, 2) == SOC, start)
+    first = files.select("*", evaluated_once(_walk(data, start, F.sequence(F.lit(1), F.lit(FIRST_SEGMENTS)))).alias("_first"))
+    unfinished = F.col("_first.state") == "walking"
+    none = F.array().cast("array<int>")
+    rest = F.when(unfinished, F.sequence(F.lit(1), F.ceil(F.length(data) / 4).cast("int"))).otherwise(none)
+    walked = evaluated_once(_walk(data, F.col("_first"), rest)).alias("_walk")
+    return first.select("*", walked).drop("_first")
+
+
+def _segments(marker: int) -> Column:
+    return F.filter("_walk.segs", lambda s: s["m"] == marker)
+
+
+def _entry_widths(stlm: Column) -> tuple[Column, Column]:
+    """Bytes of an entry's tile index and of its length."""
+    kind = F.shiftright(stlm, 4).bitwiseAND(3)
+    index = F.when(kind == 0, 0).when(kind == 1, 1).otherwise(2)
+    return index, F.when(F.shiftright(stlm, 6).bitwiseAND(1) == 1, 4).otherwise(2)
+
+
+def _entries(data: Column, at: Column) -> tuple[Column, Column]:
+    """Number of entries of the length index whose marker is at ``at``, and a reader of the i-th length."""
+    index, width = _entry_widths(uint_at(data, at + 5, 1))
+    count = F.floor((uint_at(data, at + 2, 2) - 4) / (index + width)).cast("int")
+    return count, lambda i: uint_at(data, at + 6 + i * (index + width) + index, width)
+
+
+def _tile_parts(data: Column) -> Column:
+    """Lengths of all TLM segments, joined in the order of their own index."""
+
+    def read(segment: Column) -> Column:
+        count, length = _entries(data, segment["pos"])
+        numbers = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+        return F.struct(
+            uint_at(data, segment["pos"] + 4, 1).alias("order"), segment["pos"].alias("pos"),
+            F.transform(numbers, length).alias("lengths"),
+        )
+
+    ordered = F.array_sort(F.transform(_segments(TLM), read))
+    return F.when(F.size(_segments(TLM)) > 0, F.flatten(F.transform(ordered, lambda s: s["lengths"])))
+
+
+def _power(exponent: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1), exponent.cast("int"))
 
 
 CATALOG_COLUMNS = [
     "path", "width", "height", "num_components", "bit_depth", "is_signed", "levels", "progression", "layers",
     "block_w", "block_h", "transform", "has_atk", "header_size", "tile_parts",
 ]
+HEADER_COLUMNS = CATALOG_COLUMNS[1:]
 
 
-def _reason(content: Column) -> Column:
-    hx = F.col("_hex")
-    segs = F.col("_walk.segs")
-    return (
-        F.when(content.isNull() | (F.length(content) == 0), F.lit("empty"))
-        .when(F.substring(hx, 1, 4) != SOC, F.lit("not_codestream"))
+def scan(files: DataFrame, content: str = "content") -> DataFrame:
+    """Parse every row's codestream bytes: header columns plus ``reason`` (null when accepted)."""
+    data = F.col(content)
+    siz, cod = F.get(_segments(SIZ), 0), F.get(_segments(COD), 0)
+    walked = with_walk(files, content).select("*", siz["pos"].alias("_siz"), cod["pos"].alias("_cod"))
+    ps, pc = F.col("_siz"), F.col("_cod")
+    depth = uint_at(data, ps + 40, 1)
+    reason = (
+        F.when(data.isNull() | (F.length(data) == 0), F.lit("empty"))
+        .when(F.col("_walk").isNull(), F.lit("not_codestream"))
         .when(F.col("_walk.state") != "ok", F.col("_walk.state"))
-        .when(~F.exists(segs, lambda s: s["m"] == SIZ), F.lit("missing_siz"))
-        .when(~F.exists(segs, lambda s: s["m"] == COD), F.lit("missing_cod"))
-        .when(F.col("_siz.len") < 41, F.lit("truncated"))
+        .when(ps.isNull(), F.lit("missing_siz"))
+        .when(pc.isNull(), F.lit("missing_cod"))
+        .when(siz["len"] < 41, F.lit("truncated"))
+    )
+    return walked.select(
+        "*",
+        (uint_at(data, ps + 6, 4) - uint_at(data, ps + 14, 4)).cast("int").alias("width"),
+        (uint_at(data, ps + 10, 4) - uint_at(data, ps + 18, 4)).cast("int").alias("height"),
+        uint_at(data, ps + 38, 2).cast("int").alias("num_components"),
+        (depth.bitwiseAND(127) + 1).cast("int").alias("bit_depth"),
+        (depth >= 128).alias("is_signed"),
+        uint_at(data, pc + 9, 1).cast("int").alias("levels"),
+        F.get(F.array(*map(F.lit, PROGRESSION_NAMES)), uint_at(data, pc + 5, 1).cast("int")).alias("progression"),
+        uint_at(data, pc + 6, 2).cast("int").alias("layers"),
+        _power(uint_at(data, pc + 10, 1) + 2).alias("block_w"),
+        _power(uint_at(data, pc + 11, 1) + 2).alias("block_h"),
+        uint_at(data, pc + 13, 1).cast("int").alias("transform"),
+        (F.size(_segments(ATK)) > 0).alias("has_atk"),
+        F.col("_walk.pos").cast("bigint").alias("header_size"),
+        _tile_parts(data).alias("tile_parts"),
+        reason.alias("reason"),
     )
 
 
-def scan(files: DataFrame, content: str = "content") -> DataFrame:
-    """Parse every row's codestream bytes: header columns plus ``reason`` (null when accepted)."""
-    peek = files.select("*", evaluated_once(header_hex(F.col(content))).alias("_hex"))
-    parsed = header_columns(peek)
-    siz_len = F.get(F.filter(F.col("_walk.segs"), lambda s: s["m"] == SIZ), 0)["len"]
-    parsed = parsed.withColumn("_siz", F.struct(siz_len.alias("len")))
-    return parsed.withColumn("reason", _reason(F.col(content)))
+def accepted(files: DataFrame, content: str = "content") -> DataFrame:
+    return scan(files, content).filter(F.col("reason").isNull())
+
+
+def split_scan(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(catalogue of accepted codestreams, other files with a reason) of scanned rows."""
+    good = scanned.filter(F.col("reason").isNull()).select(*CATALOG_COLUMNS)
+    return good, scanned.filter(F.col("reason").isNotNull()).select("path", "length", "reason")
 
 
 def scan_codestreams(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(catalogue of accepted bare codestreams, quarantine of other files with a reason)."""
-    s = scan(files)
-    good = s.filter(F.col("reason").isNull()).select(*CATALOG_COLUMNS)
-    bad = s.filter(F.col("reason").isNotNull()).select("path", "length", "reason")
-    return good, bad
+    return split_scan(scan(files))
 
 
-def scan_job(spark: SparkSession, folder: str, out_root: str, on_error: str = "quarantine") -> dict[str, int]:
-    """Scan a folder of files and write the catalogue and quarantine tables under ``out_root``.
+def scan_job(files: DataFrame, out_root: str, on_error: str = "quarantine") -> dict[str, int]:
+    """Scan ``files`` and publish the tables ``catalog`` and ``quarantine`` under ``out_root``.
 
+    File bytes are read once: the parsed rows, without content, are written first.
     With ``on_error='raise'`` an unparseable file raises instead of going to
-    quarantine (and nothing is written).
+    quarantine, and nothing is published.
     """
-    from rasterlake.sources import versioned
-
-    from rasterlake.session import materialize
-
-    files = read_codestream_folder(spark, folder)
-    # File bytes are read once: the parsed header rows (without the content)
-    # are written once and the catalogue, quarantine and error check read them.
-    s = materialize(scan(files).drop("_hex", "_walk", "content"))
+    scanned = store(scan(files).select(*CATALOG_COLUMNS, "length", "reason"), "scan")
     if on_error == "raise":
-        bad = s.filter(F.col("reason").isNotNull()).select("path", "reason").limit(1).collect()
+        bad = scanned.filter(F.col("reason").isNotNull()).select("path", "reason").first()
         if bad:
-            raise ValueError(f"unparseable codestream {bad[0]['path']}: {bad[0]['reason']}")
-    version = versioned.new_version()
-    good = s.filter(F.col("reason").isNull()).select(*CATALOG_COLUMNS)
-    quarantined = s.filter(F.col("reason").isNotNull()).select("path", "length", "reason")
-    versioned.write_version(good, f"{out_root}/catalog", version)
-    versioned.write_version(quarantined, f"{out_root}/quarantine", version)
-    versioned.commit(spark, f"{out_root}/catalog", version)
-    versioned.commit(spark, f"{out_root}/quarantine", version)
-    counts = versioned.read_latest(spark, f"{out_root}/catalog").count()
-    return {"catalogued": counts}
-
-
-SIZE_HEADER_TYPE = (
-    "struct<x:bigint,y:bigint>"
-)
+            raise ValueError(f"unparseable codestream {bad['path']}: {bad['reason']}")
+    good, bad = split_scan(scanned)
+    versioned.publish(files.sparkSession, out_root, {"catalog": good, "quarantine": bad})
+    return {"catalogued": good.count(), "quarantined": bad.count()}
 
 
 def size_header(files: DataFrame) -> DataFrame:
     """SIZ segment of accepted codestreams: extent, offsets, tile grid and per-component fields."""
-    s = scan(files).filter(F.col("reason").isNull())
-    hx = F.col("_hex")
-    seg = F.get(F.filter(F.col("_walk.segs"), lambda x: x["m"] == SIZ), 0)["pos"]
-    s = s.withColumn("_p", seg)
-    p = F.col("_p")
-    csiz = uint_at(hx, p + 38, 2).cast("int")
-    comps = F.transform(
-        F.sequence(F.lit(0), F.greatest(csiz - 1, F.lit(0))),
-        lambda i: F.struct(
-            (uint_at(hx, p + 40 + i * 3, 1).bitwiseAND(127) + 1).cast("int").alias("bit_depth"),
-            (uint_at(hx, p + 40 + i * 3, 1) >= 128).alias("is_signed"),
-            uint_at(hx, p + 41 + i * 3, 1).cast("int").alias("dx"),
-            uint_at(hx, p + 42 + i * 3, 1).cast("int").alias("dy"),
-        ),
-    )
-    return s.select(
+    data, p = F.col("content"), F.col("_siz")
+
+    def pair(at: int, first: str, second: str) -> Column:
+        return F.struct(uint_at(data, p + at, 4).alias(first), uint_at(data, p + at + 4, 4).alias(second))
+
+    def component(i: Column) -> Column:
+        depth = uint_at(data, p + 40 + i * 3, 1)
+        return F.struct(
+            (depth.bitwiseAND(127) + 1).cast("int").alias("bit_depth"), (depth >= 128).alias("is_signed"),
+            uint_at(data, p + 41 + i * 3, 1).cast("int").alias("dx"),
+            uint_at(data, p + 42 + i * 3, 1).cast("int").alias("dy"),
+        )
+
+    n = F.col("num_components")
+    numbers = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    return accepted(files).select(
         "path",
-        (uint_at(hx, p + 6, 4) - uint_at(hx, p + 14, 4)).alias("width"),
-        (uint_at(hx, p + 10, 4) - uint_at(hx, p + 18, 4)).alias("height"),
-        F.struct(uint_at(hx, p + 14, 4).alias("x"), uint_at(hx, p + 18, 4).alias("y")).alias("image_offset"),
-        F.struct(uint_at(hx, p + 22, 4).alias("w"), uint_at(hx, p + 26, 4).alias("h")).alias("tile_size"),
-        F.struct(uint_at(hx, p + 30, 4).alias("x"), uint_at(hx, p + 34, 4).alias("y")).alias("tile_offset"),
-        F.when(csiz > 0, comps).otherwise(F.array().cast("array<struct<bit_depth:int,is_signed:boolean,dx:int,dy:int>>"))
-        .alias("components"),
+        (uint_at(data, p + 6, 4) - uint_at(data, p + 14, 4)).alias("width"),
+        (uint_at(data, p + 10, 4) - uint_at(data, p + 18, 4)).alias("height"),
+        pair(14, "x", "y").alias("image_offset"),
+        pair(22, "w", "h").alias("tile_size"),
+        pair(30, "x", "y").alias("tile_offset"),
+        F.transform(numbers, component).alias("components"),
     )
 
 
+def _with_kernel(scanned: DataFrame, content: str) -> DataFrame:
+    """Add ``_kernel``, the decoded lifting kernel that the coding segment names by number (from 2 on)."""
+    data = F.col(content)
+    named = F.filter(_segments(ATK), lambda s: uint_at(data, s["pos"] + 5, 1) == F.col("transform"))
+    segment = F.when(F.col("transform") >= 2, F.get(named, 0))
+    kernel = kernels.lifting_kernel(bytes_at(data, segment["pos"] + 4, segment["len"] - 2))
+    decoded = F.when(F.col("_kernel.steps").isNotNull(), F.col("_kernel"))
+    return scanned.withColumn("_kernel", kernel).withColumn("_kernel", decoded)
+
+
 def coding_header(files: DataFrame) -> DataFrame:
-    """COD fields and the signalled kernel (ATK) of accepted codestreams, as one ``cod`` struct."""
-    s = scan(files).filter(F.col("reason").isNull())
-    hx = F.col("_hex")
-    segs = F.col("_walk.segs")
-    s = s.withColumn("_pc", F.get(F.filter(segs, lambda x: x["m"] == COD), 0)["pos"]).withColumn(
-        "_cl", F.get(F.filter(segs, lambda x: x["m"] == COD), 0)["len"]
-    ).withColumn("_pa", F.get(F.filter(segs, lambda x: x["m"] == ATK), 0)["pos"]).withColumn(
-        "_al", F.get(F.filter(segs, lambda x: x["m"] == ATK), 0)["len"]
-    )
-    pc, pa = F.col("_pc"), F.col("_pa")
-    scod = uint_at(hx, pc + 4, 1)
-    levels = uint_at(hx, pc + 9, 1).cast("int")
-    # With Scod bit 0 set, one precinct-size byte per resolution follows (PPx low nibble, PPy high).
-    has_precincts = scod.bitwiseAND(1) == 1
+    """COD fields and the lifting kernel of accepted codestreams: ``path, cod, kernel``.
+
+    ``kernel`` is null for the two standard transforms and when its segment is
+    missing or cut short.
+    """
+    data, pc = F.col("content"), F.col("_cod")
+    style, levels = uint_at(data, pc + 4, 1), F.col("levels")
+    # With bit 0 of the style set, one precinct-size byte per resolution follows (width low, height high).
+    size = F.transform(F.sequence(F.lit(0), levels), lambda i: uint_at(data, pc + 14 + i, 1))
     precincts = F.transform(
-        F.sequence(F.lit(0), levels),
-        lambda i: F.struct(
-            F.call_function("shiftleft", F.lit(1), uint_at(hx, pc + 14 + i, 1).bitwiseAND(15).cast("int")).alias("w"),
-            F.call_function("shiftleft", F.lit(1), F.shiftright(uint_at(hx, pc + 14 + i, 1), 4).cast("int")).alias("h"),
-        ),
+        size, lambda b: F.struct(_power(b.bitwiseAND(15)).alias("w"), _power(F.shiftright(b, 4)).alias("h"))
     )
-    prog = uint_at(hx, pc + 5, 1).cast("int")
-    transform = uint_at(hx, pc + 13, 1).cast("int")
+    complete = (style.bitwiseAND(1) == 1) & (uint_at(data, pc + 2, 2) >= 13 + levels)
     cod = F.struct(
-        scod.cast("int").alias("scod"),
-        F.get(F.array(*[F.lit(n) for n in PROGRESSION_NAMES]), prog).alias("progression"),
-        uint_at(hx, pc + 6, 2).cast("int").alias("layers"),
-        (uint_at(hx, pc + 8, 1) == 1).alias("color_transform"),
-        levels.alias("levels"),
-        F.call_function("shiftleft", F.lit(1), (uint_at(hx, pc + 10, 1) + 2).cast("int")).alias("block_w"),
-        F.call_function("shiftleft", F.lit(1), (uint_at(hx, pc + 11, 1) + 2).cast("int")).alias("block_h"),
-        uint_at(hx, pc + 12, 1).cast("int").alias("block_style"),
-        transform.alias("transform"),
-        F.when(has_precincts & (F.col("_cl") >= 12 + levels + 1), precincts).alias("precincts"),
+        style.cast("int").alias("scod"), "progression", "layers",
+        (uint_at(data, pc + 8, 1) == 1).alias("color_transform"), "levels", "block_w", "block_h",
+        uint_at(data, pc + 12, 1).cast("int").alias("block_style"), "transform",
+        F.when(complete, precincts).alias("precincts"),
     )
-    atk = F.when(
-        pa.isNotNull(),
-        F.struct(
-            uint_at(hx, pa + 4, 2).cast("int").alias("satk"),
-            F.col("_al").alias("length"),
-            F.call_function("substr", hx, pa * 2 + 9, (F.col("_al") - 4) * 2).alias("payload_hex"),
-        ),
+    return _with_kernel(accepted(files), "content").select("path", cod.alias("cod"), F.col("_kernel").alias("kernel"))
+
+
+def file_kernels(headers: DataFrame) -> DataFrame:
+    """Lifting steps of accepted headers (path, header), and whether reduced reads are exact subsamples.
+
+    The standard transforms 0 (irreversible) and 1 (reversible) both update
+    the samples that a reduced read keeps.
+    """
+    kernel, transform = F.col("_kernel"), F.col("transform")
+    return _with_kernel(accepted(headers, "header"), "header").select(
+        "path", "transform",
+        F.when(transform < 2, transform == 1).otherwise(kernel["reversible"]).alias("reversible"),
+        F.when(transform < 2, F.lit(False)).otherwise(kernel["predict_only"]).alias("predict_only"),
+        kernel["steps"].alias("steps"),
     )
-    return s.select("path", cod.alias("cod"), atk.alias("atk"))
 
 
-def tile_part_index(files: DataFrame) -> DataFrame:
-    """Tile-part length index found the way a byte-scanning reader finds it.
+def with_found_index(scanned: DataFrame, content: str = "content") -> DataFrame:
+    """Add ``_at`` and ``_count``: the length index as a byte-scanning reader finds it.
 
-    Searches the first ``min(header_size, 200)`` bytes for the first byte pair
-    FF 55 (even inside another segment), reads Ltlm, Ztlm and Stlm after it,
-    and judges whether the index supports partial reads: found, entry count
-    equal to levels + 1, and every entry inside the header.
+    It takes the first byte pair FF 55 in the first ``min(header_size, 200)``
+    bytes, even inside another segment.
     """
-    s = scan(files).filter(F.col("reason").isNull())
-    hx = F.col("_hex")
+    data = F.col(content)
     limit = F.least(F.col("header_size"), F.lit(200)).cast("int")
-    hits = F.filter(
-        F.sequence(F.lit(0), F.greatest(limit - 2, F.lit(0))),
-        lambda i: (F.call_function("substr", hx, i * 2 + 1, F.lit(4)) == TLM) & (i + 1 < limit),
-    )
-    s = s.withColumn("_at", F.array_min(hits))
-    at = F.col("_at")
-    stlm = uint_at(hx, at + 5, 1)
-    st = F.shiftright(stlm, 4).bitwiseAND(3)
-    iw = F.when(st == 0, 0).when(st == 1, 1).otherwise(2)
-    lw = F.when(F.shiftright(stlm, 6).bitwiseAND(1) == 1, 4).otherwise(2)
-    count = F.floor((uint_at(hx, at + 2, 2) - 4) / (iw + lw)).cast("int")
-    s = s.withColumn("_count", F.when(at.isNotNull(), count)).withColumn("_iw", iw).withColumn("_lw", lw)
-    n = F.col("_count")
-    within = at + 6 + n * (F.col("_iw") + F.col("_lw")) <= F.col("header_size")
-    usable = at.isNotNull() & (n == F.col("levels") + 1) & within
-    entries = F.transform(
-        F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
-        lambda i: uint_at_width(hx, at + 6 + i * (F.col("_iw") + F.col("_lw")) + F.col("_iw"), F.col("_lw")),
-    )
-    usable = F.coalesce(usable, F.lit(False))
-    return s.select(
-        "path", at.isNotNull().alias("found"), n.alias("count"), usable.alias("usable"),
-        F.when(usable, entries).alias("lengths"),
+    head = F.hex(bytes_at(data, 0, limit))
+    hits = F.filter(F.sequence(F.lit(0), limit - 2), lambda i: F.call_function("substr", head, i * 2 + 1, F.lit(4)) == "FF55")
+    found = scanned.select("*", evaluated_once(F.array_min(hits)).alias("_at"))
+    return found.withColumn("_count", _entries(data, F.col("_at"))[0])
+
+
+def index_lengths(n: Column, content: str = "content") -> Column:
+    """The first ``n`` lengths of the found index, null unless all of them lie inside the header."""
+    data, at = F.col(content), F.col("_at")
+    index, width = _entry_widths(uint_at(data, at + 5, 1))
+    within = at + 6 + n * (index + width) <= F.col("header_size")
+    return F.when(within & (n > 0), F.transform(F.sequence(F.lit(0), n - 1), _entries(data, at)[1]))
+
+
+def tile_part_index(files: DataFrame) -> DataFrame:
+    """The found tile-part index of accepted codestreams, and whether it supports partial reads.
+
+    It does if it has one entry per resolution and all entries lie inside the header.
+    """
+    indexed = with_found_index(accepted(files))
+    whole = F.when(F.col("_count") == F.col("levels") + 1, index_lengths(F.col("_count")))
+    return indexed.select(
+        "path", F.col("_at").isNotNull().alias("found"), F.col("_count").alias("count"),
+        whole.isNotNull().alias("usable"), whole.alias("lengths"),
     )
 
 
@@ -320,37 +309,91 @@ EXTENT_COLUMNS = [
 ]
 
 
+def page_extents(files: DataFrame, pages: DataFrame) -> DataFrame:
+    """Codestream pages with their bytes: ``path, page, byte_offset, nbytes, extent, extent_reason``.
+
+    Pages are gathered into one list per container and brought to the files, whose
+    contents stay where they are read; unknown containers are found by path alone.
+    """
+    listed = pages.filter(F.col("compression") == CODESTREAM_PAGE).select("path", "page", "byte_offset", "nbytes")
+    listed = listed.dropDuplicates(["path", "page"])
+    by_path = listed.groupBy("path").agg(F.collect_list(F.struct("page", "byte_offset", "nbytes")).alias("_pages"))
+    known = files.select("path", "length", "content").join(broadcast_if_small(by_path), "path")
+    known = known.select("path", "length", "content", F.inline("_pages"))
+    bad = F.when(F.col("nbytes").isNull(), F.lit("no_length")).when(
+        F.col("byte_offset") + F.col("nbytes") > F.col("length"), F.lit("beyond_file")
+    )
+    known = known.select(
+        "path", "page", "byte_offset", "nbytes",
+        F.when(bad.isNull(), bytes_at(F.col("content"), F.col("byte_offset"), F.col("nbytes"))).alias("extent"),
+        bad.alias("extent_reason"),
+    )
+    unknown = listed.join(files.select("path"), "path", "left_anti").select(
+        "path", "page", "byte_offset", "nbytes", F.lit(None).cast("binary").alias("extent"),
+        F.when(F.col("nbytes").isNull(), F.lit("no_length")).otherwise(F.lit("unknown_path")).alias("extent_reason"),
+    )
+    return known.unionByName(unknown)
+
+
+def scan_pages(files: DataFrame, pages: DataFrame) -> DataFrame:
+    """Header columns and ``reason`` (null when accepted) of every codestream page of container files."""
+    parsed = scan(page_extents(files, pages), "extent")
+    return parsed.withColumn("reason", F.coalesce("extent_reason", "reason"))
+
+
+def split_pages(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(catalogue of accepted pages, other pages with a reason) of scanned pages."""
+    good = scanned.filter(F.col("reason").isNull()).select(*EXTENT_COLUMNS)
+    return good, scanned.filter(F.col("reason").isNotNull()).select("path", "page", "byte_offset", "nbytes", "reason")
+
+
 def scan_extents(files: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Catalogue codestreams embedded in container files: (catalogue, quarantine).
+    """(catalogue of codestreams embedded in container files, quarantine of other codestream pages)."""
+    return split_pages(scan_pages(files, pages))
 
-    Codestream pages (compression 34712) are joined to the files on ``path``;
-    the page table is the small side and is what moves, file contents are
-    only sliced where they are read.  Only the header bytes of each extent
-    are peeked.
+
+def scan_pages_job(files: DataFrame, pages: DataFrame, out_root: str) -> None:
+    """Publish the tables ``catalog`` and ``quarantine`` of container pages under ``out_root``."""
+    scanned = store(scan_pages(files, pages).select(*EXTENT_COLUMNS, "reason"), "pages")
+    good, bad = split_pages(scanned)
+    versioned.publish(files.sparkSession, out_root, {"catalog": good, "quarantine": bad})
+
+
+def archive_entries(files: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every codestream of the archive with its ``status``, parsed header and found index.
+
+    Bare files are those without any page row; of containers, each codestream page is
+    an entry.  ``status`` is ok, bad_extent, not_codestream or bad_header.
     """
-    from rasterlake.operators.order import CODESTREAM_PAGE
-
-    p = pages.dropDuplicates(["path", "page"]).filter(F.col("compression") == CODESTREAM_PAGE)
-    j = p.join(files.select("path", "length", "content"), "path", "left")
-    bad_extent = (
-        F.when(F.col("nbytes").isNull(), F.lit("no_length"))
-        .when(F.col("length").isNull(), F.lit("unknown_path"))
-        .when(F.col("byte_offset") + F.col("nbytes") > F.col("length"), F.lit("beyond_file"))
+    bare = files.join(broadcast_if_small(pages.select("path").distinct()), "path", "left_anti").select(
+        "path", F.lit(None).cast("int").alias("page"), F.lit(0).cast("bigint").alias("byte_offset"),
+        F.col("length").alias("nbytes"), F.col("content").alias("extent"),
+        F.lit(None).cast("string").alias("extent_reason"),
     )
-    j = j.withColumn("extent_reason", bad_extent)
-    body = F.substring(
-        F.col("content"), (F.col("byte_offset") + 1).cast("int"), F.least(F.col("nbytes"), F.lit(PEEK_BYTES)).cast("int")
+    parsed = scan(bare.unionByName(page_extents(files, pages)), "extent")
+    status = (
+        F.when(F.col("extent_reason").isNotNull(), F.lit("bad_extent"))
+        .when(F.col("reason").isin("empty", "not_codestream"), F.lit("not_codestream"))
+        .when(F.col("reason").isNotNull(), F.lit("bad_header"))
+        .otherwise(F.lit("ok"))
     )
-    j = j.withColumn("_extent", F.when(F.col("extent_reason").isNull(), body)).drop("content")
-    parsed = scan(j, content="_extent")
-    reason = F.coalesce(F.col("extent_reason"), F.col("reason"))
-    parsed = parsed.withColumn("reason", reason)
-    good = parsed.filter(F.col("reason").isNull()).select(*EXTENT_COLUMNS)
-    bad = parsed.filter(F.col("reason").isNotNull()).select("path", "page", "byte_offset", "nbytes", "reason")
-    return good, bad
-
-
-__all__ = [
-    "coding_header", "read_codestream_folder", "scan", "scan_codestreams", "scan_extents", "scan_job",
-    "size_header", "tile_part_index", "schema",
-]
+    return parsed.withColumn("status", status).withColumnRenamed("byte_offset", "start")
+
+
+def inventory(entries: DataFrame) -> DataFrame:
+    """The archive's entries with the array shape and type that a reader would return for them."""
+    ok, depth = F.col("status") == "ok", F.col("bit_depth")
+    dtype = F.when(depth.isin(8, 16, 32), F.concat(F.when(F.col("is_signed"), "int").otherwise("uint"), depth))
+    return entries.select(
+        "path", "page", "start", "nbytes", "status",
+        *[F.when(ok, F.col(c)).alias(c) for c in ("height", "width", "num_components")],
+        F.when(ok, dtype).alias("dtype"), F.when(ok, F.col("levels")).alias("levels"),
+    )
+
+
+def inventory_job(files: DataFrame, pages: DataFrame, out_root: str) -> None:
+    """Publish the ``catalog`` of readable entries and the ``quarantine`` of all others under ``out_root``."""
+    listed = store(inventory(archive_entries(files, pages)), "inventory")
+    versioned.publish(files.sparkSession, out_root, {
+        "catalog": listed.filter("status = 'ok'"), "quarantine": listed.filter("status != 'ok'"),
+    })

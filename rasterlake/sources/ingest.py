@@ -15,11 +15,12 @@ hot image spreads over its positions, so no task holds a whole image.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rasterlake.functions.dtype import dtype_hi, dtype_lo
 from rasterlake.functions.shapes import ceil_div
+from rasterlake.session import store
 from rasterlake.sources import versioned
 
 POSITION = ["image_id", "c", "y", "x"]
@@ -116,29 +117,22 @@ def quality_report(samples: DataFrame, catalogue: DataFrame, extents: DataFrame)
     )
 
 
-def ingest(spark: SparkSession, samples: DataFrame, catalogue: DataFrame, out_root: str) -> dict[str, int]:
-    """Write the clean samples and the quarantine under ``out_root``; return row counts.
+def ingest(samples: DataFrame, catalogue: DataFrame, out_root: str) -> dict[str, int]:
+    """Publish the tables ``samples`` (clean) and ``quarantine`` under ``out_root``; return row counts.
 
-    ``<out_root>/samples`` and ``<out_root>/quarantine`` are versioned folders:
-    a rerun writes a new version that replaces the previous one for readers,
-    so rerunning on the same input gives the same table.  The classified rows
-    are checkpointed once and both outputs are written from them.
+    A rerun publishes a new version that replaces the previous one for readers, so
+    rerunning on the same input gives the same tables.  The classified rows are
+    written once and both tables are taken from them.
     """
-    from rasterlake.session import materialize
-
-    rows = materialize(classify_rows(samples, catalogue))
-    version = versioned.new_version()
-    good = rows.filter(F.col("reason").isNull()).select(*POSITION, "v")
-    bad = rows.filter(F.col("reason").isNotNull())
-    versioned.write_version(good, f"{out_root}/samples", version)
-    versioned.write_version(bad, f"{out_root}/quarantine", version)
+    rows = store(classify_rows(samples, catalogue), "classified")
     stats = rows.agg(
         F.sum("copies").alias("rows_in"),
         F.count_if(F.col("reason").isNull()).alias("rows_kept"),
         F.sum(F.when(F.col("reason").isNotNull(), F.col("copies")).otherwise(0)).alias("rows_quarantined"),
         F.sum(F.when(F.col("reason").isNull(), F.col("copies") - 1).otherwise(0)).alias("repeats_dropped"),
     ).first()
-    facts = {k: int(stats[k] or 0) for k in ("rows_in", "rows_kept", "rows_quarantined", "repeats_dropped")}
-    versioned.commit(spark, f"{out_root}/samples", version, **facts)
-    versioned.commit(spark, f"{out_root}/quarantine", version, **facts)
+    facts = {k: int(v or 0) for k, v in stats.asDict().items()}
+    good = rows.filter(F.col("reason").isNull()).select(*POSITION, "v")
+    bad = rows.filter(F.col("reason").isNotNull())
+    versioned.publish(samples.sparkSession, out_root, {"samples": good, "quarantine": bad}, **facts)
     return facts

@@ -8,6 +8,7 @@ import struct
 
 import pytest
 
+from rasterlake.plans import reads
 from rasterlake.sources import codestreams as cs
 from rasterlake.sources import versioned
 
@@ -135,8 +136,101 @@ def test_folder_scan_job_writes_catalogue_and_quarantine_or_raises(spark, scratc
     with open(os.path.join(folder, "notes.txt"), "wb") as fh:
         fh.write(b"not an image")
     out = os.path.join(scratch_dir, "out")
-    assert cs.scan_job(spark, folder, out) == {"catalogued": 1}
-    bad = versioned.read_latest(spark, f"{out}/quarantine").collect()
+    files = cs.read_codestream_folder(spark, folder)
+    assert cs.scan_job(files, out) == {"catalogued": 1, "quarantined": 1}
+    bad = versioned.read_published(spark, out, "quarantine").collect()
     assert [r.path.endswith("notes.txt") for r in bad] == [True]
     with pytest.raises(ValueError):
-        cs.scan_job(spark, folder, os.path.join(scratch_dir, "out2"), on_error="raise")
+        cs.scan_job(files, os.path.join(scratch_dir, "out2"), on_error="raise")
+    assert not os.path.exists(os.path.join(scratch_dir, "out2"))
+
+
+def kernel(number, steps, form=0, reversible=True, first=0, symmetric=True):
+    """Kernel segment; ``steps`` are (exponent, residue, coefficients)."""
+    code = "bhfd"[form]
+    flags = number | form << 8 | symmetric << 11 | reversible << 12 | first << 13
+    body = struct.pack(">H", flags) + (b"" if reversible else struct.pack(f">{code}", 1)) + bytes([len(steps)])
+    for exponent, residue, coefs in steps:
+        body += b"" if symmetric else b"\x01"
+        body += bytes([exponent]) + struct.pack(f">{code}", residue) if reversible else b""
+        body += bytes([len(coefs)]) + b"".join(struct.pack(f">{code}", c) for c in coefs)
+    return seg(0xFF79, body)
+
+
+def test_headers_of_any_size_and_all_index_segments_are_read(spark):
+    parts = [tlm([30, 40]), tlm([10, 20])]
+    parts[0] = parts[0][:4] + b"\x01" + parts[0][5:]  # the second index segment comes first
+    size, coding = siz(16, 16, [(8, False, 1, 1)]), cod(3)
+    made = {
+        "long.j2c": codestream(size, comment(b"\xff\x90" * 30_000), comment(b"x" * 60_000), coding, *parts),
+        "many.j2c": codestream(size, *[comment(b"c")] * 300, coding, *parts),
+        "endless.j2c": SOC + comment(b"") * 500,
+    }
+    good, bad = cs.scan_codestreams(_files(spark, made))
+    rows = {r.path: r for r in good.collect()}
+    assert set(rows) == {"long.j2c", "many.j2c"}
+    for path, row in rows.items():
+        assert row.tile_parts == [10, 20, 30, 40] and row.levels == 3
+        assert row.header_size == len(made[path]) - len(SOT) - 10
+    assert [r.reason for r in bad.collect()] == ["truncated"]
+
+
+def test_lifting_kernels_are_decoded_from_headers(spark):
+    size = siz(16, 16, [(8, False, 1, 1)])
+    idle, live = [(0, 0, [0]), (1, 1, [-1, -1])], [(2, 2, [1, 1]), (1, 1, [-1, -1])]
+    made = {
+        "idle": codestream(size, kernel(7, live), kernel(5, idle), cod(2, transform=5)),
+        "live": codestream(kernel(5, live, form=1, symmetric=False), size, cod(2, transform=5)),
+        "one": codestream(size, kernel(2, [(0, 0, [-1])], first=1), cod(2, transform=2)),
+        "float": codestream(size, kernel(3, [(None, None, [0.5, -0.25])], form=3, reversible=False), cod(1, transform=3)),
+        "cut": codestream(size, seg(0xFF79, kernel(5, idle)[4:-1]), cod(2, transform=5)),
+        "unnamed": codestream(size, kernel(4, idle), cod(2, transform=5)),
+        "standard": codestream(size, cod(2, transform=1)),
+        "broken": codestream(size, cod(2))[:20],
+    }
+    headers = spark.createDataFrame([(p, bytearray(b)) for p, b in made.items()], "path string, header binary")
+    rows = {r.path: r for r in cs.file_kernels(headers).collect()}
+    assert set(rows) == set(made) - {"broken"}
+    assert {p: r.predict_only for p, r in rows.items()} == {
+        "idle": True, "live": False, "one": True, "float": False, "cut": None, "unnamed": None, "standard": False
+    }
+    assert [tuple(s) for s in rows["idle"].steps] == [("update", 0, 0.0, [0.0]), ("predict", 1, 1.0, [-1.0, -1.0])]
+    assert [tuple(s) for s in rows["one"].steps] == [("predict", 0, 0.0, [-1.0])]
+    assert [tuple(s) for s in rows["float"].steps] == [("update", None, None, [0.5, -0.25])]
+    coded = {r.path: r for r in cs.coding_header(_files(spark, made)).collect()}
+    assert coded["idle"].kernel.predict_only is True and coded["standard"].kernel is None
+    assert coded["idle"].cod.levels == 2 and coded["idle"].cod.precincts is None
+
+
+def test_the_same_codestream_is_planned_alike_wherever_it_lies(spark):
+    one = codestream(siz(40, 30, [(16, True, 1, 1)]), cod(3), tlm([100, 200, 300, 70_000]), tail=b"\x00" * 70_600)
+    blob = bytearray(200_000)
+    for at in (1234, 80_000):
+        blob[at : at + len(one)] = one
+    files = _files(spark, {"bare.j2c": one, "c.tif": bytes(blob), "junk": b"junk"})
+    pages = spark.createDataFrame(
+        [("c.tif", i, 34712, at, len(one)) for i, at in enumerate((1234, 80_000, 190_000, 5))]
+        + [("c.tif", 9, 1, 0, 5), ("gone.tif", 0, 34712, 0, 5)],
+        "path string, page int, compression int, byte_offset bigint, nbytes bigint",
+    )
+    entries = cs.archive_entries(files, pages)
+    listed = {(r.path, r.page): r for r in cs.inventory(entries).collect()}
+    assert {k: r.status for k, r in listed.items()} == {
+        ("bare.j2c", None): "ok", ("junk", None): "not_codestream", ("c.tif", 0): "ok", ("c.tif", 1): "ok",
+        ("c.tif", 2): "bad_extent", ("c.tif", 3): "not_codestream", ("gone.tif", 0): "bad_extent",
+    }
+    assert listed["c.tif", 1].dtype == "int16" and listed["junk", None].levels is None
+    ok = cs.with_found_index(entries.filter("status = 'ok'"), "extent")
+    plans = {}
+    for r in reads.plan_from_headers(ok, "extent").collect():
+        plans.setdefault((r.path, r.start), {})[r.level] = (r.nbytes_to_read, r.whole_read, r.reads)
+    head = len(one) - 70_600 - 2
+    wanted = {3: (head + 100, False, 1), 2: (head + 300, False, 1), 1: (head + 600, False, 1), 0: (head + 70_600, False, 2)}
+    assert plans == {("bare.j2c", 0): wanted, ("c.tif", 1234): wanted, ("c.tif", 80_000): wanted}
+
+
+def test_page_scan_moves_no_file_bodies(spark, small):
+    files, pages = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("codestreams", "container_pages"))
+    plan = cs.scan_pages(files, pages)._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange" in line]
+    assert shuffled and not any("content" in plan.splitlines()[plan.splitlines().index(line) + 1] for line in shuffled)

@@ -18,13 +18,13 @@ def test_ingest_rerun_gives_the_same_tables(spark, odd, scratch_dir):
     samples = common.table(spark, odd, "samples")
     cat = common.catalogue(spark, odd)
     out = os.path.join(scratch_dir, "ingest")
-    first = ingest.ingest(spark, samples, cat, out)
-    second = ingest.ingest(spark, samples, cat, out)
+    first = ingest.ingest(samples, cat, out)
+    second = ingest.ingest(samples, cat, out)
     assert first == second
     assert first["rows_in"] == samples.count()
-    kept = versioned.read_latest(spark, f"{out}/samples")
+    kept = versioned.read_published(spark, out, "samples")
     assert _rows(kept.select("image_id", "c", "y", "x", "v")) == _rows(ingest.clean_samples(samples, cat))
-    quarantined = versioned.read_latest(spark, f"{out}/quarantine")
+    quarantined = versioned.read_published(spark, out, "quarantine")
     assert quarantined.filter(F.col("reason").isNull()).count() == 0
     assert quarantined.count() > 0
 
