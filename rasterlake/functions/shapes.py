@@ -32,14 +32,13 @@ def ceil_shift(d: Column, level: Column | int) -> Column:
     return shr(d + pow2(level) - 1, level).cast("int")
 
 
-def floor_half(n: Column) -> Column:
-    """``floor(n / 2)``: size of the high band of a line of length ``n``."""
-    return F.shiftright(n, 1)
+def coarsest_level(y: Column, x: Column) -> Column:
+    """The greatest level at which an exact subsample keeps (y, x): both are multiples of ``2^level``.
 
-
-def ceil_half(n: Column) -> Column:
-    """``ceil(n / 2)``: size of the low band of a line of length ``n``."""
-    return F.shiftright(n + 1, 1)
+    It is the number of zero bits that end ``y | x``, and 62 at the origin.
+    """
+    bits = y.bitwiseOR(x)
+    return F.when(bits == 0, F.lit(62)).otherwise(bit_length(bits.bitwiseAND(-bits)) - 1)
 
 
 def bit_length(v: Column) -> Column:

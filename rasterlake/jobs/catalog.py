@@ -11,7 +11,12 @@ from rasterlake.operators import order
 from rasterlake.operators.raster import level_shapes as _level_shapes
 from rasterlake.plans import reads, requests as req
 from rasterlake.session import fresh_path
-from rasterlake.sources.catalog import CURRENT_CATALOG_COLUMNS, upsert_current_catalog
+from rasterlake.sources.catalog import (
+    CURRENT_CATALOG_COLUMNS,
+    predict_only,
+    signalled_steps,
+    upsert_current_catalog,
+)
 
 
 def current_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -41,11 +46,9 @@ def catalog_summary(spark: SparkSession, root: str) -> DataFrame:
 def classify_kernels(spark: SparkSession, root: str) -> DataFrame:
     """Predict-only flag of every image, decided from its signalled lifting steps."""
     cat = common.catalogue(spark, root)
-    steps = F.coalesce(F.col("cod.steps"), F.array().cast("array<struct<kind:string,coef:double>>"))
-    updates_null = F.forall(F.filter(steps, lambda s: s["kind"] == "update"), lambda s: s["coef"] == 0)
     return cat.select(
-        "image_id", F.col("cod.kernel").alias("kernel"), F.size(steps).alias("n_steps"),
-        (F.coalesce(F.col("cod.reversible"), F.lit(False)) & updates_null).alias("predict_only"),
+        "image_id", F.col("cod.kernel").alias("kernel"), F.size(signalled_steps()).alias("n_steps"),
+        predict_only().alias("predict_only"),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rasterlake.operators import lifting
 from rasterlake.operators.raster import raster
+from rasterlake.session import broadcast_if_small, store
 from rasterlake.sources.catalog import current_images
 from rasterlake.sources.ingest import clean_samples
 from rasterlake.sources.tables import read_table
@@ -49,18 +50,15 @@ def image_raster(
     return raster(clean(spark, root, cat), cat, partition_by)
 
 
-def with_settings(raster_df: DataFrame, info: DataFrame, kernel: str | None = None, levels: int | None = None) -> DataFrame:
-    """Attach ``kcode`` and ``levels`` to raster rows: the image's own, or the given ones."""
-    cols = ["image_id"]
-    df = raster_df
-    if kernel is None or levels is None:
-        df = df.join(info.select("image_id", "kcode", "levels"), "image_id")
-    if kernel is not None:
-        df = df.withColumn("kcode", F.lit(lifting.KERNEL_CODES[kernel]))
-    if levels is not None:
-        df = df.withColumn("levels", F.lit(levels))
-    del cols
-    return df
+def stored_raster(
+    spark: SparkSession, root: str, info: DataFrame, carry: tuple[str, ...] = ("kcode", "levels")
+) -> DataFrame:
+    """Zero-filled raster of the images in ``info`` with its columns ``carry``, written once.
+
+    Decomposing reads it again, and so do the jobs that compare with it.
+    """
+    rows = clean(spark, root).join(broadcast_if_small(info.select("image_id")), "image_id", "left_semi")
+    return store(raster(rows, info, carry=carry), "raster")
 
 
 def max_levels(info: DataFrame) -> int:

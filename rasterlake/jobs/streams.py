@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from rasterlake.jobs import common
-from rasterlake.session import checkpoint_dir, materialize
+from rasterlake.session import checkpoint_dir, store
 from rasterlake.streaming import jobs as sj
 
 
@@ -29,8 +29,8 @@ def stream_catalog(spark: SparkSession, root: str) -> DataFrame:
 def stream_error_stats(spark: SparkSession, root: str) -> DataFrame:
     """Running per-image error statistics of decoded rows read as a stream."""
     base = _scratch(spark, "stream-errors")
-    cat = materialize(common.catalogue(spark, root))
-    clean = materialize(common.clean(spark, root, cat))
+    cat = store(common.catalogue(spark, root))
+    clean = store(common.clean(spark, root, cat))
     sj.stream_error_stats(spark, root, clean, cat, f"{base}/out", f"{base}/checkpoint", glob="decoded.parquet")
     return sj.streamed_error_stats(spark, f"{base}/out")
 
@@ -38,6 +38,6 @@ def stream_error_stats(spark: SparkSession, root: str) -> DataFrame:
 def stream_read_plans(spark: SparkSession, root: str) -> DataFrame:
     """Read plans of requests read as a stream, one row per request id."""
     base = _scratch(spark, "stream-plans")
-    sj.stream_read_plans(spark, root, materialize(common.catalogue(spark, root)), f"{base}/out", f"{base}/checkpoint",
+    sj.stream_read_plans(spark, root, store(common.catalogue(spark, root)), f"{base}/out", f"{base}/checkpoint",
                          glob="requests.parquet")
     return spark.read.parquet(f"{base}/out")

@@ -3,38 +3,44 @@ store and reconstruction, with the audits that check their laws."""
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rasterlake.functions.shapes import bit_length, ceil_shift
-from rasterlake.jobs import common, sql_fragments
+from rasterlake.functions.shapes import ceil_shift, coarsest_level, pow2
+from rasterlake.jobs import common
 from rasterlake.operators import lifting, pyramid
+from rasterlake.operators.numeric import dequantize_value, quantize_index
 from rasterlake.operators.raster import subsample
-from rasterlake.session import checkpoint_dir, materialize
-from rasterlake.sources import pyramid_store
+from rasterlake.operators.stats import entropy
+from rasterlake.plans import requests as req
+from rasterlake.session import broadcast_if_small, fresh_path, store
+from rasterlake.sources import pyramid_store, versioned
+from rasterlake.sources.catalog import predict_only
 
 
-def _entropy(counts: DataFrame, keys: list[str], n_col: str = "cnt") -> DataFrame:
-    """Zeroth-order entropy ``-sum p log2 p`` per ``keys`` from value counts."""
-    total = F.sum(n_col).over(Window.partitionBy(*keys))
-    p = F.col(n_col) / total
-    return counts.withColumn("_p", p).groupBy(*keys).agg((-F.sum(F.col("_p") * F.log2("_p"))).alias("entropy"))
+def _band_sums(bands: DataFrame, keys: list[str], q: str) -> DataFrame:
+    whole = F.col(q).cast("bigint").cast("decimal(38,0)")
+    return bands.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(whole * whole).cast("decimal(38,0)").alias("energy"),
+        F.count_if(F.col(q) != 0).alias("nonzero"),
+    )
 
 
 def band_energy(spark: SparkSession, root: str) -> DataFrame:
     """Energy, size and non-zero count of each band of a one-level 5/3 decomposition per image."""
-    cat = common.catalogue(spark, root)
-    r = common.image_raster(spark, root, cat=cat)
-    r = r.withColumn("kcode", F.lit(lifting.KERNEL_CODES["rev53"])).withColumn("levels", F.lit(1))
-    co = pyramid.decompose(r, 1, kernels=["rev53"])
-    q = F.col("q").cast("bigint").cast("decimal(38,0)")
-    return co.groupBy("image_id", "c", "band").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(q * q).cast("decimal(38,0)").alias("energy"),
-        F.count_if(F.col("q") != 0).alias("nonzero"),
+    lines = common.image_raster(spark, root).select(
+        "image_id", "c", "y", "x", F.col("v").cast("double").alias("w"),
+        F.lit(lifting.KERNEL_CODES["rev53"]).alias("kcode"), F.lit(1).alias("levels"),
     )
+    return _band_sums(pyramid.forward_level(lines, ["rev53"]), ["image_id", "c", "band"], "w")
+
+
+def rev53_band_energy_by_level(spark: SparkSession, root: str) -> DataFrame:
+    """Energy of every band over all levels of a 5/3 decomposition of every image."""
+    info = common.image_info(common.catalogue(spark, root)).withColumn("kcode", F.lit(lifting.KERNEL_CODES["rev53"]))
+    coeffs = pyramid.decompose(common.stored_raster(spark, root, info), common.max_levels(info), ["rev53"])
+    return _band_sums(coeffs, ["image_id", "c", "detail_level", "band"], "q")
 
 
 def _row_lines(spark: SparkSession, root: str, kernel: str) -> DataFrame:
@@ -84,9 +90,10 @@ def idwt1d(spark: SparkSession, root: str, kernel: str = "rev53") -> DataFrame:
 
 def decompose(spark: SparkSession, root: str, kernel: str = "rev53", levels: int = 5) -> DataFrame:
     """All rasters decomposed with one kernel and level count: one row per coefficient."""
-    r = common.image_raster(spark, root)
-    r = r.withColumn("kcode", F.lit(lifting.KERNEL_CODES[kernel])).withColumn("levels", F.lit(levels))
-    return pyramid.decompose(r, levels, kernels=[kernel])
+    info = common.image_info(common.catalogue(spark, root)).withColumns(
+        {"kcode": F.lit(lifting.KERNEL_CODES[kernel]), "levels": F.lit(levels)}
+    )
+    return pyramid.decompose(common.stored_raster(spark, root, info), levels, [kernel]).drop("kcode")
 
 
 def _valid_settings(info: DataFrame) -> DataFrame:
@@ -94,49 +101,37 @@ def _valid_settings(info: DataFrame) -> DataFrame:
     return info.filter(F.col("kcode").isNotNull() & F.col("levels").between(0, 32))
 
 
-def pyramid_coefficients(spark: SparkSession, root: str, cat: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(coefficients with each image's own kernel and N, per-image settings) of every raster."""
-    cat = common.catalogue(spark, root) if cat is None else cat
-    info = _valid_settings(common.image_info(cat))
-    r = common.image_raster(spark, root, cat=cat)
-    r = r.join(info.select("image_id", "kcode", "levels"), "image_id")
-    return pyramid.decompose(r, common.max_levels(info), checkpoint_levels=True), info
-
-
 def write_pyramid(spark: SparkSession, root: str) -> DataFrame:
-    """Coefficients of every catalogued image with its own kernel and level count (what the store holds)."""
-    coeffs, _ = pyramid_coefficients(spark, root)
-    return coeffs
+    """Store the pyramid of every catalogued image, with its own kernel and level count, and read it."""
+    path = fresh_path(spark, "pyramid")
+    build_pyramid_store(spark, root, path)
+    return pyramid_store.store_coeffs(spark, path)
 
 
 def build_pyramid_store(spark: SparkSession, root: str, path: str) -> str:
     """Decompose every catalogued image and store it under ``path``; returns the committed version.
 
     Write settings are validated first: images whose kernel or level count a
-    writer rejects are left out of the store.
+    writer rejects are listed in the store's ``rejected`` table instead.
     """
-    coeffs, info = pyramid_coefficients(spark, root)
-    return pyramid_store.write_pyramid(spark, coeffs, info, path)
-
-
-def _store_from_table(spark: SparkSession, root: str) -> str:
-    """Stage the archive's coefficient table as a pyramid store in a fresh checkpoint subfolder."""
-    info = common.image_info(common.catalogue(spark, root))
-    coeffs = common.table(spark, root, "coeffs").join(info.select("image_id"), "image_id", "left_semi")
-    path = os.path.join(checkpoint_dir(spark), f"pyramid-{os.urandom(6).hex()}")
-    pyramid_store.write_pyramid(spark, coeffs.dropDuplicates(pyramid.BAND_KEYS), info, path)
-    return path
+    every = common.image_info(common.catalogue(spark, root))
+    info = _valid_settings(every)
+    raster = common.stored_raster(spark, root, info)
+    rejected = every.join(info.select("image_id"), "image_id", "left_anti")
+    return pyramid_store.write_pyramid(spark, raster, info, path, rejected)
 
 
 def read_pyramid(spark: SparkSession, root: str, level: int = 0) -> DataFrame:
-    """Images rebuilt at resolution ``level`` from a pyramid store holding the coefficient table.
+    """Images rebuilt at resolution ``level`` from a pyramid store that is filled from the coefficient table.
 
-    The store is partitioned by detail level, so the read touches only the
-    detail levels above ``level``.
+    Only the detail levels above ``level`` are staged and read.
     """
     if level < 0:
         raise ValueError(f"level must be >= 0, got {level}")
-    return pyramid_store.read_pyramid(spark, _store_from_table(spark, root), level)
+    path = fresh_path(spark, "pyramid")
+    coeffs = common.table(spark, root, "coeffs").filter(F.col("detail_level") > level)
+    pyramid_store.import_coeffs(spark, coeffs, common.image_info(common.catalogue(spark, root)), path)
+    return pyramid_store.read_pyramid(spark, path, level)
 
 
 def reconstruct_level(spark: SparkSession, root: str, level: int = 0) -> DataFrame:
@@ -161,9 +156,8 @@ def lossless_audit(spark: SparkSession, root: str) -> DataFrame:
     """Decompose and rebuild every reversible-kernel image; ``differing`` must be 0."""
     cat = common.catalogue(spark, root)
     info = common.image_info(cat).filter(F.col("kernel").isin(*lifting.REVERSIBLE) & F.col("levels").between(0, 32))
-    r = common.image_raster(spark, root, cat=cat).join(info.select("image_id", "kcode", "levels"), "image_id")
-    # Written once: every inverse level reads two of its detail levels.
-    coeffs = materialize(pyramid.decompose(r, common.max_levels(info), kernels=lifting.REVERSIBLE, keep_kcode=True))
+    r = common.stored_raster(spark, root, info)
+    coeffs = pyramid.decompose(r, common.max_levels(info), lifting.REVERSIBLE)
     rebuilt = pyramid.reconstruct(coeffs, info, 0, kernels=lifting.REVERSIBLE, dense=True)
     cmp = r.select("image_id", "c", "y", "x", "v").join(
         rebuilt.select("image_id", "c", "y", "x", F.col("w").cast("bigint").alias("w")),
@@ -178,29 +172,21 @@ def lossless_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _predict_only(cat: DataFrame) -> Column:
-    steps = F.coalesce(F.col("cod.steps"), F.array().cast("array<struct<kind:string,coef:double>>"))
-    updates_null = F.forall(F.filter(steps, lambda s: s["kind"] == "update"), lambda s: s["coef"] == 0)
-    return (F.col("cod.reversible") == F.lit(True)) & updates_null
-
-
 def predict_only_subsample_check(spark: SparkSession, root: str) -> DataFrame:
     """Every reduced level of a predict-only image must equal the exact subsample and add no values.
 
     One inverse pass from the deepest level yields every reduced level; each
     is compared with the raster's samples on multiples of ``2^r``.
     """
-    cat = common.catalogue(spark, root).filter(_predict_only(F.col("cod")))
+    cat = common.catalogue(spark, root).filter(predict_only())
     info = _valid_settings(common.image_info(cat))
-    r = common.image_raster(spark, root, cat=cat).join(info.select("image_id", "kcode", "levels"), "image_id")
+    r = common.stored_raster(spark, root, info)
     kernels = lifting.KERNELS
-    coeffs = materialize(pyramid.decompose(r, common.max_levels(info), kernels=kernels, keep_kcode=True))
+    coeffs = pyramid.decompose(r, common.max_levels(info), kernels)
     rebuilt = pyramid.reconstruct_levels(coeffs, info, kernels=kernels, dense=True)
     rebuilt = pyramid_store.to_samples_with_level(rebuilt, info)
     # Raster samples kept at level l: y and x both multiples of 2^l.
-    t = F.col("y").bitwiseOR(F.col("x"))
-    low_bit = bit_length(t.bitwiseAND(-t)) - 1
-    top = F.when(t == 0, F.col("levels")).otherwise(F.least(low_bit, F.col("levels")))
+    top = F.least(coarsest_level(F.col("y"), F.col("x")), F.col("levels"))
     # sequence(1, 0) would count down, so samples kept at no reduced level get an empty list.
     kept_levels = F.when(top >= 1, F.sequence(F.lit(1), top)).otherwise(F.array().cast("array<int>"))
     expected = r.select("image_id", "c", "y", "x", "v", F.explode(kept_levels).alias("level"))
@@ -241,23 +227,23 @@ def predict_only_subsample_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _detail_stats(coeffs: DataFrame, suffix: str) -> DataFrame:
-    details = coeffs.filter(F.col("band") != "LL")
-    nz = details.groupBy("image_id").agg(F.count_if(F.col("q") != 0).alias(f"nz_{suffix}"))
-    counts = details.groupBy("image_id", "q").agg(F.count(F.lit(1)).alias("cnt"))
-    ent = _entropy(counts, ["image_id"]).withColumnRenamed("entropy", f"entropy_{suffix}")
-    return nz.join(ent, "image_id", "full")
+    counts = coeffs.filter(F.col("band") != "LL").groupBy("image_id", "q").agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.groupBy("image_id").agg(
+        F.sum(F.when(F.col("q") != 0, F.col("cnt")).otherwise(0)).alias(f"nz_{suffix}"),
+        entropy(F.col("cnt")).alias(f"entropy_{suffix}"),
+    )
 
 
 def kernel_sparsity_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Non-zero detail coefficients and detail entropy of rev12 against rev13, per image."""
     cat = common.catalogue(spark, root)
     info = common.image_info(cat).filter(F.col("levels").between(0, 32))
-    r = common.image_raster(spark, root, cat=cat).join(info.select("image_id", "levels"), "image_id")
+    r = common.stored_raster(spark, root, info, carry=("levels",))
     n = common.max_levels(info)
     stats = {}
     for kernel in ("rev12", "rev13"):
         rk = r.withColumn("kcode", F.lit(lifting.KERNEL_CODES[kernel]))
-        stats[kernel] = _detail_stats(pyramid.decompose(rk, n, kernels=[kernel]), kernel)
+        stats[kernel] = _detail_stats(pyramid.decompose(rk, n, [kernel]), kernel)
     images = r.select("image_id").distinct()
     out = images.join(stats["rev12"], "image_id", "left").join(stats["rev13"], "image_id", "left")
     nz12 = F.coalesce("nz_rev12", F.lit(0)).cast("bigint")
@@ -276,8 +262,8 @@ def irv97_roundtrip_error(spark: SparkSession, root: str) -> DataFrame:
     info = common.image_info(cat).filter(F.col("levels").between(0, 32)).withColumn(
         "kcode", F.lit(lifting.KERNEL_CODES["irv97"])
     )
-    r = common.image_raster(spark, root, cat=cat).join(info.select("image_id", "kcode", "levels"), "image_id")
-    coeffs = materialize(pyramid.decompose(r, common.max_levels(info), kernels=["irv97"], keep_kcode=True))
+    r = common.stored_raster(spark, root, info)
+    coeffs = pyramid.decompose(r, common.max_levels(info), ["irv97"])
     rebuilt = pyramid.reconstruct(coeffs, info, 0, kernels=["irv97"], dense=True)
     cmp = r.select("image_id", "c", "y", "x", "v").join(rebuilt, ["image_id", "c", "y", "x"], "left")
     return cmp.groupBy("image_id").agg(
@@ -292,43 +278,109 @@ DEFAULT_STEPS = (0.001, 0.002, 0.005, 0.01, 0.05)
 
 def qstep_sweep(spark: SparkSession, root: str, steps: tuple[float, ...] = DEFAULT_STEPS) -> DataFrame:
     """Error of 9/7 images after quantising every coefficient with each step, and whether it rises."""
-    from rasterlake.operators.numeric import dequantize_value, quantize_index
-
     cat = common.catalogue(spark, root).filter(F.col("cod.kernel") == "irv97")
     info = common.image_info(cat).filter(F.col("levels").between(0, 32))
     scale = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit_depth")).cast("double")
-    r = common.image_raster(spark, root, cat=cat).join(
-        info.select("image_id", "kcode", "levels", "bit_depth"), "image_id"
-    )
-    r = r.select("image_id", "c", "y", "x", (F.col("v") / scale).alias("v"), "kcode", "levels")
-    coeffs = materialize(pyramid.decompose(r, common.max_levels(info), kernels=["irv97"], keep_kcode=True))
-    # Each image is rebuilt once per step under a sweep key (image, step), so
-    # that every sweep runs as its own image; the steps are a literal list.
-    step_list = F.array(*[F.lit(float(s)) for s in steps])
+    r = common.stored_raster(spark, root, info, carry=("kcode", "levels", "bit_depth")).withColumn("v", F.col("v") / scale)
+    coeffs = pyramid.decompose(r, common.max_levels(info), ["irv97"])
+    # Every step gets components of its own, numbered c * steps + step, and all are rebuilt together.
     n_steps = len(steps)
-    stepped = coeffs.select("*", F.posexplode(step_list).alias("step_idx", "step"))
-    sweep = stepped.select(
-        (F.col("image_id") * n_steps + F.col("step_idx")).alias("image_id"), "c", "detail_level", "band",
-        "v_idx", "u_idx",
-        dequantize_value(quantize_index(F.col("q"), F.col("step")), F.col("step")).alias("q"),
-        "kcode",
-    )
-    sweep_info = info.select("*", F.posexplode(step_list).alias("step_idx", "step")).select(
-        (F.col("image_id") * n_steps + F.col("step_idx")).alias("image_id"), *[c for c in info.columns if c != "image_id"]
-    )
-    rebuilt = pyramid.reconstruct(sweep, sweep_info, 0, kernels=["irv97"], dense=True)
-    rebuilt = rebuilt.select(
-        F.floor(F.col("image_id") / n_steps).cast("bigint").alias("image_id"),
-        F.pmod(F.col("image_id"), F.lit(n_steps)).cast("int").alias("step_idx"), "c", "y", "x", "w",
-    )
+    step_list = F.array(*[F.lit(float(s)) for s in steps])
+    sweep = coeffs.select("*", F.posexplode(step_list).alias("step_idx", "step")).withColumns({
+        "c": F.col("c") * n_steps + F.col("step_idx"),
+        "q": dequantize_value(quantize_index(F.col("q"), F.col("step")), F.col("step")),
+    }).drop("step_idx", "step")
+    rebuilt = pyramid.reconstruct(sweep, info, 0, kernels=["irv97"], dense=True).withColumns({
+        "step_idx": F.pmod("c", F.lit(n_steps)), "c": F.floor(F.col("c") / n_steps).cast("int"),
+    })
     err = rebuilt.join(r.select("image_id", "c", "y", "x", "v"), ["image_id", "c", "y", "x"])
     mse = err.groupBy("image_id", "step_idx").agg(F.avg(F.pow(F.col("w") - F.col("v"), 2)).alias("mse"))
-    steps_by_idx = F.array(*[F.lit(float(s)) for s in steps])
-    mse = mse.withColumn("step", F.element_at(steps_by_idx, F.col("step_idx") + 1))
+    mse = mse.withColumn("step", F.element_at(step_list, F.col("step_idx") + 1))
     prev = F.lag("mse").over(Window.partitionBy("image_id").orderBy("step"))
     return mse.select("image_id", "step", "mse", (F.col("mse") > prev).alias("rises"))
 
 
+def label_visibility_by_level(spark: SparkSession, root: str) -> DataFrame:
+    """Up to which reduced level each label of a predict-only mask can be seen, and how often there.
+
+    Such a level holds exactly the samples on its grid, so labels are counted by the
+    coarsest level that keeps each sample.
+    """
+    cat = common.catalogue(spark, root).filter(predict_only())
+    masks = broadcast_if_small(cat.select("image_id", F.col("cod.levels").alias("levels")))
+    top = F.least(coarsest_level(F.col("y"), F.col("x")), F.col("levels"))
+    kept = common.clean(spark, root).join(masks, "image_id").groupBy("image_id", "c", "v", top.alias("level")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return kept.groupBy("image_id", "c", "v").agg(
+        F.sum("n").alias("n"), F.max("level").cast("int").alias("last_level"), F.max_by("n", "level").alias("n_last")
+    )
+
+
+def apply_write_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Encode each image as its latest valid write request asks, publish the result and read it.
+
+    Beside the coefficients lie the settings of each image and the rejected requests
+    with every rule they break.
+    """
+    requests, cat = common.table(spark, root, "requests"), common.catalogue(spark, root)
+    writes = req.write_rules(req.of_kind(requests, "write"), cat)
+    latest = Window.partitionBy("image_id").orderBy(F.desc("requested_at"), F.desc("request_id"))
+    winning = writes.filter(F.size("rules") == 0).withColumn("_rank", F.row_number().over(latest)).filter("_rank = 1")
+    settings = store(
+        req.resolve_settings(requests, cat).join(winning.select("request_id", "image_id"), "request_id"), "settings"
+    )
+    info = cat.join(settings.select("image_id", "kernel", F.col("num_decompositions").alias("levels")), "image_id")
+    info = info.withColumn("kcode", lifting.kernel_code(F.col("kernel")))
+    coeffs = pyramid.decompose(common.stored_raster(spark, root, info), common.max_levels(info))
+    scale = pow2(F.col("bit_depth")).cast("double")
+    step = cat.select("image_id", "bit_depth").join(settings.select("image_id", "request_id", "qstep"), "image_id")
+    index = quantize_index(F.col("q") / scale, F.col("qstep")).cast("double")
+    encoded = coeffs.join(broadcast_if_small(step), "image_id").select(
+        "image_id", "request_id", *pyramid.BAND_KEYS[1:], F.when(F.col("qstep") > 0, index).otherwise(F.col("q")).alias("q")
+    )
+    rejected = writes.filter(F.size("rules") > 0).select("request_id", "image_id", "rules")
+    path = fresh_path(spark, "encoded")
+    versioned.publish(
+        spark, path, {"coeffs": encoded, "settings": settings, "rejected": rejected}, {"coeffs": ["detail_level"]}
+    )
+    stored = versioned.read_published(spark, path, "coeffs")
+    return stored.select("image_id", "request_id", *pyramid.BAND_KEYS[1:], "q")
+
+
+def write_lossy_pyramid(spark: SparkSession, root: str) -> DataFrame:
+    """Store 9/7 images as quantisation indices with their own step, read them back and report the error."""
+    cat = common.catalogue(spark, root).filter((F.col("cod.kernel") == "irv97") & (F.col("qstep") > 0))
+    info = common.image_info(cat).join(cat.select("image_id", "qstep"), "image_id")
+    scale = pow2(F.col("bit_depth")).cast("double")
+    raster = common.stored_raster(spark, root, info, carry=("kcode", "levels", "bit_depth"))
+    coeffs = pyramid.decompose(raster.withColumn("v", F.col("v") / scale), common.max_levels(info), ["irv97"])
+    steps = broadcast_if_small(info.select("image_id", "qstep"))
+    indices = coeffs.join(steps, "image_id").withColumn("q_index", quantize_index(F.col("q"), F.col("qstep")))
+    path = fresh_path(spark, "lossy")
+    versioned.publish(
+        spark, path, {"coeffs": indices.select(*pyramid.BAND_KEYS, "q_index"), "images": info},
+        {"coeffs": ["detail_level"]},
+    )
+
+    stored, images = (versioned.read_published(spark, path, name) for name in ("coeffs", "images"))
+    own = broadcast_if_small(images.select("image_id", "kcode", "qstep"))
+    values = stored.join(own, "image_id").withColumn("q", dequantize_value(F.col("q_index"), F.col("qstep")))
+    rebuilt = pyramid.reconstruct(values, images, 0, kernels=["irv97"], dense=True)
+    back = pyramid_store.to_samples(
+        rebuilt.join(broadcast_if_small(images.select("image_id", scale.alias("scale"))), "image_id")
+        .withColumn("w", F.col("w") * F.col("scale")), images,
+    )
+    error = F.col("v") - F.col("source")
+    errors = back.join(raster.withColumnRenamed("v", "source"), ["image_id", "c", "y", "x"]).groupBy("image_id").agg(
+        F.max(F.abs(error)).alias("max_abs_error"), F.avg(error.cast("double") * error.cast("double")).alias("mse")
+    )
+    sizes = stored.groupBy("image_id").agg(
+        F.count(F.lit(1)).alias("n_coeffs"), F.count_if(F.col("q_index") != 0).alias("nonzero")
+    )
+    return images.select("image_id", "qstep").join(sizes, "image_id").join(errors, "image_id")
+
+
 def subsample_level(spark: SparkSession, root: str, level: int = 1) -> DataFrame:
     """Exact subsample of every clean image at ``level``: every ``2^level``-th sample on both axes."""
     return subsample(common.clean(spark, root), level)
@@ -376,72 +428,3 @@ def coefficient_layout_audit(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("outside", F.lit(0)).cast("bigint").alias("outside"),
         F.coalesce("repeats", F.lit(0)).cast("bigint").alias("repeats"),
     )
-
-
-# One vertical then one horizontal 5/3 lifting step over the raster, with
-# mirrored edges; band energy per image, component and band.
-BAND_ENERGY_SQL = sql_fragments.with_raster(
-    """
-v1 AS (
-  SELECT *, lag(v) OVER w AS lv, lead(v) OVER w AS rv
-  FROM raster WINDOW w AS (PARTITION BY image_id, c, x ORDER BY y)
-),
-v2 AS (
-  SELECT image_id, c, x, y, v,
-    CASE WHEN y % 2 = 1 THEN v - ((coalesce(lv, rv) + coalesce(rv, lv)) >> 1) ELSE v END AS d
-  FROM v1
-),
-v3 AS (
-  SELECT *, lag(d) OVER w AS ld, lead(d) OVER w AS rd
-  FROM v2 WINDOW w AS (PARTITION BY image_id, c, x ORDER BY y)
-),
-vert AS (
-  SELECT image_id, c, x, y % 2 AS vb, y >> 1 AS vi,
-    CASE WHEN y % 2 = 0 AND coalesce(ld, rd) IS NOT NULL
-         THEN d + ((coalesce(ld, rd) + coalesce(rd, ld) + 2) >> 2) ELSE d END AS v
-  FROM v3
-),
-h1 AS (
-  SELECT *, lag(v) OVER w AS lv, lead(v) OVER w AS rv
-  FROM vert WINDOW w AS (PARTITION BY image_id, c, vb, vi ORDER BY x)
-),
-h2 AS (
-  SELECT image_id, c, vb, vi, x,
-    CASE WHEN x % 2 = 1 THEN v - ((coalesce(lv, rv) + coalesce(rv, lv)) >> 1) ELSE v END AS d
-  FROM h1
-),
-h3 AS (
-  SELECT *, lag(d) OVER w AS ld, lead(d) OVER w AS rd
-  FROM h2 WINDOW w AS (PARTITION BY image_id, c, vb, vi ORDER BY x)
-),
-coef AS (
-  SELECT image_id, c,
-    (CASE WHEN x % 2 = 1 THEN 'H' ELSE 'L' END) || (CASE WHEN vb = 1 THEN 'H' ELSE 'L' END) AS band,
-    CASE WHEN x % 2 = 0 AND coalesce(ld, rd) IS NOT NULL
-         THEN d + ((coalesce(ld, rd) + coalesce(rd, ld) + 2) >> 2) ELSE d END AS q
-  FROM h3
-)"""
-) + """
-SELECT image_id, c, band, count(*) AS n, sum(q::HUGEINT * q)::DECIMAL(38,0) AS energy,
-       count(*) FILTER (WHERE q <> 0) AS nonzero
-FROM coef GROUP BY image_id, c, band
-"""
-
-# Exact subsample of the clean samples at level 1.
-SUBSAMPLE_LEVEL_SQL = sql_fragments.with_clean() + """
-SELECT image_id, c, y >> 1 AS y, x >> 1 AS x, v FROM clean WHERE y % 2 = 0 AND x % 2 = 0
-"""
-
-# Zero-filled raster with the filled flag.
-DENSIFY_RASTER_SQL = sql_fragments.with_raster() + """
-SELECT image_id, c, y, x, v, filled FROM raster
-"""
-
-# Shapes per component and level: ceil(extent / 2^level).
-LEVEL_SHAPES_SQL = sql_fragments.with_clean() + """
-SELECT k.image_id, p.c, l.level,
-       ((p.ch + (1 << l.level) - 1) >> l.level)::INT AS height_at,
-       ((p.cw + (1 << l.level) - 1) >> l.level)::INT AS width_at
-FROM cat k JOIN comps p USING (image_id),
-     LATERAL (SELECT unnest(range(greatest(k.cod.levels, 0) + 1)) AS level) l
-"""

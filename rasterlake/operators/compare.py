@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rasterlake.functions.shapes import shr
-
-
-def runs_of(decoded: DataFrame) -> DataFrame:
-    """One row per decode run: ``run_id, image_id, level``."""
-    return decoded.groupBy("run_id").agg(F.first("image_id").alias("image_id"), F.first("level").alias("level"))
+from rasterlake.functions.shapes import coarsest_level, shl
 
 
 def decoded_positions(decoded: DataFrame) -> DataFrame:
@@ -18,51 +13,58 @@ def decoded_positions(decoded: DataFrame) -> DataFrame:
     return decoded.dropDuplicates(["run_id", "c", "y", "x"])
 
 
-def expected_for_runs(runs: DataFrame, clean: DataFrame) -> DataFrame:
-    """The source each run should reproduce: clean samples on multiples of ``2^level``, re-indexed.
+def match_runs(decoded: DataFrame, clean: DataFrame) -> DataFrame:
+    """Each run's decoded rows with the source value at their place: ``run_id, image_id, level, c, dv, ev``.
 
-    The run table has one row per run; when it is small the planner
-    broadcasts it, otherwise AQE splits the partitions of heavily decoded images.
+    Decoded rows go to the source by position, ``y << level`` and ``x << level``, so
+    no sample is repeated for each run of its image.  ``ev`` is null without a source.
     """
-    j = clean.join(runs, "image_id")
-    mask = F.call_function("shiftleft", F.lit(1), F.col("level")) - 1
-    kept = j.filter((F.col("y").bitwiseAND(mask) == 0) & (F.col("x").bitwiseAND(mask) == 0))
-    return kept.select(
-        "run_id", "image_id", "level", "c", shr(F.col("y"), F.col("level")).alias("y"),
-        shr(F.col("x"), F.col("level")).alias("x"), F.col("v").alias("ev"),
+    d = decoded_positions(decoded)
+    got = d.select(
+        "run_id", "image_id", "level", "c", F.col("v").alias("dv"),
+        shl(F.col("y").cast("bigint"), F.col("level")).alias("y"), shl(F.col("x").cast("bigint"), F.col("level")).alias("x"),
     )
+    return got.join(clean.withColumnRenamed("v", "ev"), ["image_id", "c", "y", "x"], "left")
 
 
-def match_runs(decoded: DataFrame, clean: DataFrame) -> DataFrame:
-    """Full outer match of every run's decoded rows with its expected source: ``run_id, c, y, x, dv, ev``."""
-    d = decoded_positions(decoded)
-    runs = runs_of(d)
-    exp = expected_for_runs(runs, clean).select("run_id", "c", "y", "x", "ev")
-    got = d.select("run_id", "c", "y", "x", F.col("v").alias("dv"))
-    return got.join(exp, ["run_id", "c", "y", "x"], "full").join(runs, "run_id")
+def _error() -> Column:
+    """Decoded less source value; the square of it may exceed 64 bits, so square it as a double."""
+    return F.col("dv") - F.col("ev")
+
+
+def kept_at_levels(clean: DataFrame, levels: DataFrame) -> DataFrame:
+    """Clean samples on multiples of ``2^level`` for each (image_id, level) in ``levels``: ``n_expected``."""
+    top = coarsest_level(F.col("y"), F.col("x"))
+    counts = clean.groupBy("image_id", top.alias("top")).agg(F.count(F.lit(1)).alias("n"))
+    wanted = levels.join(counts, "image_id", "left")
+    return wanted.groupBy("image_id", "level").agg(
+        F.coalesce(F.sum(F.when(F.col("top") >= F.col("level"), F.col("n"))), F.lit(0)).alias("n_expected")
+    )
 
 
 def verify(decoded: DataFrame, clean: DataFrame) -> DataFrame:
     """Per run: decoded and expected counts, missing, extra, differing, max error, MSE, lossless."""
-    m = match_runs(decoded, clean)
-    err = F.col("dv") - F.col("ev")
-    both = F.col("dv").isNotNull() & F.col("ev").isNotNull()
-    agg = m.groupBy("run_id", "image_id", "level").agg(
-        F.count("dv").alias("n_decoded"),
-        F.count("ev").alias("n_expected"),
-        F.count_if(F.col("dv").isNull()).alias("missing"),
-        F.count_if(F.col("ev").isNull()).alias("extra"),
-        F.count_if(both & (F.col("dv") != F.col("ev"))).alias("differing"),
-        F.max(F.when(both, F.abs(err))).alias("max_abs_error"),
-        F.avg(F.when(both, (err * err).cast("double"))).alias("mse"),
+    matched, err = F.col("ev").isNotNull(), _error()
+    runs = match_runs(decoded, clean).groupBy("run_id", "image_id", "level").agg(
+        F.count(F.lit(1)).alias("n_decoded"),
+        F.count_if(matched).alias("matched"),
+        F.count_if(~matched).alias("extra"),
+        F.count_if(err != 0).alias("differing"),
+        F.max(F.abs(err)).alias("max_abs_error"),
+        F.avg(err.cast("double") * err.cast("double")).alias("mse"),
+    )
+    expected = kept_at_levels(clean, runs.select("image_id", "level").distinct())
+    missing = F.col("n_expected") - F.col("matched")
+    return runs.join(expected, ["image_id", "level"]).select(
+        "run_id", "image_id", "level", "n_decoded", "n_expected", missing.alias("missing"), "extra", "differing",
+        "max_abs_error", "mse", ((missing + F.col("extra") + F.col("differing")) == 0).alias("lossless"),
     )
-    return agg.withColumn("lossless", (F.col("missing") + F.col("extra") + F.col("differing")) == 0)
 
 
 def mse_by_component(decoded: DataFrame, clean: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per run and component over matched pairs: n, MSE and PSNR in dB for the image's depth."""
-    m = match_runs(decoded, clean).filter(F.col("dv").isNotNull() & F.col("ev").isNotNull())
-    err = (F.col("dv") - F.col("ev")).cast("double")
+    m = match_runs(decoded, clean).filter(F.col("ev").isNotNull())
+    err = _error().cast("double")
     agg = m.groupBy("run_id", "c", "image_id").agg(F.count(F.lit(1)).alias("n"), F.avg(err * err).alias("mse"))
     agg = agg.join(catalogue.select("image_id", "bit_depth"), "image_id", "left")
     peak = F.pow(F.lit(2.0), F.col("bit_depth")) - 1
@@ -72,16 +74,13 @@ def mse_by_component(decoded: DataFrame, clean: DataFrame, catalogue: DataFrame)
 
 def error_stats(decoded: DataFrame, clean: DataFrame, bound: int = 0) -> DataFrame:
     """Per run: pairs, max absolute error over pairs, decoded min/max and rows below ``bound``."""
-    m = match_runs(decoded, clean)
-    both = F.col("dv").isNotNull() & F.col("ev").isNotNull()
-    agg = m.filter(F.col("dv").isNotNull()).groupBy("run_id", "image_id").agg(
-        F.count_if(both).alias("pairs"),
-        F.max(F.when(both, F.abs(F.col("dv") - F.col("ev")))).alias("max_abs_error"),
+    return match_runs(decoded, clean).groupBy("run_id", "image_id").agg(
+        F.count("ev").alias("pairs"),
+        F.max(F.abs(_error())).alias("max_abs_error"),
         F.min("dv").alias("min_v"),
         F.max("dv").alias("max_v"),
         F.count_if(F.col("dv") < bound).alias("below_bound"),
     )
-    return agg.select("run_id", "image_id", "pairs", "max_abs_error", "min_v", "max_v", "below_bound")
 
 
 def new_values(decoded: DataFrame, clean: DataFrame) -> DataFrame:
@@ -169,8 +168,3 @@ def compare_sets(a: DataFrame, b: DataFrame) -> DataFrame:
         ((F.col("missing") + F.col("extra") + F.col("differing")) == 0).alias("equal"),
     )
 
-
-__all__ = [
-    "compare_sets", "determinism", "error_stats", "latest_decode_at_full_size", "match_runs", "mse_by_component",
-    "new_values", "set_fingerprint", "unstable_positions", "verify", "Window",
-]

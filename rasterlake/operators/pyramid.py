@@ -6,9 +6,10 @@ both ``HH``.  Bands of level k get ``detail_level`` k; the final LL gets
 ``N + 1``.  ``v_idx``/``u_idx`` index a coefficient inside its band.
 
 Every level costs two shuffles (one per line direction) over a quarter of
-the previous level's rows.  Each level's output is written once to the
-checkpoint folder, so the bands of deeper levels do not replay the levels
-above them, and a lost executor only recomputes the current level.
+the previous level's rows.  Each level is written once as Parquet, partitioned
+by detail level, so deeper levels do not replay the levels above them, an
+inverse level reads only its own folder, and a lost executor only recomputes
+the current level.
 
 Images may use different kernels and level counts in one run: the kernel is
 a per-row code and an image leaves the level loop once its own N is reached.
@@ -18,13 +19,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rasterlake.functions.shapes import ceil_shift
 from rasterlake.operators import lifting
 from rasterlake.operators.raster import component_extents, grid
-from rasterlake.session import materialize
+from rasterlake.session import fresh_path, store
 
 BAND_KEYS = ["image_id", "c", "detail_level", "band", "v_idx", "u_idx"]
 DETAIL_BANDS = ("HL", "LH", "HH")
@@ -54,61 +55,55 @@ def forward_level(ll: DataFrame, kernels: Iterable[str] | None = None) -> DataFr
     )
 
 
+COEFFS_SCHEMA = (
+    "image_id bigint, c int, band string, v_idx int, u_idx int, q double, kcode int, levels int, detail_level int"
+)
+
+
+def read_coeffs(spark: SparkSession, path: str) -> DataFrame:
+    """Coefficients in a folder that :func:`decompose` has written, one folder for each detail level."""
+    rows = spark.read.schema(COEFFS_SCHEMA).parquet(path)
+    return rows.filter("detail_level > 0").select(*BAND_KEYS, "q", "kcode")
+
+
 def decompose(
-    samples: DataFrame,
-    max_levels: int,
-    kernels: Iterable[str] | None = None,
-    checkpoint_levels: bool = True,
-    keep_kcode: bool = False,
+    samples: DataFrame, max_levels: int, kernels: Iterable[str] | None = None, path: str | None = None
 ) -> DataFrame:
-    """Coefficients of every image: ``image_id, c, detail_level, band, v_idx, u_idx, q``.
-
-    With ``keep_kcode`` each row also carries its image's kernel code, which
-    lets :func:`reconstruct` rebuild with ``dense=True`` (no catalogue join,
-    no zero fill).
+    """Coefficients of every image: ``image_id, c, detail_level, band, v_idx, u_idx, q, kcode``.
 
     ``samples``: dense raster rows ``image_id, c, y, x, v, kcode, levels``
-    (``levels`` is the image's own N, ``kcode`` its kernel code).
+    (``levels`` is the image's own N, ``kcode`` its kernel code), read once for
+    each of its images with and without levels, so pass a stored table.
     ``max_levels`` bounds the loop (the largest N present).  ``q`` is DOUBLE;
     it holds exact integers for the reversible kernels.
 
-    The result is one lazy plan: a level's bands feed both the output and the
-    next level, and Spark reuses the shared shuffle of that level instead of
-    recomputing it.  With ``checkpoint_levels`` every level but the last is
-    also written to the checkpoint folder, which bounds recomputation after
-    executor loss on very deep, very large runs.
+    Each level is written once, to its final place under ``path`` (default: a
+    fresh folder in the checkpoint folder).  The low-low band that the next level
+    splits lies beside it under the negated level, which readers leave out.
     """
+    spark = samples.sparkSession
+    path = path or fresh_path(spark, "coeffs")
     kernels = tuple(kernels) if kernels is not None else None
+
+    def write(bands: DataFrame) -> None:
+        rows = bands.select(*BAND_KEYS, F.col("w").alias("q"), "kcode", "levels")
+        rows.write.mode("append").partitionBy("detail_level").parquet(path)
+
     ll = samples.select("image_id", "c", "y", "x", F.col("v").cast("double").alias("w"), "kcode", "levels")
-    parts = [
-        ll.filter(F.col("levels") <= 0).select(
-            "image_id", "c", F.lit(1).alias("detail_level"), F.lit("LL").alias("band"),
-            F.col("y").alias("v_idx"), F.col("x").alias("u_idx"), F.col("w").alias("q"),
-            *(["kcode"] if keep_kcode else []),
-        )
-    ]
-    ll = ll.filter(F.col("levels") >= 1)
+    as_band = (F.lit("LL").alias("band"), F.col("y").alias("v_idx"), F.col("x").alias("u_idx"))
+    write(ll.filter("levels <= 0").select("*", F.lit(1).alias("detail_level"), *as_band))
+    ll = ll.filter("levels >= 1")
     for level in range(1, max_levels + 1):
-        bands = forward_level(ll, kernels)
-        if checkpoint_levels and level < max_levels:
-            bands = materialize(bands)
-        parts.append(
-            bands.filter(
-                (F.col("band") != "LL") | (F.col("levels") == level)
-            ).select(
-                "image_id", "c",
-                F.when(F.col("band") == "LL", F.lit(level + 1)).otherwise(F.lit(level)).alias("detail_level"),
-                "band", "v_idx", "u_idx", F.col("w").alias("q"),
-                *(["kcode"] if keep_kcode else []),
-            )
+        place = (
+            F.when(F.col("band") != "LL", F.lit(level))
+            .when(F.col("levels") == level, F.lit(level + 1))
+            .otherwise(F.lit(-level))
         )
-        ll = bands.filter((F.col("band") == "LL") & (F.col("levels") > level)).select(
-            "image_id", "c", F.col("v_idx").alias("y"), F.col("u_idx").alias("x"), "w", "kcode", "levels"
+        write(forward_level(ll, kernels).withColumn("detail_level", place))
+        ll = spark.read.schema(COEFFS_SCHEMA).parquet(path).filter(F.col("detail_level") == -level).select(
+            "image_id", "c", F.col("v_idx").alias("y"), F.col("u_idx").alias("x"), F.col("q").alias("w"), "kcode", "levels"
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return read_coeffs(spark, path)
 
 
 def band_layout(extents: DataFrame) -> DataFrame:
@@ -151,7 +146,7 @@ def _layout_once(info: DataFrame, max_levels: int | None) -> tuple[DataFrame, in
     """
     extents = component_extents(info).join(info.select("image_id", "levels", "kcode"), "image_id")
     layout = band_layout(extents.drop("kcode")).join(extents.select("image_id", "c", "kcode"), ["image_id", "c"])
-    layout = materialize(layout)
+    layout = store(layout)
     if max_levels is None:
         max_levels = int(layout.agg(F.max("levels")).first()[0] or 0)
     return layout, max_levels
@@ -234,7 +229,7 @@ def reconstruct(
     """Rebuild images at resolution ``level`` from coefficients.
 
     ``dense=True`` is for a complete coefficient table without copies that
-    carries each row's ``kcode`` (``decompose(..., keep_kcode=True)``): every
+    carries each row's ``kcode`` (as :func:`decompose` returns it): every
     position is present, so no expected-position grid, union or per-position
     reduction is planned and each level shuffles only its own coefficients.
 
@@ -291,7 +286,7 @@ def reconstruct(
         # Each rebuilt level is written once: the next level's plan starts from
         # it, which keeps planning flat and bounds recomputation after a lost
         # executor to one level.
-        current = materialize(inverse_level(rows, kernels))
+        current = store(inverse_level(rows, kernels))
     # Images whose N equals the requested level: their stored LL is the answer.
     direct = (
         final_ll(level)
@@ -345,7 +340,7 @@ def _reconstruct_dense(
                     F.col("x").alias("u"), "w", "kcode",
                 )
             )
-        current = materialize(inverse_level(rows, kernels, dense=True))
+        current = store(inverse_level(rows, kernels, dense=True))
     direct = coeffs.filter((F.col("detail_level") == level + 1) & (F.col("band") == "LL")).select(
         "image_id", "c", F.col("v_idx").alias("y"), F.col("u_idx").alias("x"), F.col("q").cast("double").alias("w")
     )
@@ -401,7 +396,7 @@ def reconstruct_levels(
                     F.col("x").alias("u"), "w", F.lit(True).alias("_grid"), "kcode",
                 )
             )
-        current = materialize(inverse_level(rows, kernels))
+        current = store(inverse_level(rows, kernels))
         outputs.append(current.select("image_id", F.lit(k - 1).alias("level"), "c", "y", "x", "w"))
     if not outputs:
         # No image reaches ``lowest``: an empty result with the usual columns.
@@ -438,7 +433,7 @@ def _reconstruct_levels_dense(
                     F.col("x").alias("u"), "w", "kcode",
                 )
             )
-        current = materialize(inverse_level(rows, kernels, dense=True))
+        current = store(inverse_level(rows, kernels, dense=True))
         outputs.append(current.select("image_id", F.lit(k - 1).alias("level"), "c", "y", "x", "w"))
     out = outputs[0]
     for o in outputs[1:]:

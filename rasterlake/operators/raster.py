@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rasterlake.functions.shapes import ceil_shift, pow2
+from rasterlake.functions.shapes import ceil_shift
 from rasterlake.sources.ingest import component_height, component_width
 
 POSITION = ["image_id", "c", "y", "x"]
@@ -53,33 +53,45 @@ def densify(
     catalogue: DataFrame,
     fill: int = 0,
     partition_by: tuple[str, ...] = ("image_id", "c", "y"),
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Dense raster of every catalogued image with at least one clean sample.
 
-    Returns ``image_id, c, y, x, v, filled``.  The clean rows and the grid are
+    Returns ``image_id, c, y, x, v, filled`` and the catalogue columns ``carry``.
+    These come with the grid's rows, so that no join by image follows, which would
+    bring a whole image into one task.  The clean rows and the grid are
     unioned, hash-partitioned once by ``partition_by`` and reduced per
     position; a following window over the same keys (a lifting pass along a
     line) reuses that partitioning instead of shuffling again.
     """
     present = clean.select("image_id").distinct()
     cat = catalogue.join(present, "image_id", "left_semi")
-    positions = grid(component_extents(cat))
+    extents = component_extents(cat)
+    if carry:
+        extents = extents.join(cat.select("image_id", *carry), "image_id")
+    positions = grid(extents, keys=("image_id", "c", *carry))
     tagged = clean.select(*POSITION, F.col("v"), F.lit(False).alias("_fill")).unionByName(
-        positions.select(*POSITION, F.lit(None).cast("bigint").alias("v"), F.lit(True).alias("_fill"))
+        positions.select(*POSITION, F.lit(None).cast("bigint").alias("v"), F.lit(True).alias("_fill"), *carry),
+        allowMissingColumns=True,
     )
     dense = (
         tagged.repartition(*partition_by)
         .groupBy(*POSITION)
         .agg(F.max(F.when(~F.col("_fill"), F.col("v"))).alias("v"), F.max(F.col("_fill")).alias("_in_grid"),
-             F.min(F.col("_fill")).alias("filled"))
+             F.min(F.col("_fill")).alias("filled"), *[F.max(c).alias(c) for c in carry])
         .filter(F.col("_in_grid"))
     )
-    return dense.select(*POSITION, F.coalesce(F.col("v"), F.lit(fill).cast("bigint")).alias("v"), "filled")
+    return dense.select(*POSITION, F.coalesce(F.col("v"), F.lit(fill).cast("bigint")).alias("v"), "filled", *carry)
 
 
-def raster(clean: DataFrame, catalogue: DataFrame, partition_by: tuple[str, ...] = ("image_id", "c", "y")) -> DataFrame:
-    """Zero-filled raster ``image_id, c, y, x, v`` (see :func:`densify`)."""
-    return densify(clean, catalogue, 0, partition_by).drop("filled")
+def raster(
+    clean: DataFrame,
+    catalogue: DataFrame,
+    partition_by: tuple[str, ...] = ("image_id", "c", "y"),
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """Zero-filled raster ``image_id, c, y, x, v`` with the columns ``carry`` (see :func:`densify`)."""
+    return densify(clean, catalogue, 0, partition_by, carry).drop("filled")
 
 
 def level_shapes(catalogue: DataFrame) -> DataFrame:
@@ -135,9 +147,3 @@ def assign_tiles(clean: DataFrame, catalogue: DataFrame) -> DataFrame:
             F.sum("v").alias("sum_v"),
         )
     )
-
-
-__all__ = [
-    "assign_tiles", "component_extents", "densify", "extent_sizes", "grid", "level_shapes",
-    "raster", "subsample", "pow2",
-]

@@ -56,29 +56,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return a DataFrame reading it back.
-
-    Used between wavelet levels: each level is computed once, and a lost
-    executor re-reads the written level instead of replaying every level above.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A path in the checkpoint folder that nothing has used yet."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def store(df: DataFrame, name: str = "table", partition_by: tuple[str, ...] = ()) -> DataFrame:
+def store(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` once as Parquet in the checkpoint folder and return a DataFrame reading it.
 
-    Unlike a checkpoint of rows, the written table keeps column pruning, filter
-    pushdown and partition pruning, and its rows are computed only once.
+    It cuts the lineage: a lost executor reads the written rows again.  Unlike a
+    checkpoint of rows, the table keeps column pruning and filter pushdown.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

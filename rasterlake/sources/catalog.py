@@ -7,7 +7,7 @@ coding settings reads the current catalogue built here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pyspark.sql.utils import AnalysisException
@@ -21,6 +21,17 @@ IMAGE_COLUMNS = [
 ]
 
 
+def signalled_steps() -> Column:
+    """Lifting steps of a catalogue row; none if the header signals none."""
+    return F.coalesce(F.col("cod.steps"), F.array().cast("array<struct<kind:string,coef:double>>"))
+
+
+def predict_only() -> Column:
+    """Whether every signalled update of a reversible kernel changes nothing, whatever the kernel's name."""
+    idle = F.forall(signalled_steps(), lambda s: (s["kind"] != "update") | (s["coef"] == 0))
+    return F.coalesce(F.col("cod.reversible"), F.lit(False)) & idle
+
+
 def current_images(images: DataFrame) -> DataFrame:
     """Latest scan per image: all ``images`` columns, one row per ``image_id``.
 

@@ -7,10 +7,10 @@ the image's data type), ``conflicting`` (its position was delivered with two or
 more distinct values).  Identical rows count once.  The clean table holds one
 row per position with a good value; missing positions stay missing.
 
-Plan shape: one shuffle by position ``(image_id, c, y, x)``; the distinct-row
-aggregate and the per-position value count both reuse that partitioning, and
-the catalogue (one row per image) is joined with a size-checked broadcast.  A
-hot image spreads over its positions, so no task holds a whole image.
+Plan shape: the catalogue (one row per image) is joined first, then one shuffle by
+position ``(image_id, c, y, x)`` serves the distinct-row aggregate and the
+per-position value count.  A hot image spreads over its positions, so no task
+holds a whole image.
 """
 
 from __future__ import annotations
@@ -56,18 +56,9 @@ def catalogue_limits(catalogue: DataFrame) -> DataFrame:
 
 def classify_rows(samples: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Distinct delivered rows with ``copies`` and their rejection ``reason`` (null when good)."""
-    rows = (
-        samples.select(*POSITION, "v")
-        .repartition(*POSITION)
-        .groupBy(*POSITION, "v")
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
-    at_position = Window.partitionBy(*POSITION)
-    rows = rows.withColumn("n_values", F.count("v").over(at_position))
-    # One catalogue row per image: the planner broadcasts it while its size
-    # estimate is under the broadcast threshold, else it shuffles (AQE splits
-    # a hot image's partition).
-    rows = rows.join(catalogue_limits(catalogue), "image_id", "left")
+    # The catalogue meets the samples before these are dealt out by position, so
+    # that whatever follows starts from positions and never from whole images.
+    rows = samples.select(*POSITION, "v").join(catalogue_limits(catalogue), "image_id", "left")
     outside = (
         (F.col("c") < 0)
         | (F.col("c") >= F.col("num_components"))
@@ -79,14 +70,21 @@ def classify_rows(samples: DataFrame, catalogue: DataFrame) -> DataFrame:
     out_of_range = (F.col("v") < dtype_lo(F.col("bit_depth"), F.col("is_signed"))) | (
         F.col("v") > dtype_hi(F.col("bit_depth"), F.col("is_signed"))
     )
-    reason = (
+    own_reason = (
         F.when(F.col("_known").isNull(), F.lit("no_catalogue"))
         .when(F.col("v").isNull(), F.lit("null_value"))
         .when(outside, F.lit("outside_extent"))
         .when(out_of_range, F.lit("out_of_range"))
-        .when(F.col("n_values") > 1, F.lit("conflicting"))
     )
-    return rows.select(*POSITION, "v", "copies", reason.alias("reason"))
+    distinct = (
+        rows.select(*POSITION, "v", own_reason.alias("reason"))
+        .repartition(*POSITION)
+        .groupBy(*POSITION, "v", "reason")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    n_values = F.count("v").over(Window.partitionBy(*POSITION))
+    conflicting = F.when(n_values > 1, F.lit("conflicting"))
+    return distinct.select(*POSITION, "v", "copies", F.coalesce("reason", conflicting).alias("reason"))
 
 
 def clean_samples(samples: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -122,7 +122,7 @@ def test_2d_roundtrip_and_predict_only_levels(spark):
     }
     raster = spark.createDataFrame(_image_rows(images), RASTER_SCHEMA)
     info = spark.createDataFrame(_info_rows(images), INFO_SCHEMA)
-    coeffs = pyramid.decompose(raster, 3).cache()
+    coeffs = pyramid.decompose(raster, 3)
     rebuilt = pyramid.reconstruct(coeffs, info, level=0).collect()
     assert len(rebuilt) == sum(a.size for _, _, a in images.values())
     for r in rebuilt:
@@ -169,7 +169,7 @@ def test_dense_rebuild_equals_zero_filling_rebuild(spark):
     }
     raster = spark.createDataFrame(_image_rows(images), RASTER_SCHEMA)
     info = spark.createDataFrame(_info_rows(images), INFO_SCHEMA)
-    coeffs = pyramid.decompose(raster, 3, keep_kcode=True).cache()
+    coeffs = pyramid.decompose(raster, 3)
     for level, zero_below in ((0, 0), (1, 1), (0, 2), (2, 2)):
         a = pyramid.reconstruct(coeffs, info, level, zero_below=zero_below, dense=True).collect()
         b = pyramid.reconstruct(coeffs.drop("kcode"), info, level, zero_below=zero_below).collect()
@@ -191,7 +191,7 @@ def test_dense_levels_equal_zero_filling_levels(spark):
     }
     raster = spark.createDataFrame(_image_rows(images), RASTER_SCHEMA)
     info = spark.createDataFrame(_info_rows(images), INFO_SCHEMA)
-    coeffs = pyramid.decompose(raster, 3, keep_kcode=True).cache()
+    coeffs = pyramid.decompose(raster, 3)
     a = sorted(tuple(r) for r in pyramid.reconstruct_levels(coeffs, info, dense=True).collect())
     b = sorted(tuple(r) for r in pyramid.reconstruct_levels(coeffs.drop("kcode"), info).collect())
     assert a == b and len(a) > 0
