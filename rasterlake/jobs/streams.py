@@ -41,3 +41,10 @@ def stream_read_plans(spark: SparkSession, root: str) -> DataFrame:
     sj.stream_read_plans(spark, root, store(common.catalogue(spark, root)), f"{base}/out", f"{base}/checkpoint",
                          glob="requests.parquet")
     return spark.read.parquet(f"{base}/out")
+
+
+def stream_encode_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """Pyramids of array uploads read as a stream, each upload once."""
+    base = _scratch(spark, "stream-arrays")
+    sj.stream_encode_arrays(spark, root, f"{base}/out", f"{base}/checkpoint", glob="arrays.parquet")
+    return sj.streamed_coeffs(spark, f"{base}/out")

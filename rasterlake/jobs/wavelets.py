@@ -3,6 +3,8 @@ store and reconstruction, with the audits that check their laws."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,7 +107,7 @@ def write_pyramid(spark: SparkSession, root: str) -> DataFrame:
     """Store the pyramid of every catalogued image, with its own kernel and level count, and read it."""
     path = fresh_path(spark, "pyramid")
     build_pyramid_store(spark, root, path)
-    return pyramid_store.store_coeffs(spark, path)
+    return pyramid_store.store_coeffs(spark, path).drop("kcode")
 
 
 def build_pyramid_store(spark: SparkSession, root: str, path: str) -> str:
@@ -381,6 +383,82 @@ def write_lossy_pyramid(spark: SparkSession, root: str) -> DataFrame:
     return images.select("image_id", "qstep").join(sizes, "image_id").join(errors, "image_id")
 
 
+def pyramid_store_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the pyramid store, read it at every level and compare with what decomposing left there.
+
+    One row per level, with the detail levels whose folders the read touched.
+    """
+    info = _valid_settings(common.image_info(common.catalogue(spark, root)))
+    raster = common.stored_raster(spark, root, info)
+    path = fresh_path(spark, "pyramid")
+    pyramid_store.write_pyramid(spark, raster, info, path)
+    stored = pyramid_store.store_meta(spark, path).withColumn("kcode", lifting.kernel_code(F.col("kernel")))
+    meta = store(stored.join(raster.select("image_id").distinct(), "image_id", "left_semi"), "images")
+    reports = []
+    for level in range(common.max_levels(meta) + 1):
+        images = meta.filter(F.col("levels") >= level)
+        coeffs = pyramid_store.store_coeffs(spark, path, level + 1)
+        rebuilt = pyramid.reconstruct(coeffs, images, level, dense=True)
+        if level:
+            wanted = pyramid_store.store_low_band(spark, path, level)
+        else:
+            wanted = raster.select("image_id", "c", "y", "x", F.col("v").cast("double").alias("w"))
+        both = pyramid_store.to_samples(rebuilt, images).join(
+            pyramid_store.to_samples(wanted, images).withColumnRenamed("v", "wanted"), ["image_id", "c", "y", "x"], "left"
+        ).join(broadcast_if_small(images.select("image_id", "kernel")), "image_id")
+        lossy = F.col("kernel") == "irv97"
+        off = F.coalesce(F.abs(F.col("v") - F.col("wanted")), F.lit(2)) > F.when(lossy, 1).otherwise(0)
+        reports.append(both.agg(
+            F.lit(level).alias("level"),
+            F.array(*map(F.lit, pyramid_store.touched_levels(coeffs))).cast("array<int>").alias("partitions"),
+            F.count_distinct("image_id").alias("images"),
+            F.count(F.lit(1)).alias("n_samples"),
+            F.coalesce(F.sum(F.when(~lossy, F.col("v").cast("decimal(38,0)"))), F.lit(0)).cast("decimal(38,0)").alias("sum_v"),
+            F.count_if(off).alias("differing"),
+        ))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def serve_read_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every valid read request from the stored coefficients, publish the answers and read them.
+
+    An image is rebuilt once for each number of discarded detail levels that is asked
+    for, through all its sizes, and requests pick theirs.  Requests that break a rule and
+    those for images without coefficients are published beside the answers.
+    """
+    cat, coeffs = common.catalogue(spark, root), common.table(spark, root, "coeffs")
+    level = F.coalesce("level", F.lit(0))
+    asked = req.read_rules(req.of_kind(common.table(spark, root, "requests"), "read"), cat).select(
+        "request_id", "image_id", F.coalesce("skip_data", level).alias("skipped"),
+        F.coalesce("skip_recon", level).alias("level"), "rules",
+    )
+    negative = F.when(F.least("skipped", "level") < 0, F.array(F.lit("negative_skip"))).otherwise(F.array().cast("array<string>"))
+    asked = store(asked.withColumn("rules", F.array_union("rules", negative)), "asked")
+    known = broadcast_if_small(coeffs.select("image_id").distinct())
+    valid = asked.filter(F.size("rules") == 0)
+    served = valid.join(known, "image_id", "left_semi")
+    # Each image and number of discarded levels is rebuilt as an image of its own.
+    views = served.select("image_id", "skipped").distinct().withColumn("view", F.monotonically_increasing_id())
+    views = broadcast_if_small(store(views, "views"))
+
+    def as_views(rows: DataFrame) -> DataFrame:
+        return rows.join(views, "image_id").drop("image_id").withColumnRenamed("view", "image_id")
+
+    info = as_views(common.image_info(cat))
+    kept = as_views(coeffs).filter(F.col("detail_level") > F.col("skipped"))
+    rebuilt = pyramid.reconstruct_levels(kept.select(*pyramid.BAND_KEYS, "q"), info, lowest=0)
+    samples = pyramid_store.to_samples_with_level(rebuilt, info).withColumnRenamed("image_id", "view")
+    wanted = served.join(views, ["image_id", "skipped"]).select("request_id", "image_id", "view", "level")
+    answers = samples.join(broadcast_if_small(wanted), ["view", "level"])
+    path = fresh_path(spark, "answers")
+    versioned.publish(spark, path, {
+        "answers": answers.select("request_id", "image_id", "c", "y", "x", "v"),
+        "rejected": asked.filter(F.size("rules") > 0).select("request_id", "rules"),
+        "not_stored": valid.join(known, "image_id", "left_anti").select("request_id", "image_id"),
+    })
+    return versioned.read_published(spark, path, "answers")
+
+
 def subsample_level(spark: SparkSession, root: str, level: int = 1) -> DataFrame:
     """Exact subsample of every clean image at ``level``: every ``2^level``-th sample on both axes."""
     return subsample(common.clean(spark, root), level)

@@ -66,6 +66,16 @@ def read_coeffs(spark: SparkSession, path: str) -> DataFrame:
     return rows.filter("detail_level > 0").select(*BAND_KEYS, "q", "kcode")
 
 
+def read_low_band(spark: SparkSession, path: str, level: int) -> DataFrame:
+    """The low-low band after ``level`` decomposition levels of every image that has so many: ``image_id, c, y, x, w``."""
+    rows = spark.read.schema(COEFFS_SCHEMA).parquet(path)
+    passed_on = (F.col("detail_level") == -level) & (F.lit(level) > 0)
+    final = (F.col("detail_level") == level + 1) & (F.col("band") == "LL")
+    return rows.filter(passed_on | final).select(
+        "image_id", "c", F.col("v_idx").alias("y"), F.col("u_idx").alias("x"), F.col("q").alias("w")
+    )
+
+
 def decompose(
     samples: DataFrame, max_levels: int, kernels: Iterable[str] | None = None, path: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streaming jobs over arriving files and rows.
 
-All three run with ``trigger(availableNow=True)``: process everything that has
+All run with ``trigger(availableNow=True)``: process everything that has
 arrived, then stop.  Progress lives in the checkpoint folder, so a stopped job
 restarts where it left off.
 
@@ -13,6 +13,8 @@ restarts where it left off.
 * :func:`stream_read_plans` drops re-delivered request ids across batches
   (without a watermark, so no late request is lost) and appends plan rows to
   a Parquet file sink.
+* :func:`stream_encode_arrays` publishes the pyramids of each batch of uploads
+  under its batch id, which a replayed batch takes over.
 """
 
 from __future__ import annotations
@@ -23,9 +25,11 @@ from pyspark.sql import functions as F
 from rasterlake import schema
 from rasterlake.functions.dtype import dtype_hi, dtype_lo
 from rasterlake.functions.shapes import shl
+from rasterlake.operators import lifting, pyramid
 from rasterlake.plans import reads
+from rasterlake.session import store
+from rasterlake.sources import arrays, versioned
 from rasterlake.sources import codestreams as cs
-from rasterlake.sources import versioned
 
 
 def table_stream(spark: SparkSession, folder: str, table_schema, glob: str | None = None) -> DataFrame:
@@ -158,3 +162,49 @@ def stream_read_plans(
         .start()
     )
     q.awaitTermination()
+
+
+ENCODE_KERNEL, ENCODE_LEVELS = "rev53", 5
+
+
+def stream_encode_arrays(
+    spark: SparkSession, arrays_source: str, out: str, checkpoint: str, glob: str | None = None
+) -> None:
+    """Store arriving array uploads as pyramids with the default write settings, each upload once.
+
+    Every batch publishes its coefficients, image ids and quarantine together.  Ids that an
+    earlier batch has published are left out, and a replayed batch replaces its own first
+    attempt, so neither restarts nor repeated deliveries change the result.
+    """
+
+    def encode(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        uploads = arrays.classify_uploads(batch)
+        earlier = versioned.read_batches(session, out, "images", before=batch_id)
+        if earlier is not None:
+            uploads = uploads.join(earlier.select("image_id"), "image_id", "left_anti")
+        uploads = store(uploads, "uploads")
+        samples = arrays.samples_from_uploads(uploads.filter(F.col("reason").isNull())).withColumns(
+            {"kcode": F.lit(lifting.KERNEL_CODES[ENCODE_KERNEL]), "levels": F.lit(ENCODE_LEVELS)}
+        )
+        coeffs = pyramid.decompose(store(samples, "raster"), ENCODE_LEVELS, [ENCODE_KERNEL]).drop("kcode")
+        bad = uploads.filter(F.col("reason").isNotNull()).select("image_id", "shape", "order", "dtype", "reason")
+        versioned.publish(
+            session, out, {"coeffs": coeffs, "images": uploads.select("image_id", "shape"), "quarantine": bad},
+            {"coeffs": ["detail_level"]}, batch_id=batch_id,
+        )
+
+    q = (
+        table_stream(spark, arrays_source, schema.ARRAYS, glob).writeStream
+        .foreachBatch(encode)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+
+
+def streamed_coeffs(spark: SparkSession, out: str) -> DataFrame:
+    """Coefficients of all uploads that :func:`stream_encode_arrays` has published."""
+    rows = versioned.read_batches(spark, out, "coeffs")
+    return rows.select(*pyramid.BAND_KEYS, F.col("q").cast("bigint").alias("q"))

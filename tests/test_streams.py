@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from rasterlake.jobs import common
+from rasterlake.operators import pyramid
 from rasterlake.plans import reads
+from rasterlake.sources import arrays, versioned
 from rasterlake.sources import codestreams as cs
 from rasterlake.streaming import jobs as sj
 
@@ -75,3 +79,18 @@ def test_stream_error_stats_equal_batch(spark, small, scratch_dir):
     sj.stream_error_stats(spark, _arrived(src), clean, cat, out, ckpt)
     batch = sj.error_stats_query(decoded, clean, cat).filter("n > 0")
     _same(sj.streamed_error_stats(spark, out).select(*batch.columns), batch)
+
+
+def test_uploads_are_encoded_once_whatever_the_batches(spark, odd, scratch_dir):
+    uploads = common.table(spark, odd, "arrays")
+    src = os.path.join(scratch_dir, "uploads")
+    release = _split_into(spark, uploads.unionByName(uploads), src)
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    sj.stream_encode_arrays(spark, _arrived(src), out, ckpt)
+    release()
+    sj.stream_encode_arrays(spark, _arrived(src), out, ckpt)
+    good, bad = arrays.import_arrays(uploads)
+    raster = good.selectExpr("*", "2 as kcode", "5 as levels")
+    _same(sj.streamed_coeffs(spark, out), pyramid.decompose(raster, 5, ["rev53"]).drop("kcode").withColumn("q", F.col("q").cast("bigint")))
+    quarantined = versioned.read_batches(spark, out, "quarantine")
+    assert quarantined.count() == bad.select("image_id").distinct().count() > 0
