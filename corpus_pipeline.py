@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rasterlake.llm import decontamination, language_id, ngram_join, packing, secret_scan
-from rasterlake.session import store
+from rasterlake.session import broadcast_if_small, store
 from rasterlake.sources.tables import read_table
 
 LEAST_LANGUAGE_SCORE = 0.3
@@ -37,7 +37,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     groups = store(ngram_join.similar_texts(docs), "similar")
     dropped = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
     ids = groups.filter("doc_id is not null")
     if ids.count() > ids.select("doc_id").distinct().count():  # repeated rows are copies with one id
         kept = kept.dropDuplicates(["doc_id", "text"])
