@@ -18,9 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Links are turned in two alternating steps until every node hangs on its root:
     first each larger neighbour of a node moves to the node's smallest neighbour, then
-    each smaller one.  Minima are aggregated before the shuffle and joined back, so
-    that no node's neighbours are gathered in one place.  Nodes that only link to
-    themselves are their own root.
+    each smaller one.  Minima are aggregated before the shuffle, written and joined
+    back, so that no node's neighbours are gathered in one place: Spark can split a
+    join of two plain tables where a node has very many links.  Nodes that only link
+    to themselves are their own root.
     """
     a, b = F.col("a"), F.col("b")
     nodes = store(links.select("a", "b").filter("a is not null and b is not null"), "links")
@@ -30,10 +31,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while (now := _state(links)) != before:
         before = now
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
+        least = store(both.groupBy("a").agg(F.least("a", F.min("b")).alias("root")), "least")
         large = both.join(least, "a").filter(b > a).select(b.alias("a"), F.col("root").alias("b"))
         large = store(large.distinct(), "links")
-        least = large.groupBy("a").agg(F.min("b").alias("root"))
+        least = store(large.groupBy("a").agg(F.min("b").alias("root")), "least")
         small = large.join(least, "a").select(b.alias("a"), F.col("root").alias("b")).filter(a != b)
         links = store(small.union(least.select("a", F.col("root").alias("b"))).distinct(), "links")
     every = nodes.select(a.alias("id")).union(nodes.select(b.alias("id"))).distinct()
