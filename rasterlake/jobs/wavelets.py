@@ -283,7 +283,8 @@ def qstep_sweep(spark: SparkSession, root: str, steps: tuple[float, ...] = DEFAU
     cat = common.catalogue(spark, root).filter(F.col("cod.kernel") == "irv97")
     info = common.image_info(cat).filter(F.col("levels").between(0, 32))
     scale = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit_depth")).cast("double")
-    r = common.stored_raster(spark, root, info, carry=("kcode", "levels", "bit_depth")).withColumn("v", F.col("v") / scale)
+    r = common.stored_raster(spark, root, info, carry=("kcode", "levels", "bit_depth"))
+    r = r.withColumn("v", F.col("v") / scale)
     coeffs = pyramid.decompose(r, common.max_levels(info), ["irv97"])
     # Every step gets components of its own, numbered c * steps + step, and all are rebuilt together.
     n_steps = len(steps)
@@ -338,8 +339,9 @@ def apply_write_requests(spark: SparkSession, root: str) -> DataFrame:
     scale = pow2(F.col("bit_depth")).cast("double")
     step = cat.select("image_id", "bit_depth").join(settings.select("image_id", "request_id", "qstep"), "image_id")
     index = quantize_index(F.col("q") / scale, F.col("qstep")).cast("double")
+    asked = F.when(F.col("qstep") > 0, index).otherwise(F.col("q"))
     encoded = coeffs.join(broadcast_if_small(step), "image_id").select(
-        "image_id", "request_id", *pyramid.BAND_KEYS[1:], F.when(F.col("qstep") > 0, index).otherwise(F.col("q")).alias("q")
+        "image_id", "request_id", *pyramid.BAND_KEYS[1:], asked.alias("q")
     )
     rejected = writes.filter(F.size("rules") > 0).select("request_id", "image_id", "rules")
     path = fresh_path(spark, "encoded")
@@ -403,17 +405,19 @@ def pyramid_store_roundtrip(spark: SparkSession, root: str) -> DataFrame:
             wanted = pyramid_store.store_low_band(spark, path, level)
         else:
             wanted = raster.select("image_id", "c", "y", "x", F.col("v").cast("double").alias("w"))
-        both = pyramid_store.to_samples(rebuilt, images).join(
-            pyramid_store.to_samples(wanted, images).withColumnRenamed("v", "wanted"), ["image_id", "c", "y", "x"], "left"
-        ).join(broadcast_if_small(images.select("image_id", "kernel")), "image_id")
+        wanted = pyramid_store.to_samples(wanted, images).withColumnRenamed("v", "wanted")
+        both = pyramid_store.to_samples(rebuilt, images).join(wanted, ["image_id", "c", "y", "x"], "left").join(
+            broadcast_if_small(images.select("image_id", "kernel")), "image_id"
+        )
         lossy = F.col("kernel") == "irv97"
+        exact = F.when(~lossy, F.col("v").cast("decimal(38,0)"))
         off = F.coalesce(F.abs(F.col("v") - F.col("wanted")), F.lit(2)) > F.when(lossy, 1).otherwise(0)
         reports.append(both.agg(
             F.lit(level).alias("level"),
             F.array(*map(F.lit, pyramid_store.touched_levels(coeffs))).cast("array<int>").alias("partitions"),
             F.count_distinct("image_id").alias("images"),
             F.count(F.lit(1)).alias("n_samples"),
-            F.coalesce(F.sum(F.when(~lossy, F.col("v").cast("decimal(38,0)"))), F.lit(0)).cast("decimal(38,0)").alias("sum_v"),
+            F.coalesce(F.sum(exact), F.lit(0)).cast("decimal(38,0)").alias("sum_v"),
             F.count_if(off).alias("differing"),
         ))
     return reduce(DataFrame.unionByName, reports)
@@ -432,8 +436,8 @@ def serve_read_requests(spark: SparkSession, root: str) -> DataFrame:
         "request_id", "image_id", F.coalesce("skip_data", level).alias("skipped"),
         F.coalesce("skip_recon", level).alias("level"), "rules",
     )
-    negative = F.when(F.least("skipped", "level") < 0, F.array(F.lit("negative_skip"))).otherwise(F.array().cast("array<string>"))
-    asked = store(asked.withColumn("rules", F.array_union("rules", negative)), "asked")
+    negative = F.when(F.least("skipped", "level") < 0, F.lit("negative_skip"))
+    asked = store(asked.withColumn("rules", F.array_union("rules", F.array_compact(F.array(negative)))), "asked")
     known = broadcast_if_small(coeffs.select("image_id").distinct())
     valid = asked.filter(F.size("rules") == 0)
     served = valid.join(known, "image_id", "left_semi")

@@ -73,7 +73,8 @@ def with_walk(files: DataFrame, content: str = "content") -> DataFrame:
     data = F.col(content)
     start = F.struct(F.lit(2).alias("pos"), F.lit("walking").alias("state"), F.array().alias("segs")).cast(_WALK)
     start = F.when(uint_at(data, 0, 2) == SOC, start)
-    first = files.select("*", evaluated_once(_walk(data, start, F.sequence(F.lit(1), F.lit(FIRST_SEGMENTS)))).alias("_first"))
+    few = _walk(data, start, F.sequence(F.lit(1), F.lit(FIRST_SEGMENTS)))
+    first = files.select("*", evaluated_once(few).alias("_first"))
     unfinished = F.col("_first.state") == "walking"
     none = F.array().cast("array<int>")
     rest = F.when(unfinished, F.sequence(F.lit(1), F.ceil(F.length(data) / 4).cast("int"))).otherwise(none)
@@ -277,7 +278,9 @@ def with_found_index(scanned: DataFrame, content: str = "content") -> DataFrame:
     data = F.col(content)
     limit = F.least(F.col("header_size"), F.lit(200)).cast("int")
     head = F.hex(bytes_at(data, 0, limit))
-    hits = F.filter(F.sequence(F.lit(0), limit - 2), lambda i: F.call_function("substr", head, i * 2 + 1, F.lit(4)) == "FF55")
+    hits = F.filter(
+        F.sequence(F.lit(0), limit - 2), lambda i: F.call_function("substr", head, i * 2 + 1, F.lit(4)) == "FF55"
+    )
     found = scanned.select("*", evaluated_once(F.array_min(hits)).alias("_at"))
     return found.withColumn("_count", _entries(data, F.col("_at"))[0])
 

@@ -62,6 +62,7 @@ def lifting_kernel(payload: Column) -> Column:
 
     def decoded(payloads: pd.Series) -> pd.DataFrame:
         rows = [decode_kernel(p) or {} for p in payloads]
-        return pd.DataFrame({k: [r.get(k) for r in rows] for k in ("reversible", "predict_only", "steps")}, dtype=object)
+        fields = ("reversible", "predict_only", "steps")
+        return pd.DataFrame({k: [r.get(k) for r in rows] for k in fields}, dtype=object)
 
     return F.pandas_udf(decoded, KERNEL)(payload)

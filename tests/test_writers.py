@@ -42,3 +42,11 @@ def test_catalogue_upsert_ignores_replays_and_order(spark, odd, scratch_dir):
     assert _rows(current.select(*want.columns)) == _rows(want)
     history = spark.read.parquet(os.path.join(root, "history"))
     assert history.count() == images.dropDuplicates(["image_id", "scanned_at"]).count()
+
+
+def test_tables_without_rows_are_published_and_read(spark, scratch_dir):
+    rows = spark.range(3).withColumn("k", F.lit(1))
+    versioned.publish(spark, scratch_dir, {"some": rows, "none": rows.limit(0)}, {"some": ["k"], "none": ["k"]})
+    assert versioned.read_published(spark, scratch_dir, "some").count() == 3
+    none = versioned.read_published(spark, scratch_dir, "none")
+    assert none.columns == ["id", "k"] and none.count() == 0
