@@ -36,7 +36,8 @@ PERCENT = 80
 SPARE_SEGMENTS = 1.2
 COLLISION_COST = 32.0  # of a signature without any element, in signatures; halves with each element
 BLOCK_SHINGLES = 1 << 20
-SIGNATURES_PER_BUCKET = 1 << 20
+SIGNATURES_PER_BUCKET = 1 << 19
+TEXTS_AT_ONCE = 2048  # whose signatures are held together
 _U = np.uint64
 
 
@@ -121,15 +122,16 @@ def _hubs(marks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 def _signature_blocks(
     batches: Iterator[pa.RecordBatch], words: int, percent: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Signatures with their sets' keys, as one pair of arrays per batch and bucket of signatures.
+    """Signatures with their sets' keys, as one pair of arrays per part of a batch and bucket of signatures.
 
-    Sets that share a signature within a batch are linked here, by a mark of their
+    Sets that share a signature within a part are linked here, by a mark of their
     own, and only one of them goes on with it.  So a signature of very many sets has
-    one entry per batch.
+    one entry per part.
     """
-    for batch in batches:
+    parts = (b.column(0).slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, len(b), TEXTS_AT_ONCE))
+    for part in parts:
         found: dict[int, np.ndarray] = {}
-        for shingles in shingle_sets(batch.column(0), words):
+        for shingles in shingle_sets(part, words):
             if len(shingles):
                 key = set_key(shingles)
                 if key not in found:
