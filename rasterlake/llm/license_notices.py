@@ -52,3 +52,67 @@ NOTICES = (
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 )
+
+# Separators of words, which may hold line breaks and comment marks.
+_GAP = r"[\W_]+"
+
+
+def _version(number: str) -> str:
+    """Pattern of a version after a name: ``2.0``, ``v2``, ``, Version 2.0``."""
+    major, minor = number.split(".")
+    point = r"(?:\.0)?" if minor == "0" else rf"\.{minor}"
+    return rf"(?:[\W_]*(?:version|ver|v)[\W_]*|[\s*#/,-]*){major}{point}(?!\.?\w)"
+
+
+def _gnu_names() -> list[tuple[str, str]]:
+    names = []
+    for short, long, versions in (
+        ("AGPL", "affero general public license", ("3.0",)),
+        ("LGPL", "(?:lesser|library) general public license", ("2.0", "2.1", "3.0")),
+        ("GPL", "general public license", ("1.0", "2.0", "3.0")),
+    ):
+        name = rf"(?:gnu )?(?:{long}(?: {short})?|{short})"
+        by = "(?: as published by the free software foundation)?(?: either)?"
+        for number in versions:
+            exact = name + by + _version(number) + "(?: of the license)?"
+            # "v3+" has its plus sign right behind the number, so that it is no separator.
+            later = r"(?:\+| or(?: at your option)?(?: any)? (?:later|newer)(?: version)?)"
+            names.append((f"{short}-{number}-or-later", exact + later))
+            names.append((f"{short}-{number}-only", exact + "(?: only)?"))
+        names.append((f"{short}-{versions[0]}-or-later", name))  # without a version, any may be chosen
+    return names
+
+
+def _creative_commons_names() -> list[tuple[str, str]]:
+    words = {
+        "BY": "(?:by|attribution)", "SA": "(?:sa|share[\\W_]*alike)", "NC": "(?:nc|non[\\W_]*commercial)",
+        "ND": "(?:nd|no[\\W_]*deriv(?:ative)?s?(?: works)?)",
+    }
+    return [
+        (f"CC-{terms}-{number}", "(?:creative commons|cc) " + " ".join(words[t] for t in terms.split("-"))
+         + _version(number) + "(?: (?:international|unported|generic))?")
+        for terms in ("BY-NC-SA", "BY-NC-ND", "BY-NC", "BY-SA", "BY-ND", "BY")
+        for number in ("4.0", "3.0", "2.5", "2.0", "1.0")
+    ]
+
+
+# Names by which a short notice calls a licence, as patterns in which a space stands for any separators.
+# The first that fits counts.  A family whose version is not told has an identifier of its own.
+NAMES = tuple((name, pattern.replace(" ", _GAP)) for name, pattern in (
+    ("Apache-2.0", "apache(?: software)?(?: license)?" + _version("2.0")),
+    ("LicenseRef-Apache", "apache(?: software)?"),
+    ("BSD-2-Clause", "(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd|freebsd)"),
+    ("BSD-3-Clause", "(?:bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd)"),
+    ("LicenseRef-BSD", "bsd"),
+    *_gnu_names(),
+    ("MPL-2.0", "(?:mozilla public license|mpl)" + _version("2.0")),
+    ("EPL-2.0", "(?:eclipse public license|epl)" + _version("2.0")),
+    ("EPL-1.0", "(?:eclipse public license|epl)" + _version("1.0")),
+    ("BSL-1.0", "boost software license(?:" + _version("1.0") + ")?"),
+    ("CC0-1.0", "(?:creative commons (?:zero|cc0)|cc0)(?:" + _version("1.0") + ")?(?: universal)?"),
+    *_creative_commons_names(),
+    ("Unlicense", "unlicense"),
+    ("Zlib", "zlib"),
+    ("ISC", "isc"),
+    ("MIT", "(?:mit(?: x11)?|expat)"),
+))

@@ -7,6 +7,10 @@ find a partner is its coverage, so reworded and re-wrapped notices still count.
 
 Alignment is tried only around words that every notice has some of, in windows a
 little longer than the notice, so that a repeated notice is found each time.
+
+A notice of a few words leaves nothing to align once one of them is another.  These
+are found by their form: the name of a licence after "under", after "license:" or
+before "licensed", whatever the verb, and SPDX lines with any identifier.
 """
 
 from __future__ import annotations
@@ -21,13 +25,30 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rasterlake.llm.license_notices import NOTICES
+from rasterlake.llm.license_notices import NAMES, NOTICES
 
 COVERAGE = 0.85
 WORD = re.compile(r"[^\W_]+")
 SIGNAL = re.compile(r"licen[sc]|permission|redistribut|domain", re.I)
 SIGNAL_WORD = re.compile(r"licen[sc]|permission|redistribut|domain")
 
+_NAME = "|".join(f"(?P<n{i}>{pattern})" for i, (_, pattern) in enumerate(NAMES))
+NAMED = re.compile(rf"(?:{_NAME})(?![^\W_])(?P<noun>[\W_]+licenses?\b)?", re.I)
+NAMED_LICENSED = re.compile(rf"(?<![^\W_])(?:{_NAME})[\s-]+licen[sc]ed\Z", re.I)
+# Names that are also other things; they count beside the word licence only.
+SHARED_NAMES = {"MIT", "ISC", "Zlib", "LicenseRef-Apache", "LicenseRef-BSD"}
+LEAD = re.compile(
+    r"""\bunder[\W_]+(?:(?:either|both|any|one)[\W_]+(?:of[\W_]+)?)?(?:(?:the|an?)[\W_]+)?
+    (?:(?:terms|conditions)[\W_]+(?:and[\W_]+conditions[\W_]+)?of[\W_]+(?:(?:the|an?)[\W_]+)?)?
+    |(?P<field>\blicen[sc]e["']?[ \t]*[:=][ \t]*["'(\[]*(?:the[ \t]+)?)
+    |(?P<licensed>\blicen[sc]ed\b)""", re.I | re.X
+)
+VERB = re.compile(r"\b(?:(?P<licensed>licen[sc]ed)|released|distributed|published|available|provided|offered)[\W_]+\Z", re.I)
+ALSO = re.compile(r"(?:[\s,/]+(?:and|or|and/or)\b|[ \t]*[,/])\s*(?:(?:the|an?)\s+)?", re.I)
+_ID = r"(?:\([ \t]*)*[A-Za-z0-9](?:[A-Za-z0-9.:+-]*[A-Za-z0-9+])?(?:[ \t]*\))*"
+SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)", re.I)
+NEAR = 100  # characters before "under" or "licensed" that are looked at for a verb or a name
+
 FOUND = "doc_id bigint, license string, start bigint, end bigint, coverage double"
 
 
@@ -78,14 +99,53 @@ def align(a: Sequence[str], b: Sequence[str]) -> list[tuple[int, int]]:
 _TEMPLATES = [(name, WORD.findall(text.lower())) for name, text in NOTICES]
 
 
+def named_licenses(text: str) -> list[tuple[str, int, int]]:
+    """Short notices in ``text``, which give a licence by its name or identifier: (license, start, end).
+
+    An SPDX line gives its whole expression, such as ``MIT OR Apache-2.0``.
+    """
+    found, lower = [], text.lower()
+    if "under" not in lower and "licen" not in lower:
+        return found
+    for m in SPDX.finditer(text):
+        expression = m[1]
+        while expression.count(")") > expression.count("("):  # of a bracket around the line
+            expression = expression[: expression.rindex(")")].rstrip()
+        found.append((expression, m.start(), m.start(1) + len(expression)))
+    for lead in LEAD.finditer(text):
+        before = text[max(0, lead.start() - NEAR) : lead.start()]
+        if lead["licensed"]:
+            if m := NAMED_LICENSED.search(before + lead.group()):
+                found.append((NAMES[int(m.lastgroup[1:])][0], lead.end() - len(m.group()), lead.end()))
+            continue
+        verb = None if lead["field"] else VERB.search(before)
+        start, at = lead.start() - (len(verb.group()) if verb else 0), lead.end()
+        sure = bool(lead["field"] or verb and verb["licensed"])
+        names = []
+        while m := NAMED.match(text, at):
+            name = next(NAMES[int(k[1:])][0] for k, v in m.groupdict().items() if v is not None and k != "noun")
+            names.append((name, start, m.end()))
+            sure = sure or m["noun"] is not None
+            also = ALSO.match(text, m.end())
+            if not also:
+                break
+            start = at = also.end()
+        found += [n for n in names if sure or n[0] not in SHARED_NAMES]
+    return found
+
+
 def find_notices(text: str, least: float = COVERAGE) -> list[tuple[str, int, int, float]]:
     """Notices in ``text``: (license, start, end, coverage), where the best of overlapping ones stays."""
-    if not SIGNAL.search(text):
+    named = named_licenses(text)
+    if not named and not SIGNAL.search(text):
         return []
     spans = [m.span() for m in WORD.finditer(text)]
     words = [text[a:b].lower() for a, b in spans]
     signals = [i for i, w in enumerate(words) if SIGNAL_WORD.search(w)]
     found = set()
+    for name, start, end in named:
+        first = bisect_left(spans, (start, start))
+        found.add((1.0, bisect_left(spans, (end, end)) - first, -first, name, start, end))
     for name, notice in _TEMPLATES:
         n, wanted = len(notice), Counter(notice)
         step = max(1, n // 4)

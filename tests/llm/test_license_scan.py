@@ -39,6 +39,26 @@ def test_each_notice_is_found_rewrapped_twice_in_prose(name, text):
     assert all(f[3] == 1 for f in found)
 
 
+@pytest.mark.parametrize("text, names", [
+    ("This project is licensed under the MIT License - see LICENSE.md", ["MIT"]),
+    ("It is made available under the terms of the MIT license.", ["MIT"]),
+    ("Distributed under the Apache 2.0 license.", ["Apache-2.0"]),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+    ("The code is under the BSD 3-Clause License", ["BSD-3-Clause"]),
+    ("Released under GPLv3+.", ["GPL-3.0-or-later"]),
+    ("You may share it under the GNU LGPL, version 2.1 or later", ["LGPL-2.1-or-later"]),
+    ("Photos are available under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+    ('license = "MIT"', ["MIT"]),
+    ("an MIT-licensed parser", ["MIT"]),
+    ("# SPDX-License-Identifier: BSD-2-Clause\nimport os", ["BSD-2-Clause"]),
+    ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */",
+     ["(GPL-2.0-only WITH Linux-syscall-note) OR MIT"]),
+    ("He studied under the MIT professor, under the bridge and under a licensed guide.", []),
+])
+def test_short_notices_count_in_any_wording(text, names):
+    assert [f[0] for f in license_scan.find_notices(text)] == names
+
+
 def test_other_texts_are_left_alone():
     assert license_scan.find_notices("He lost his fishing license and asked for permission to work under the bridge.") == []
 
