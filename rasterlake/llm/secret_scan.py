@@ -5,7 +5,8 @@ Three forms count wherever they occur: a value assigned to a name such as
 runs.  Beyond these, a window slides over every long run of key characters and
 its Shannon entropy is kept up to date by the counts of the one character that
 enters and the one that leaves.  Windows above the threshold of their character
-class are joined into a span, unless an allow-list rule explains them.
+class are joined into a span, unless an allow-list rule explains them.  A sample mark
+explains only the value that holds it, not others in the same run.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+")
 
-VALUE_CHARS, ACCESS_CHARS, HEX_CHARS = 8, 16, 32
+VALUE_CHARS, ACCESS_CHARS, HEX_CHARS, RUN_CHARS = 8, 16, 32, 20
 
 # Character class of a run: what it may hold, window length and least entropy in bits.
 # Twenty random characters of these alphabets have about 3.3 and 4.1 bits.
@@ -37,14 +38,23 @@ CLASSES = (
     ("base64", re.compile(r"[A-Za-z0-9+/_=-]+\Z"), 20, 3.8),
 )
 
-# Runs that are random-looking but public, or not random: words, paths, UUIDs, sample keys, counters.
+# Runs that are random-looking but public, or not random: words, paths, UUIDs.
 ALLOWED = (
     re.compile(r"[a-z]+\Z|[A-Z]?[a-z]+\Z|[A-Z]+\Z|[0-9]+\Z"),
     re.compile(r"(?:[A-Za-z]+[-_/=+])*[A-Za-z]+[-_/=+]*\Z"),
     re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\Z"),
-    re.compile(r".*(?:example|sample|placeholder|changeme|x{6}|0{8}|1234567)", re.I),
 )
 
+# Marks of sample keys: words, and filling that may also stand inside a real key.
+SAMPLE = re.compile(r"example|sample|placeholder|changeme", re.I)
+FILLING = re.compile(r"x{6}|0{8}|1234567", re.I)
+_ROWS = ("0123456789", "1234567890", "abcdefghijklmnopqrstuvwxyz")
+_STEPS = "|".join(sorted({f"{a}(?={b})" for row in _ROWS for a, b in zip(row, row[1:])}))
+FILLED = re.compile(rf"x{{6,}}|0{{8,}}|(?:{_STEPS}){{4,}}.", re.I)
+# An equals sign before a value, or a whole word between separators.
+BETWEEN = re.compile(r"=++(?!\Z)|(?<![A-Za-z0-9])(?:[A-Z]?[a-z]+|[A-Z]+)(?![A-Za-z0-9])")
+PART = re.compile(r"[A-Za-z0-9]+")
+
 
 def entropy_spans(run: str, window: int, least: float) -> list[tuple[int, int]]:
     """Joined windows of ``run`` whose Shannon entropy is at least ``least`` bits."""
@@ -69,6 +79,47 @@ def entropy_spans(run: str, window: int, least: float) -> list[tuple[int, int]]:
     return spans
 
 
+def _random_spans(run: str) -> list[tuple[int, int]]:
+    """Entropy spans of a run by the window and threshold of its character class."""
+    if len(run) < RUN_CHARS or any(rule.match(run) for rule in ALLOWED):
+        return []
+    _, _, window, least = next(c for c in CLASSES if c[1].match(run))
+    return entropy_spans(run, window, least)
+
+
+def _values(run: str) -> Iterator[tuple[int, str]]:
+    """Parts of a run, with their places, that no sample word explains.
+
+    As a word of its own, as in ``SAMPLE_KEY=...`` or ``sample/...``, it is a label and
+    parts what stands around it.  Inside a value it explains this value, except for parts
+    between separators that are long enough to be keys themselves.
+    """
+    borders = [m.span() for m in BETWEEN.finditer(run) if m.group()[0] == "=" or SAMPLE.search(m.group())]
+    for (_, start), (end, _) in zip([(0, 0), *borders], [*borders, (len(run), 0)]):
+        value = run[start:end]
+        if SAMPLE.search(value):
+            yield from ((start + m.start(), m.group()) for m in PART.finditer(value) if not SAMPLE.search(m.group()))
+        else:
+            yield start, value
+
+
+def random_spans(run: str) -> list[tuple[int, int]]:
+    """Entropy spans of ``run`` without sample keys."""
+    if not SAMPLE.search(run) and not FILLING.search(run):
+        return _random_spans(run)
+    if any(rule.match(run) for rule in ALLOWED):
+        return []
+    spans = []
+    for at, value in _values(run):
+        places = range(len(value))
+        if FILLING.search(value):  # what stands around the filling must be random by itself
+            filled = {i for m in FILLED.finditer(value) for i in range(*m.span())}
+            places = [i for i in places if i not in filled]
+        found = _random_spans("".join(value[i] for i in places))
+        spans += [(at + places[a], at + places[b - 1] + 1) for a, b in found]
+    return spans
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) of ``text`` in code points, by start and then in the order of ``KINDS``."""
     found: list[tuple[int, int, int]] = []
@@ -83,10 +134,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         ]
     covered = [(a, b) for a, _, b in found]
     for at, run in runs:
-        if any(rule.match(run) for rule in ALLOWED):
-            continue
-        _, _, window, least = next(c for c in CLASSES if c[1].match(run))
-        for a, b in entropy_spans(run, window, least):
+        for a, b in random_spans(run):
             if not any(x < at + b and at + a < y for x, y in covered):
                 found.append((at + a, 3, at + b))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]

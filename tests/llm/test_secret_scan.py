@@ -39,12 +39,28 @@ def test_forms():
 
 @pytest.mark.parametrize("text", [
     "thequickbrownfoxjumpsoverthelazydog", "9f1b6c1e-2d3a-4b5c-8d7e-0a1b2c3d4e5f", "usr/local/share/python/site-packages",
-    "EXAMPLEq7Zp2LxV9kTb4RmW8sYc1", "=" * 300,
+    "EXAMPLEq7Zp2LxV9kTb4RmW8sYc1", "=" * 300, "KEY=wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+    "sk_test_1234567890abcdefghijklmn",
 ])
 def test_allowed_runs_are_left_alone(text):
     assert secret_scan.find_secrets(text) == []
 
 
+LONG_KEY = "q7Zp2LxV9kTb4RmW8sYc1NdJ/hG5fQ0aUe3tKo6B"
+
+
+@pytest.mark.parametrize("before, key", [
+    ("SAMPLE_KEY=", LONG_KEY),
+    ("sample/config/", KEY),
+    ("EXAMPLEabc=", KEY),
+    ("", LONG_KEY[:16] + "1234567" + LONG_KEY[16:]),
+    ("", LONG_KEY[:30] + "00000000" + LONG_KEY[30:] + "=="),
+])
+def test_sample_marks_explain_only_their_own_value(before, key):
+    (kind, start, end), = secret_scan.find_secrets(f"x {before}{key} y")
+    assert kind == "entropy" and start <= 2 + len(before) and end == 2 + len(before + key)
+
+
 def test_rows_and_redaction(spark):
     schema = "doc_id bigint, text string, spans string, kind int"
     texts = [(1, None), (2, ""), (3, "secret=abcdefgh9 end"), (3, "secret=abcdefgh9 end"), (None, "zz " * 70_000)]
