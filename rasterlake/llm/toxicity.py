@@ -44,7 +44,10 @@ SYMBOLS = 32  # a-z, word border, other letters in five groups
 BORDER = 26
 EDGES = string.punctuation + "¡¿«»„“”‘’…–—"
 REPEATED = re.compile(r"([^\W\d_])\1\1")
+STRETCHED = re.compile(r"([^\W\d_])\1{3,}")
 LETTERS = re.compile(r"[^\W\d_]{2,}")
+LONG = 40  # characters of a token beyond which it is likely a list of words
+LISTED = re.compile(rf"[\w{re.escape(''.join(LOOK_ALIKE))}]+")
 SPACED = re.compile(r"(?<!\w)\w(?:[ .\-_*]\w){3,}(?!\w)")
 
 
@@ -89,7 +92,8 @@ def letter_model(docs: DataFrame) -> np.ndarray:
 
 def restore(disguised: str, price: np.ndarray) -> str:
     """The likeliest words behind a lower-case stretch of text."""
-    states: dict[tuple[int, int], tuple[float, str]] = {(BORDER, BORDER): (0.0, "")}
+    # Price so far and the letters, last one first, as nested pairs: these grow without being copied.
+    states: dict[tuple[int, int], tuple[float, tuple]] = {(BORDER, BORDER): (0.0, ())}
     runs = [(c, i, n) for c, group in groupby(disguised) for n in [len(list(group))] for i in range(n)]
     for c, place, run in runs:
         if c.isalpha() or c in LOOK_ALIKE:
@@ -98,8 +102,8 @@ def restore(disguised: str, price: np.ndarray) -> str:
                 options.append(("", DOUBLE if run == 2 else REPEAT))
         else:
             options = [("", 0.0), (" ", BREAK)]
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (cost, text) in states.items():
+        after: dict[tuple[int, int], tuple[float, tuple]] = {}
+        for (a, b), (cost, letters) in states.items():
             for letter, extra in options:
                 if letter:
                     s = int(_SYMBOL[min(ord(letter), 0xFFFF)])
@@ -110,9 +114,19 @@ def restore(disguised: str, price: np.ndarray) -> str:
                 else:
                     state, total = (a, b), cost + extra
                 if state not in after or total < after[state][0]:
-                    after[state] = (total, text + letter)
+                    after[state] = (total, (letter, letters) if letter else letters)
         states = after
-    return min((cost + price[a, b, BORDER], text) for (a, b), (cost, text) in states.items())[1]
+    ends = [(cost + price[a, b, BORDER], letters) for (a, b), (cost, letters) in states.items()]
+    least = min(cost for cost, _ in ends)
+    return min(_spelled(letters) for cost, letters in ends if cost == least)
+
+
+def _spelled(letters: tuple) -> str:
+    found = []
+    while letters:
+        letter, letters = letters
+        found.append(letter)
+    return "".join(reversed(found))
 
 
 @dataclass
@@ -125,6 +139,8 @@ class ToxicityModel:
     _restored: dict[str, tuple[str, ...]] = field(default_factory=dict, repr=False)
 
     def _restore(self, stretch: str) -> tuple[str, ...]:
+        if len(stretch) > LONG:  # hardly ever met again
+            return tuple(restore(stretch, self.price).split())
         if stretch not in self._restored:
             if len(self._restored) > 200_000:
                 self._restored.clear()
@@ -132,14 +148,22 @@ class ToxicityModel:
         return self._restored[stretch]
 
     def words(self, text: str) -> set[str]:
-        """Distinct words of the restored text, and what the text has without restoring."""
+        """Distinct words of the restored text, and what the text has without restoring.
+
+        Long tokens are restored as a whole and also word by word, as lists without spaces.
+        Three of a letter stand for any longer run of it.
+        """
         text = text.lower()
+        repeated = REPEATED.search(text)
+        if repeated:
+            text = STRETCHED.sub(r"\1\1\1", text)
         tokens = set(text.split())
+        tokens.update(*(LISTED.findall(w) for w in tokens if len(w) > LONG))
         words = {w.strip(EDGES) for w in tokens}
         words |= {w.rstrip(EDGES) for w in tokens if w[0] in LOOK_ALIKE}
-        hidden = {w for w in words if not w.isalpha() and len(w) <= 40 and any(map(str.isalpha, w))}
-        if REPEATED.search(text):
-            hidden |= {w for w in words if len(w) <= 40 and REPEATED.search(w)}
+        hidden = {w for w in words if not w.isalpha() and any(map(str.isalpha, w))}
+        if repeated:
+            hidden |= {w for w in words if REPEATED.search(w)}
         hidden.update(m.group() for m in SPACED.finditer(text))
         for stretch in hidden:
             words.update(LETTERS.findall(stretch))

@@ -39,6 +39,21 @@ def test_disguised_words_are_restored(model, disguise):
     assert sum(found) >= 4
 
 
+@pytest.mark.parametrize("disguise", [
+    lambda w: w[:2] + w[2] * 60 + w[3:],
+    lambda w: "/".join(["table", "window", "garden", "river", "mountain", w, "winter", "summer", "letter"]),
+    lambda w: ",".join(["table", "window", "garden", "river", "mountain", w.replace("i", "1").replace("o", "0"), "winter"]),
+])
+def test_words_in_long_tokens_are_restored(model, disguise):
+    assert all(len(disguise(w)) > 40 for w in INSULTS)
+    assert sum(w in model.words(f"the {disguise(w)} thing") for w in INSULTS) >= 4
+
+
+def test_very_long_tokens_are_read_to_their_end(model):
+    for word in ("1diot", "path3tic", "w0rthless", "stup1d"):
+        assert model.words(word) <= model.words("q7zp2l/" * 3_000 + word)
+
+
 def test_restored_path_is_the_cheapest_of_all(model):
     rng = np.random.default_rng(0)
     price = rng.uniform(0.1, 3, (toxicity.SYMBOLS,) * 3)
