@@ -45,9 +45,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = decontamination.leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(store(found.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a passage of the benchmark.
+
+    Each text decides for itself, by its hash: ids may be null or repeated.
+    """
+    text_key = F.xxhash64("text")
+    found = decontamination.leaks(docs.select(text_key.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    leaking = store(found.select(F.col("doc_id").alias("_text_key")).distinct(), "leaks")
+    return docs.withColumn("_text_key", text_key).join(leaking, "_text_key", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

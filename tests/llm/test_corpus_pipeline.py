@@ -42,6 +42,16 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert reference.decode(texts[80][:-1]).endswith(" [REDACTED]")
 
 
+def test_benchmark_passages_go_by_text_whatever_the_id(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    passage, clean, other = (" ".join(rng.choice(ENGLISH, 30)) for _ in range(3))
+    spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"so {passage} end"), (None, clean), (5, passage), (5, other), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(None, clean), (5, other), (6, None)}
+
+
 def test_stages_keep_the_columns_and_bear_odd_tables(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
