@@ -12,6 +12,7 @@ from rasterlake.llm import (
     license_scan,
     ngram_join,
     packing,
+    pivot_index,
     quality,
     secret_scan,
     toxicity,
@@ -85,6 +86,11 @@ def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return vector_search.search(vectors, F.col("vec_id") % 50 == 0)
 
 
+def find_near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """About twenty nearest embeddings, by inner product, of every twentieth one."""
+    return pivot_index.search(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learnt from three quarters of those whose language is given."""
     docs = read_table(spark, root, "documents")
