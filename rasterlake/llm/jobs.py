@@ -9,6 +9,7 @@ from rasterlake.llm import (
     chat_format,
     decontamination,
     language_id,
+    lexical_search,
     license_scan,
     ngram_join,
     packing,
@@ -86,6 +87,11 @@ def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return vector_search.search(vectors, F.col("vec_id") % 50 == 0)
 
 
+def rank_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by their terms."""
+    return lexical_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
 def find_near_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """About twenty nearest embeddings, by inner product, of every twentieth one."""
     return pivot_index.search(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)

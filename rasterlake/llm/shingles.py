@@ -42,15 +42,17 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"], _POWERS["down"]
 
 
-def word_hashes(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    raw: np.ndarray, starts: np.ndarray, is_break: np.ndarray = _IS_SPACE
+) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in ``raw``, lower-cased, and how many words stand before each text.
 
     ``starts`` are the first bytes of the texts and the end of the last.  Words are
-    runs without a space, tab or line break.
+    runs without a byte that ``is_break`` marks: a space, tab or line break.
     """
     up, down = _powers(len(raw) + 1)
     low = _LOWER[raw]
-    inside = ~_IS_SPACE[low]
+    inside = ~is_break[low]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     borders = starts[:-1][starts[:-1] < len(raw)]
