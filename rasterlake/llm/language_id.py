@@ -8,7 +8,6 @@ temperature on a part of the sample that it has not seen.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ BUCKET_BITS = 15
 BUCKETS = 1 << BUCKET_BITS
 TRAINING_DOCS = 3000  # expected size of the sample over all languages
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([2654435761, 2246822519, 3266489917], np.uint32)
 
 
@@ -61,7 +59,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and calibrated probability; ``und`` and 0 without letters or without languages."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         p = softmax(self.logits(self.features(gram_counts(text))) / self.temperature)
         best = int(p.argmax())

@@ -160,11 +160,12 @@ def find_notices(text: str, least: float = COVERAGE) -> list[tuple[str, int, int
             if len(pairs) >= least * n:
                 first, last = begin + pairs[0][0], begin + pairs[-1][0]
                 found.add((len(pairs) / n, len(pairs), -first, name, spans[first][0], spans[last][1]))
-    kept: list[tuple[str, int, int, float]] = []
+    kept: list[tuple[int, int, str, float]] = []  # in order and without overlaps
     for coverage, _, _, name, start, end in sorted(found, key=lambda f: (-f[1] * f[0] ** 4, f)):
-        if not any(a < end and start < b for _, a, b, _ in kept):
-            kept.append((name, start, end, coverage))
-    return sorted(kept, key=lambda f: f[1])
+        at = bisect_left(kept, (end,))
+        if not at or kept[at - 1][1] <= start:
+            kept.insert(at, (start, end, name, coverage))
+    return [(name, start, end, coverage) for start, end, name, coverage in kept]
 
 
 def _scan(batches: Iterator[pd.DataFrame], least: float) -> Iterator[pd.DataFrame]:

@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,9 @@ INSIDE_STEP = 64  # cuts inside a sentence stand this many tokens apart
 COMMIT_TOKENS = 1 << 18  # pieces are passed on whenever so many tokens wait
 
 SPECIAL = "<|endoftext|>"
+# A run of white space this long is more than the pattern below can look through.
+LONG_SPACE = 100_000
+WHITE_SPACE = re.compile(rf"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONG_SPACE},}}")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = (
@@ -49,7 +54,7 @@ class BytePairTokenizer:
 
     def __init__(self, ranks_path: str):
         with open(ranks_path, "rb") as lines:
-            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+            self._ranks = ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         special = {SPECIAL: len(ranks)}
         self._bpe = tiktoken.Encoding(
             "byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special
@@ -58,10 +63,23 @@ class BytePairTokenizer:
         self.ends_sentence = np.array([t.endswith((b".", b"!", b"?", b"\n")) for t in texts])
         self.starts_word = np.array([t[:1].isspace() for t in texts])
 
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        """The same vocabulary applied to a text as one word."""
+        return tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=self._ranks, special_tokens={})
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text``; the special token's own string counts as that token."""
         allowed = {SPECIAL} if SPECIAL in text else set()
-        return self._bpe.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
+        parts, at = [], 0
+        for run in WHITE_SPACE.finditer(text) if len(text) >= LONG_SPACE else ():
+            # Only the last character of a run can belong to the word that follows.
+            end = run.end() - (run.end() < len(text) and not text.startswith(SPECIAL, run.end()))
+            parts.append(self._bpe.encode_to_numpy(text[at : run.start()], allowed_special=allowed, disallowed_special=()))
+            parts.append(self._unsplit.encode_to_numpy(text[run.start() : end], disallowed_special=()))
+            at = end
+        parts.append(self._bpe.encode_to_numpy(text[at:], allowed_special=allowed, disallowed_special=()))
+        return np.concatenate(parts) if len(parts) > 1 else parts[0]
 
 
 _TOKENIZERS: dict[str, BytePairTokenizer] = {}

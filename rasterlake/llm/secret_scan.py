@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -132,10 +134,12 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         found += [
             (at + m.start(), 2, at + m.end()) for m in HEX.finditer(run) if m.end() - m.start() >= HEX_CHARS
         ]
-    covered = [(a, b) for a, _, b in found]
+    found.sort()
+    starts, reach = [a for a, _, _ in found], list(accumulate((b for _, _, b in found), max))
     for at, run in runs:
         for a, b in random_spans(run):
-            if not any(x < at + b and at + a < y for x, y in covered):
+            before = bisect_left(starts, at + b)  # spans that begin before this one ends
+            if not before or reach[before - 1] <= at + a:
                 found.append((at + a, 3, at + b))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 

@@ -1,6 +1,7 @@
 """The corpus pipeline on small documents.  The credential and the copies are made up for the test."""
 
 import os
+from collections import Counter
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -59,3 +60,17 @@ def test_stages_keep_the_columns_and_bear_odd_tables(spark, odd):
         assert kept.columns == docs.columns
         assert 0 < kept.count() <= docs.count()
         assert stage(spark, docs.limit(0), odd).count() == 0
+
+
+def test_without_any_known_language_all_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id bigint, text string, lang string")
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 2
+
+
+def test_repeated_rows_count_once_and_rows_without_an_id_stay(spark):
+    rows = [(1, "one text"), (1, "one text"), (1, "another"), (None, "one text"), (None, "one text"), (2, "third")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == {
+        (1, "one text"): 1, (1, "another"): 1, (2, "third"): 1, (None, "one text"): 2
+    }

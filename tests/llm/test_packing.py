@@ -44,6 +44,16 @@ def test_ids_equal_the_tokenizer_and_sequences_are_gapless(spark):
     assert (len(ends) - 1) * packing.SEQUENCE_TOKENS < 1.05 * sum(ends.values())
 
 
+@pytest.mark.parametrize("space", [" ", "\t", "\n", "\r\n \u3000"])
+def test_endless_white_space_gives_the_ids_of_the_tokenizer(space):
+    folder = os.environ["TOKENIZER_DIR"]
+    reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    bpe = packing.tokenizer(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    run = space * (1_200_000 // len(space))
+    for text in (run, f"a {run}b. {run}<|endoftext|>{run}", f"{run}\x1c{run[1:]}7"):
+        assert bpe.encode(text).tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert packing.pack(spark.createDataFrame([], SCHEMA)).count() == 0
     twice = spark.createDataFrame([(1, "a b", "", 0)] * 2 + [(None, "c", "", 0)], SCHEMA)
