@@ -21,9 +21,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Keep documents whose language is recognised.
 
     Dropped are texts without letters (null and empty ones too) and those in which no
-    language reaches ``LEAST_LANGUAGE_SCORE``.
+    language reaches ``LEAST_LANGUAGE_SCORE``.  If no document has a language to learn
+    from, none can be recognised and all documents stay.
     """
     model = language_id.train(docs)
+    if not model.languages:
+        return docs
     found = F.col("_language")
     kept = docs.withColumn("_language", language_id.identify(docs, model))
     kept = kept.filter((found["lang"] != language_id.UNKNOWN) & (found["score"] >= LEAST_LANGUAGE_SCORE))
@@ -33,15 +36,18 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near copies.
 
-    Documents without an id are in no group and stay.
+    Rows with the same id and text count once.  Documents without an id are in no group
+    and always stay.
     """
     groups = store(ngram_join.similar_texts(docs), "similar")
     dropped = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
     kept = docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
-    ids = groups.filter("doc_id is not null")
-    if ids.count() > ids.select("doc_id").distinct().count():  # repeated rows are copies with one id
-        kept = kept.dropDuplicates(["doc_id", "text"])
-    return kept
+    repeated = groups.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    repeated = store(repeated, "repeated")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
