@@ -13,11 +13,13 @@ from rasterlake.jobs import common
 from rasterlake.operators import lifting, pyramid
 from rasterlake.operators.numeric import dequantize_value, quantize_index
 from rasterlake.operators.raster import subsample
-from rasterlake.operators.stats import entropy
+from rasterlake.operators.signalled import detail_by_kernel
+from rasterlake.operators.stats import context_bits, entropy
 from rasterlake.plans import requests as req
 from rasterlake.session import broadcast_if_small, fresh_path, store
 from rasterlake.sources import pyramid_store, versioned
 from rasterlake.sources.catalog import predict_only
+from rasterlake.sources.codestreams import reversible_segments
 
 
 def _band_sums(bands: DataFrame, keys: list[str], q: str) -> DataFrame:
@@ -136,6 +138,23 @@ def read_pyramid(spark: SparkSession, root: str, level: int = 0) -> DataFrame:
     return pyramid_store.read_pyramid(spark, path, level)
 
 
+def read_region(
+    spark: SparkSession, root: str, level: int = 0, top: int = 16, left: int = 16, height: int = 32, width: int = 32
+) -> DataFrame:
+    """One window of every stored image at resolution ``level``, as a viewer shows it.
+
+    Positions are those in the whole reduced image.  Only coefficients that the window
+    depends on leave the scan.
+    """
+    window = pyramid.Span.window(top, left, height, width)
+    info = common.image_info(common.catalogue(spark, root))
+    rebuilt = pyramid.reconstruct(
+        common.table(spark, root, "coeffs"), info, level, zero_below=level,
+        kernels=pyramid_store.kernels_of(info), window=window,
+    )
+    return pyramid_store.to_samples(rebuilt, info)
+
+
 def reconstruct_level(spark: SparkSession, root: str, level: int = 0) -> DataFrame:
     """Images rebuilt at ``level`` straight from the coefficient table (no store)."""
     info = common.image_info(common.catalogue(spark, root))
@@ -258,6 +277,53 @@ def kernel_sparsity_comparison(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def recommend_kernel(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated coded size of every image with each reversible kernel, and which is the smallest."""
+    info = common.image_info(common.catalogue(spark, root)).filter(F.col("levels").between(0, 32))
+    raster = common.stored_raster(spark, root, info, carry=("levels",))
+    # Every kernel gets components of its own, numbered c * kernels + kernel, and all are split together.
+    kernels = lifting.REVERSIBLE
+    n, numbers = len(kernels), F.array(*(F.lit(lifting.KERNEL_CODES[k]) for k in kernels))
+    each = raster.select("*", F.posexplode(numbers).alias("_kernel", "kcode")).withColumn("c", F.col("c") * n + F.col("_kernel"))
+    coeffs = pyramid.decompose(each.drop("_kernel"), common.max_levels(info), kernels)
+    kernel = F.get(F.array(*map(F.lit, kernels)), F.pmod("c", F.lit(n)))
+    sizes = context_bits(coeffs).groupBy("image_id", kernel.alias("kernel")).agg(F.sum("bits").alias("bits"))
+    least = F.min("bits").over(Window.partitionBy("image_id"))
+    return sizes.withColumn("best", F.col("bits") <= least * (1 + 1e-6))
+
+
+def compare_file_kernels(spark: SparkSession, root: str) -> DataFrame:
+    """Detail that each reversible kernel described in a codestream header leaves in the archive's images."""
+    segments = store(reversible_segments(common.table(spark, root, "kernel_headers")), "segments")
+    lines = common.image_raster(spark, root, ("image_id", "c", "y")).groupBy("image_id", "c", "y").agg(
+        F.sort_array(F.collect_list(F.struct("x", "v"))).alias("line")
+    )
+    measured = detail_by_kernel(lines.select(F.col("line.v").alias("values")), segments)
+    return segments.join(measured, "segment").select("path", "details", "nonzero", "sum_abs")
+
+
+def export_viewer_tiles(spark: SparkSession, root: str, size: int = 256) -> DataFrame:
+    """Publish every level of every image in tiles of ``size`` by ``size`` samples, and read them.
+
+    Decomposing passes through all reduced levels, so none has to be rebuilt.
+    """
+    if size < 1:
+        raise ValueError(f"tiles need a size of at least 1, got {size}")
+    info = _valid_settings(common.image_info(common.catalogue(spark, root)))
+    raster, coeffs = common.stored_raster(spark, root, info), fresh_path(spark, "coeffs")
+    pyramid.decompose(raster, common.max_levels(info), path=coeffs)
+    whole = raster.select("image_id", F.lit(0).alias("level"), "c", "y", "x", F.col("v").cast("double").alias("w"))
+    samples = pyramid_store.to_samples_with_level(whole.unionByName(pyramid.read_low_bands(spark, coeffs)), info)
+    tile = [F.floor(F.col(axis) / size).cast("int").alias(name) for axis, name in (("y", "ty"), ("x", "tx"))]
+    tiles = samples.groupBy("image_id", "level", "c", *tile).agg(
+        (F.max("y") - F.min("y") + 1).alias("height"), (F.max("x") - F.min("x") + 1).alias("width"),
+        F.sort_array(F.collect_list(F.struct("y", "x", "v"))).alias("_rows"),
+    )
+    path = fresh_path(spark, "tiles")
+    versioned.publish(spark, path, {"tiles": tiles.withColumn("values", F.col("_rows.v")).drop("_rows")})
+    return versioned.read_published(spark, path, "tiles")
+
+
 def irv97_roundtrip_error(spark: SparkSession, root: str) -> DataFrame:
     """Float error of a 9/7 decomposition and rebuild per image, before and after rounding."""
     cat = common.catalogue(spark, root)

@@ -35,6 +35,9 @@ KERNEL_CODES = {"rev12": 0, "rev13": 1, "rev53": 2, "irv97": 3}
 KERNELS = tuple(KERNEL_CODES)
 REVERSIBLE = ("rev53", "rev13", "rev12")
 
+# How many neighbours on either side a rebuilt value depends on: one for each step.
+REACH = {"rev12": 1, "rev13": 1, "rev53": 2, "irv97": 4}
+
 # CDF 9/7 lifting coefficients and scaling constant (ITU-T T.800 Annex F).
 ALPHA = -1.586134342059924
 BETA = -0.052980118572961

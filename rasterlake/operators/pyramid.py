@@ -18,6 +18,7 @@ a per-row code and an image leaves the level loop once its own N is reached.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +77,16 @@ def read_low_band(spark: SparkSession, path: str, level: int) -> DataFrame:
     )
 
 
+def read_low_bands(spark: SparkSession, path: str) -> DataFrame:
+    """Low-low bands of all images after each of their levels, from 1: ``image_id, level, c, y, x, w``."""
+    rows = spark.read.schema(COEFFS_SCHEMA).parquet(path)
+    final = (F.col("detail_level") > 1) & (F.col("band") == "LL")
+    level = F.when(F.col("detail_level") < 0, -F.col("detail_level")).otherwise(F.col("detail_level") - 1)
+    return rows.filter((F.col("detail_level") < 0) | final).select(
+        "image_id", level.alias("level"), "c", F.col("v_idx").alias("y"), F.col("u_idx").alias("x"), F.col("q").alias("w")
+    )
+
+
 def decompose(
     samples: DataFrame, max_levels: int, kernels: Iterable[str] | None = None, path: str | None = None
 ) -> DataFrame:
@@ -162,17 +173,59 @@ def _layout_once(info: DataFrame, max_levels: int | None) -> tuple[DataFrame, in
     return layout, max_levels
 
 
-def _dense_band_rows(layout: DataFrame, coeffs: DataFrame | None) -> DataFrame:
+class Span(NamedTuple):
+    """Part of a grid: rows ``top`` to ``bottom`` and columns ``left`` to ``right``, all included."""
+
+    top: int
+    bottom: int
+    left: int
+    right: int
+
+    @classmethod
+    def window(cls, top: int, left: int, height: int, width: int) -> Span:
+        """The window of ``height`` by ``width`` whose first position is (``top``, ``left``)."""
+        if min(top, left) < 0 or min(height, width) < 1:
+            raise ValueError(f"a window needs a place from 0 and a size from 1, got {top, left, height, width}")
+        return cls(*(min(edge, (1 << 31) - 8) for edge in (top, top + height - 1, left, left + width - 1)))
+
+    def holds(self, y: str, x: str) -> F.Column:
+        return F.col(y).between(self.top, self.bottom) & F.col(x).between(self.left, self.right)
+
+
+def footprint(window: Span, level: int, deepest: int, kernels: Iterable[str] | None = None) -> dict[int, Span]:
+    """Part of every grid from ``level`` to ``deepest`` that a window at ``level`` is rebuilt from.
+
+    A level's bands have half the size of its grid, and each rebuilt line depends on as
+    many neighbours more as its kernel reaches.  So deeper spans shrink towards a few
+    coefficients, however large the image is.
+    """
+    reach = max((lifting.REACH[k] for k in (lifting.KERNELS if kernels is None else kernels)), default=0)
+    spans = {level: window}
+    for k in range(level, deepest):
+        spans[k + 1] = Span(*(
+            max(0, edge + side * reach) >> 1 for edge, side in zip(spans[k], (-1, 1, -1, 1))
+        ))
+    return spans
+
+
+def _dense_band_rows(layout: DataFrame, coeffs: DataFrame | None, span: Span | None = None) -> DataFrame:
     """Rows ``image_id, c, vb, v, hb, u, w, _grid, kcode`` of the bands in ``layout``.
 
     Grid rows (``_grid`` true, ``w`` null, ``kcode`` set) mark every expected
     position; coefficient rows carry values.  Coefficients of bands not in
-    the layout are dropped.
+    the layout are dropped, and so is everything outside ``span`` in each band.
     """
+    top = left = 0
+    if span:
+        top, left = span.top, span.left
+        layout = layout.withColumns({
+            "bh": F.least("bh", F.lit(span.bottom + 1)) - top, "bw": F.least("bw", F.lit(span.right + 1)) - left,
+        })
+        coeffs = coeffs if coeffs is None else coeffs.filter(span.holds("v_idx", "u_idx"))
     cells = grid(
         layout.select("image_id", "c", "detail_level", "band", "bh", "bw", "kcode"),
         height="bh", width="bw", keys=("image_id", "c", "detail_level", "band", "kcode"),
-    ).select("image_id", "c", "detail_level", "band", F.col("y").alias("v_idx"), F.col("x").alias("u_idx"),
+    ).select("image_id", "c", "detail_level", "band", (F.col("y") + top).alias("v_idx"), (F.col("x") + left).alias("u_idx"),
              F.lit(None).cast("double").alias("w"), F.lit(True).alias("_grid"), "kcode")
     if coeffs is not None:
         coef_rows = coeffs.join(
@@ -235,6 +288,7 @@ def reconstruct(
     kernels: Iterable[str] | None = None,
     max_levels: int | None = None,
     dense: bool = False,
+    window: Span | None = None,
 ) -> DataFrame:
     """Rebuild images at resolution ``level`` from coefficients.
 
@@ -254,34 +308,44 @@ def reconstruct(
     image joins the loop at its own N with its stored LL.  Each level reads
     only the coefficients of its own detail level (a partition filter on a
     store partitioned by ``detail_level``).
+
+    With a ``window`` on the grid of ``level``, only its positions are rebuilt and only
+    coefficients in its :func:`footprint` are read.  An image is then known by its
+    low-low band.
     """
     if level < 0:
         raise ValueError(f"level must be >= 0, got {level}")
     if zero_below and level > zero_below:
         raise ValueError("the output level may not exceed the number of discarded detail levels")
     if dense:
+        if window:
+            raise ValueError("a window is read from coefficients that may be incomplete")
         return _reconstruct_dense(coeffs, info, level, zero_below, kernels, max_levels)
     info = info.filter(F.col("levels") >= max(level, zero_below))
     if coeffs is not None:
         # Only images that have a stored pyramid are rebuilt; a catalogue row
         # without any coefficient is not a zero image.
-        present = coeffs.filter(F.col("detail_level") > zero_below).select("image_id").distinct()
+        present = coeffs.filter(F.col("detail_level") > zero_below)
+        if window:
+            present = present.filter(F.col("band") == "LL")
+        present = present.select("image_id").distinct()
         info = info.join(present, "image_id", "left_semi")
     layout, max_levels = _layout_once(info, max_levels)
+    spans = footprint(window, level, max(level, max_levels), kernels) if window else {}
 
     def final_ll(images_with_levels: int) -> DataFrame:
         lay = layout.filter((F.col("band") == "LL") & (F.col("levels") == images_with_levels))
         co = None
         if coeffs is not None:
             co = coeffs.filter((F.col("detail_level") == images_with_levels + 1) & (F.col("band") == "LL"))
-        return _dense_band_rows(lay, co)
+        return _dense_band_rows(lay, co, spans.get(images_with_levels))
 
     def details(detail_level: int) -> DataFrame:
         lay = layout.filter((F.col("band") != "LL") & (F.col("detail_level") == detail_level))
         co = None
         if coeffs is not None and detail_level > zero_below:
             co = coeffs.filter((F.col("detail_level") == detail_level) & (F.col("band") != "LL"))
-        return _dense_band_rows(lay, co)
+        return _dense_band_rows(lay, co, spans.get(detail_level))
 
     current = None
     for k in range(max_levels, level, -1):
@@ -296,7 +360,9 @@ def reconstruct(
         # Each rebuilt level is written once: the next level's plan starts from
         # it, which keeps planning flat and bounds recomputation after a lost
         # executor to one level.
-        current = store(inverse_level(rows, kernels))
+        rebuilt = inverse_level(rows, kernels)
+        # Values at the edges of a span lack neighbours; the next level's span leaves them out.
+        current = store(rebuilt.filter(spans[k - 1].holds("y", "x")) if window else rebuilt)
     # Images whose N equals the requested level: their stored LL is the answer.
     direct = (
         final_ll(level)

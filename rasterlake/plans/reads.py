@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rasterlake.functions.bytes import bytes_at
 from rasterlake.functions.dtype import container_bytes
 from rasterlake.functions.shapes import ceil_shift
 from rasterlake.plans.requests import of_kind, read_rules
@@ -62,20 +63,25 @@ def plan_reads(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
     return out.withColumn("reads", F.when(F.col("nbytes_to_read") <= FIRST_READ_BYTES, 1).otherwise(2))
 
 
+def _partial_bytes(level: Column, content: str) -> Column:
+    """Bytes of a codestream that a read at ``level`` needs, null if it can only be read whole.
+
+    A partial read needs an index with one length per resolution.  Those it uses must lie
+    inside the header, and the parts must end inside the codestream.
+    """
+    needed = F.when(F.col("_count") == F.col("levels") + 1, index_lengths(F.col("levels") - level + 1, content))
+    partial = F.col("header_size") + F.aggregate(needed, F.lit(0).cast("bigint"), lambda total, n: total + n)
+    return F.when(partial <= F.col("nbytes"), partial)
+
+
 def plan_from_headers(entries: DataFrame, content: str) -> DataFrame:
     """Bytes that a read needs at each level of every codestream, from the length index in its own header.
 
-    ``entries`` come from :func:`codestreams.with_found_index`.  A read is partial if the
-    index has one length per resolution, those it needs lie inside the header and the
-    parts end inside the codestream; otherwise it takes all bytes.
+    ``entries`` come from :func:`codestreams.with_found_index`.
     """
     levels = entries.withColumn("level", F.explode(F.sequence(F.lit(0), F.col("levels"))))
-    needed = F.when(
-        F.col("_count") == F.col("levels") + 1, index_lengths(F.col("levels") - F.col("level") + 1, content)
-    )
-    partial = F.col("header_size") + F.aggregate(needed, F.lit(0).cast("bigint"), lambda total, n: total + n)
     planned = levels.select(
-        "path", "page", "level", "start", "nbytes", F.when(partial <= F.col("nbytes"), partial).alias("_partial")
+        "path", "page", "level", "start", "nbytes", _partial_bytes(F.col("level"), content).alias("_partial")
     )
     to_read = F.coalesce("_partial", "nbytes")
     return planned.select(
@@ -84,6 +90,24 @@ def plan_from_headers(entries: DataFrame, content: str) -> DataFrame:
     )
 
 
+def cut_codestreams(entries: DataFrame, content: str, level: int) -> DataFrame:
+    """The shorter codestream that a reader at ``level`` needs of every codestream, closed by an end marker.
+
+    Codestreams with fewer levels are cut at their last one.  Those that can only be read
+    whole keep all bytes but the last two, in whose place the end marker stands.
+    ``entries`` come from :func:`codestreams.with_found_index`.
+    """
+    if level < 0:
+        raise ValueError(f"level must be >= 0, got {level}")
+    planned = entries.withColumn("level", F.least(F.lit(level), F.col("levels")))
+    partial = planned.withColumn("_partial", _partial_bytes(F.col("level"), content))
+    kept = bytes_at(F.col(content), 0, F.coalesce(F.col("_partial"), F.col("nbytes") - 2))
+    return partial.select(
+        "path", "page", "level", F.col("_partial").isNull().alias("whole_read"),
+        F.concat(kept, F.unhex(F.lit("FFD9"))).alias("content"),
+    )
+
+
 PLAN_COLUMNS = ["request_id", "image_id", "path", "level", "start", "nbytes_to_read", "whole_read", "reads"]
 
 

@@ -7,8 +7,8 @@ follows the lengths segment by segment, so a marker-like byte pair inside
 another segment (for example in a comment) is never mistaken for a segment.
 
 A header may be of any size.  Most end within a few segments; only rows that
-are still walking after :data:`FIRST_SEGMENTS` go on for as many as their bytes
-can hold.  Fields are sliced from the content where it was read: file bodies
+are still walking after :data:`FIRST_SEGMENTS` go on, in bouts, for as many as their
+bytes can hold.  Fields are sliced from the content where it was read: file bodies
 are never shuffled.
 """
 
@@ -26,10 +26,15 @@ from rasterlake.sources import kernels, versioned
 FIRST_SEGMENTS = 64
 PROGRESSION_NAMES = ["LRCP", "RLCP", "RPCL", "PCRL", "CPRL"]
 
+# Largest width or height of an image that the catalogue takes.
+MAX_EXTENT = (1 << 31) - 1
+TOO_LARGE = "too_large"
+
 SOC, SOT = 0xFF4F, 0xFF90
 SIZ, COD, TLM, ATK = 0xFF51, 0xFF52, 0xFF55, 0xFF79
 
-_WALK = "struct<pos:int,state:string,segs:array<struct<m:int,pos:int,len:int>>>"
+_SEGMENTS = "array<struct<m:int,pos:int,len:int>>"
+_WALK = f"struct<data:binary,pos:int,state:string,segs:{_SEGMENTS}>"
 
 
 def read_codestream_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -38,23 +43,27 @@ def read_codestream_folder(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
-def _walk(content: Column, start: Column, steps: Column) -> Column:
-    """Follow at most one segment per element of ``steps`` from the state ``start``."""
-    nbytes = F.length(content)
+def _walk(start: Column, steps: Column) -> Column:
+    """Follow at most one segment per element of ``steps`` from the state ``start``.
+
+    The state carries the content along: reading a field of the row instead would copy
+    the whole content every time.
+    """
 
     def step(acc: Column, _i: Column) -> Column:
-        pos = acc["pos"]
+        content, pos = acc["data"], acc["pos"]
         marker, length = uint_at(content, pos, 2), uint_at(content, pos + 2, 2)
         state = (
             F.when(marker.isNull(), F.lit("truncated"))
             .when(marker == SOT, F.lit("ok"))
             .when(marker < 0xFF00, F.lit("bad_marker"))
-            .when(length.isNull() | (length < 2) | (pos + 2 + length > nbytes), F.lit("truncated"))
+            .when(length.isNull() | (length < 2) | (pos + 2 + length > F.length(content)), F.lit("truncated"))
             .otherwise(F.lit("walking"))
         )
         here = F.struct(marker.cast("int").alias("m"), pos.alias("pos"), length.cast("int").alias("len"))
         read_later = (state == "walking") & marker.isin(SIZ, COD, TLM, ATK)
         moved = F.struct(
+            content.alias("data"),
             F.when(state == "walking", pos + 2 + length).otherwise(pos).cast("int").alias("pos"),
             state.alias("state"),
             F.when(read_later, F.array_append(acc["segs"], here)).otherwise(acc["segs"]).alias("segs"),
@@ -70,16 +79,25 @@ def with_walk(files: DataFrame, content: str = "content") -> DataFrame:
     ``state`` ends as 'ok' (reached SOT at ``pos``), 'truncated' (ran past the
     bytes) or 'bad_marker' (a segment does not start with FF).
     """
-    data = F.col(content)
-    start = F.struct(F.lit(2).alias("pos"), F.lit("walking").alias("state"), F.array().alias("segs")).cast(_WALK)
-    start = F.when(uint_at(data, 0, 2) == SOC, start)
-    few = _walk(data, start, F.sequence(F.lit(1), F.lit(FIRST_SEGMENTS)))
-    first = files.select("*", evaluated_once(few).alias("_first"))
-    unfinished = F.col("_first.state") == "walking"
-    none = F.array().cast("array<int>")
-    rest = F.when(unfinished, F.sequence(F.lit(1), F.ceil(F.length(data) / 4).cast("int"))).otherwise(none)
-    walked = evaluated_once(_walk(data, F.col("_first"), rest)).alias("_walk")
-    return first.select("*", walked).drop("_first")
+    data, none = F.col(content), F.array().cast("array<int>")
+    # So many bouts of so many segments reach the end of the bytes, and neither list is long.
+    bout = F.sequence(F.lit(1), F.ceil(F.sqrt(F.length(data) / 4)).cast("int"))
+
+    def while_walking(walk: Column, steps: Column) -> Column:
+        return F.when(walk["state"] == "walking", steps).otherwise(none)
+
+    start = F.struct(
+        data.alias("data"), F.lit(2).alias("pos"), F.lit("walking").alias("state"), F.array().alias("segs")
+    ).cast(_WALK)
+    few = _walk(start, F.sequence(F.lit(1), F.lit(FIRST_SEGMENTS)))
+    # A list of one holds the state after the first segments, so that it is computed once.
+    walked = F.aggregate(
+        F.array(few), start, lambda _start, first: F.aggregate(
+            while_walking(first, bout), first, lambda acc, _i: _walk(acc, while_walking(acc, bout))
+        ),
+        lambda end: F.struct(end["pos"].alias("pos"), end["state"].alias("state"), end["segs"].alias("segs")),
+    )
+    return files.select("*", evaluated_once(F.when(uint_at(data, 0, 2) == SOC, walked)).alias("_walk"))
 
 
 def _segments(marker: int) -> Column:
@@ -133,6 +151,7 @@ def scan(files: DataFrame, content: str = "content") -> DataFrame:
     walked = with_walk(files, content).select("*", siz["pos"].alias("_siz"), cod["pos"].alias("_cod"))
     ps, pc = F.col("_siz"), F.col("_cod")
     depth = uint_at(data, ps + 40, 1)
+    width, height = (uint_at(data, ps + at, 4) - uint_at(data, ps + at + 8, 4) for at in (6, 10))
     reason = (
         F.when(data.isNull() | (F.length(data) == 0), F.lit("empty"))
         .when(F.col("_walk").isNull(), F.lit("not_codestream"))
@@ -140,11 +159,12 @@ def scan(files: DataFrame, content: str = "content") -> DataFrame:
         .when(ps.isNull(), F.lit("missing_siz"))
         .when(pc.isNull(), F.lit("missing_cod"))
         .when(siz["len"] < 41, F.lit("truncated"))
+        .when(F.greatest(width, height) > MAX_EXTENT, F.lit(TOO_LARGE))
     )
     return walked.select(
         "*",
-        (uint_at(data, ps + 6, 4) - uint_at(data, ps + 14, 4)).cast("int").alias("width"),
-        (uint_at(data, ps + 10, 4) - uint_at(data, ps + 18, 4)).cast("int").alias("height"),
+        width.try_cast("int").alias("width"),
+        height.try_cast("int").alias("height"),
         uint_at(data, ps + 38, 2).cast("int").alias("num_components"),
         (depth.bitwiseAND(127) + 1).cast("int").alias("bit_depth"),
         (depth >= 128).alias("is_signed"),
@@ -162,7 +182,8 @@ def scan(files: DataFrame, content: str = "content") -> DataFrame:
 
 
 def accepted(files: DataFrame, content: str = "content") -> DataFrame:
-    return scan(files, content).filter(F.col("reason").isNull())
+    """Scanned rows with a whole header, even of images that are too large for the catalogue."""
+    return scan(files, content).filter(F.col("reason").isNull() | (F.col("reason") == TOO_LARGE))
 
 
 def split_scan(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -222,11 +243,12 @@ def size_header(files: DataFrame) -> DataFrame:
 
 
 def _with_kernel(scanned: DataFrame, content: str) -> DataFrame:
-    """Add ``_kernel``, the decoded lifting kernel that the coding segment names by number (from 2 on)."""
+    """Add the lifting kernel that the coding segment names by number (from 2 on): ``_segment`` and, decoded, ``_kernel``."""
     data = F.col(content)
     named = F.filter(_segments(ATK), lambda s: uint_at(data, s["pos"] + 5, 1) == F.col("transform"))
     segment = F.when(F.col("transform") >= 2, F.get(named, 0))
-    kernel = kernels.lifting_kernel(bytes_at(data, segment["pos"] + 4, segment["len"] - 2))
+    scanned = scanned.withColumn("_segment", bytes_at(data, segment["pos"] + 4, segment["len"] - 2))
+    kernel = kernels.lifting_kernel(F.col("_segment"))
     decoded = F.when(F.col("_kernel.steps").isNotNull(), F.col("_kernel"))
     return scanned.withColumn("_kernel", kernel).withColumn("_kernel", decoded)
 
@@ -269,6 +291,12 @@ def file_kernels(headers: DataFrame) -> DataFrame:
     )
 
 
+def reversible_segments(headers: DataFrame) -> DataFrame:
+    """``path`` and ``segment``, the described kernel's own bytes, of accepted headers whose kernel is reversible."""
+    described = _with_kernel(accepted(headers, "header"), "header").filter(F.col("_kernel.reversible"))
+    return described.select("path", F.col("_segment").alias("segment"))
+
+
 def with_found_index(scanned: DataFrame, content: str = "content") -> DataFrame:
     """Add ``_at`` and ``_count``: the length index as a byte-scanning reader finds it.
 

@@ -21,6 +21,10 @@ def decode_kernel(payload: bytes | None) -> dict | None:
     Two bytes of flags hold the number format, whether the kernel is reversible
     and whether its first step updates.  A predict-only kernel is reversible and
     has updates that change nothing, so its low band is an exact subsample.
+
+    ``first`` is 1 if the first step of a rebuild changes odd positions.  ``mirrored`` lines go on
+    beyond their ends in reverse; others repeat the last value of the same parity.  Steps
+    that are not ``symmetric`` begin ``offset`` pairs further on.
     """
     if payload is None or len(payload) < 2:
         return None
@@ -42,19 +46,21 @@ def decode_kernel(payload: bytes | None) -> dict | None:
         if not reversible:
             take(number)  # scaling factor
         for i in range(take("B")):
-            if not symmetric:
-                take("b")  # offset of the step
+            offset = 0 if symmetric else take("b")
             exponent, residue = (take("B"), float(take(number))) if reversible else (None, None)
             coefs = [float(take(number)) for _ in range(take("B"))]
             kind = "update" if (i + first) % 2 == 0 else "predict"
-            steps.append({"kind": kind, "exponent": exponent, "residue": residue, "coefs": coefs})
+            steps.append({"kind": kind, "exponent": exponent, "residue": residue, "coefs": coefs, "offset": offset})
     except struct.error:
         return None
     idle = all(
         not any(s["coefs"]) and math.floor(s["residue"] / 2 ** s["exponent"]) == 0
         for s in steps if reversible and s["kind"] == "update"
     )
-    return {"reversible": reversible, "predict_only": reversible and idle, "steps": steps}
+    return {
+        "reversible": reversible, "predict_only": reversible and idle, "steps": steps,
+        "symmetric": symmetric, "mirrored": bool(flags >> 14 & 1), "first": first,
+    }
 
 
 def lifting_kernel(payload: Column) -> Column:
@@ -62,6 +68,9 @@ def lifting_kernel(payload: Column) -> Column:
 
     def decoded(payloads: pd.Series) -> pd.DataFrame:
         rows = [decode_kernel(p) or {} for p in payloads]
+        for row in rows:
+            for step in row.get("steps", ()):
+                del step["offset"]
         fields = ("reversible", "predict_only", "steps")
         return pd.DataFrame({k: [r.get(k) for r in rows] for k in fields}, dtype=object)
 

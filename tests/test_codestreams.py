@@ -234,3 +234,39 @@ def test_page_scan_moves_no_file_bodies(spark, small):
     plan = cs.scan_pages(files, pages)._jdf.queryExecution().executedPlan().toString()
     shuffled = [line for line in plan.splitlines() if "Exchange" in line]
     assert shuffled and not any("content" in plan.splitlines()[plan.splitlines().index(line) + 1] for line in shuffled)
+
+
+def test_images_beyond_the_catalogue_and_endless_headers_stop_no_scan(spark):
+    wide, gray = (1 << 32) - 1, [(8, False, 1, 1)]
+    files = _files(spark, {
+        "wide.j2c": codestream(siz(wide, 5, gray), cod(2)),
+        "tall.j2c": codestream(siz(5, 1 << 31, gray), cod(2)),
+        "largest.j2c": codestream(siz((1 << 31) - 1, 5, gray), cod(2)),
+        "endless.j2c": codestream(siz(4, 5, gray), *[comment(b"")] * 2000, cod(3), tail=b"\0" * 5_000_000),
+        "cut.j2c": SOC + siz(4, 5, gray) + comment(b"") * 2000,
+    })
+    good, bad = cs.scan_codestreams(files)
+    assert {r.path: (r.width, r.levels) for r in good.collect()} == {
+        "largest.j2c": ((1 << 31) - 1, 2), "endless.j2c": (4, 3)
+    }
+    assert {r.path: r.reason for r in bad.collect()} == {
+        "wide.j2c": "too_large", "tall.j2c": "too_large", "cut.j2c": "truncated"
+    }
+    assert {r.path: r.width for r in cs.size_header(files).collect()}["wide.j2c"] == wide
+
+
+def test_reduced_codestreams_are_cut_after_the_parts_they_need(spark):
+    head = [siz(40, 30, [(8, False, 1, 1)]), cod(2)]
+    indexed = codestream(*head, tlm([20, 30, 50]), tail=b"\1" * 98)
+    plain = codestream(*head, tail=b"\1" * 98)
+    files = _files(spark, {"a.j2c": indexed, "b.j2c": plain, "c.tif": b"II" + indexed})
+    pages = spark.createDataFrame(
+        [("c.tif", 0, 34712, 2, len(indexed))], "path string, page int, compression int, byte_offset bigint, nbytes bigint"
+    )
+    entries = cs.with_found_index(cs.archive_entries(files, pages), "extent")
+    start = indexed.index(SOT)
+    for level, parts in ((0, 100), (1, 50), (7, 20)):
+        cut = {r.path: r for r in reads.cut_codestreams(entries, "extent", level).collect()}
+        assert cut["a.j2c"].content == cut["c.tif"].content == indexed[: start + parts] + b"\xff\xd9"
+        assert cut["b.j2c"].content == plain[:-2] + b"\xff\xd9" and cut["b.j2c"].whole_read
+        assert cut["a.j2c"].level == min(level, 2)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,7 +13,9 @@ from rasterlake import schema
 from rasterlake.jobs import reports, wavelets
 from rasterlake.operators import pyramid
 from rasterlake.operators.lifting import KERNEL_CODES
+from tests.test_codestreams import cod, codestream, seg, siz
 from tests.test_lifting import model_forward
+from tests.test_signalled import REV53
 
 STEPS = {
     "rev12": [("predict", -1.0)], "rev13": [("predict", -0.5), ("update", 0.0)],
@@ -123,3 +126,61 @@ def test_write_requests_are_applied(spark, odd):
     assert per_image.count() > 0 and per_image.filter("n > 1").count() == 0
     keys = found.select(*pyramid.BAND_KEYS)
     assert keys.count() == keys.distinct().count()
+
+
+def test_smallest_kernel_by_a_plain_estimate(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    mask = np.zeros((1, 13, 16), int)
+    mask[0, 2:7, 4:6] = 9
+    images = {1: ("rev53", 2, 8, mask, None), 2: ("rev12", 1, 8, rng.integers(0, 99, (2, 9, 7)), None)}
+    found = {}
+    for r in wavelets.recommend_kernel(spark, archive(spark, tmp_path, images)).collect():
+        found.setdefault(r.image_id, {})[r.kernel] = r.bits, r.best
+    for image_id, (_, levels, _, values, _) in images.items():
+        expected = {}
+        for kernel in ("rev53", "rev13", "rev12"):
+            seen = Counter()
+            for c, component in enumerate(values):
+                q = model_pyramid(component, kernel, levels)
+                for (level, band, v, u), value in q.items():
+                    near = sum(q.get((level, band, *at), 0) != 0 for at in ((v, u - 1), (v - 1, u)))
+                    seen[(c, level, band, near), int(abs(value)).bit_length()] += 1
+            alike = Counter()
+            for (context, _), n in seen.items():
+                alike[context] += n
+            expected[kernel] = sum(n * (m - np.log2(n / alike[context])) for (context, m), n in seen.items())
+        least = min(expected.values()) * (1 + 1e-6)
+        assert {k: best for k, (_, best) in found[image_id].items()} == {k: b <= least for k, b in expected.items()}
+        assert {k: bits for k, (bits, _) in found[image_id].items()} == pytest.approx(expected)
+
+
+def test_tiles_put_together_give_every_level(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    images = {1: ("rev53", 2, 8, rng.integers(0, 256, (2, 11, 18)), None), 2: ("irv97", 0, 8, rng.integers(0, 256, (1, 3, 5)), None)}
+    levels = {}
+    for t in wavelets.export_viewer_tiles(spark, archive(spark, tmp_path, images), 4).collect():
+        part = np.array(t["values"]).reshape(t.height, t.width)
+        assert max(part.shape) <= 4
+        for (y, x), v in np.ndenumerate(part):
+            assert levels.setdefault((t.image_id, t.level, t.c), {}).setdefault((4 * t.ty + y, 4 * t.tx + x), v) == v
+    assert set(levels) == {(1, level, c) for level in range(3) for c in range(2)} | {(2, 0, 0)}
+    for (image_id, level, c), found in levels.items():
+        expected = images[image_id][3][c]
+        if level:
+            model = model_pyramid(expected, "rev53", level)
+            assert found == {k[2:]: min(255, max(0, v)) for k, v in model.items() if k[1] == "LL"}
+        else:
+            assert found == dict(np.ndenumerate(expected))
+
+
+def test_a_described_5_3_kernel_leaves_the_detail_of_the_built_in_one(spark, tmp_path):
+    root = archive(spark, tmp_path, {1: ("rev53", 2, 8, np.random.default_rng(6).integers(0, 256, (1, 4, 9)), None)})
+    rev53 = seg(0xFF79, REV53[:1] + b"\3" + REV53[2:])
+    headers = [("a", codestream(siz(4, 4, [(8, False, 1, 1)]), cod(1, transform=3), rev53, tail=b"")),
+               ("plain", codestream(siz(4, 4, [(8, False, 1, 1)]), cod(1), tail=b""))]
+    spark.createDataFrame([(p, bytearray(h)) for p, h in headers], "path string, header binary").write.parquet(
+        f"{root}/kernel_headers.parquet"
+    )
+    details = [r.value for r in wavelets.dwt1d_rev53(spark, root).filter("band = 'H'").collect()]
+    found = [tuple(r) for r in wavelets.compare_file_kernels(spark, root).collect()]
+    assert found == [("a", len(details), sum(v != 0 for v in details), sum(map(abs, details)))]
