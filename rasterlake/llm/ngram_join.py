@@ -10,6 +10,9 @@ similar sets must be equal.  Which segments are indexed follows from cost:
   first ``d + 1`` of each side have one in common, and the rest need no index.
 - In short texts segments say little.  There fewer and longer ones are taken and each
   is also indexed without any one of its elements, which bridges two differences.
+- What two sets share may be a segment of which nothing is left, which any two sets can
+  have in common.  Such a segment is not indexed.  Both sets have it, so both are also
+  hashed into segments anew, until one with content must be among those they share.
 
 Equal signatures only make candidates.  They join texts to groups, in which all pairs
 are compared exactly by counting shared shingles.  Large groups are cut into blocks and
@@ -37,6 +40,7 @@ SPARE_SEGMENTS = 1.2
 COLLISION_COST = 32.0  # of a signature without any element, in signatures; halves with each element
 BLOCK_SHINGLES = 1 << 20
 SIGNATURES_PER_BUCKET = 1 << 19
+ATTEMPTS = 16  # at segments with content, of which nearly all sets need one or two
 TEXTS_AT_ONCE = 2048  # whose signatures are held together
 _U = np.uint64
 
@@ -61,6 +65,25 @@ def scheme(band: int, percent: int) -> tuple[int, bool]:
     return (bridged, True) if apart and cost_bridged < cost_exact else (exact, False)
 
 
+def _segment_signatures(
+    shingles: np.ndarray, segments: int, bridged: bool, apart: int, salt: np.uint64
+) -> tuple[np.ndarray, bool]:
+    """Signatures of the segments with content, and whether one without content would be needed too."""
+    segment = mix(shingles ^ salt) % _U(segments)
+    order = np.argsort(segment, kind="stable")
+    segment, value = segment[order], mix(shingles[order])
+    first = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
+    sums, sizes = np.add.reduceat(value, first), np.diff(np.append(first, len(segment)))
+    own = mix(segment[first] * _U(1 << 20) + salt)
+    whole = mix(sums ^ own)
+    if bridged:
+        more = np.repeat(sizes, sizes) > 1
+        less = mix((np.repeat(sums, sizes) - value) ^ np.repeat(own, sizes))[more]
+        return np.append(whole, less), len(first) < segments or not more.all()
+    kept = np.lexsort((whole, -sizes))[: apart + 1]
+    return whole[kept], len(kept) <= apart
+
+
 def signatures(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Signatures of a set; two sets of at least ``percent`` similarity share one."""
     n, out = len(shingles), []
@@ -73,23 +96,13 @@ def signatures(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
             break
         segments, bridged = scheme(at, percent)
         apart = (n + min(largest, band_start(at + 1, percent) - 1)) * (100 - percent) // (100 + percent)
-        segment = mix(shingles ^ _U(77)) % _U(segments)
-        order = np.argsort(segment, kind="stable")
-        segment, value = segment[order], mix(shingles[order])
-        first = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
-        sums, sizes = np.add.reduceat(value, first), np.diff(np.append(first, n))
-        salt = mix(segment[first] * _U(1 << 20) + _U(at))
-        if bridged:
-            whole = mix(sums ^ salt)
-            less = mix((np.repeat(sums, sizes) - value) ^ np.repeat(salt, sizes))
-            # A segment without elements is what is left of a segment of one.
-            empty = np.setdiff1d(np.arange(segments, dtype=_U), segment[first])
-            out += [whole, less, mix(mix(empty * _U(1 << 20) + _U(at)))]
-            continue
-        found = mix(sums ^ salt)
-        kept = np.lexsort((found, -sizes))[: apart + 1]
-        out.append(found[kept])
-        if len(kept) <= apart:  # empty segments are needed too; one signature stands for all of them
+        for attempt in range(ATTEMPTS):
+            salt = _U(at * ATTEMPTS + attempt + 77)
+            found, lacking = _segment_signatures(shingles, segments, bridged, apart, salt)
+            out.append(found)
+            if not lacking:
+                break
+        else:  # one signature stands for all segments without content
             out.append(mix(np.array([at], _U)))
     return distinct(np.concatenate(out))
 

@@ -103,3 +103,24 @@ def test_components_of_a_long_chain_and_a_star(spark):
     found = connected_components(spark.createDataFrame(chain, "a bigint, b bigint")).collect()
     wanted = {i: 100 for i in range(100, 161)} | {i: 7 for i in range(200, 260)} | {7: 7, 5: 5}
     assert {r.id: r.root for r in found} == wanted and len(found) == len(wanted)
+
+
+def test_short_unrelated_sets_share_no_signature():
+    rng = np.random.default_rng(5)
+    owners = defaultdict(int)
+    for size in range(1, 30):
+        for _ in range(300):
+            for mark in ngram_join.signatures(rng.integers(0, 2**63, size).astype(np.uint64)).tolist():
+                owners[mark] += 1
+    assert max(owners.values()) == 1
+
+
+def test_similar_sets_share_a_signature():
+    rng = np.random.default_rng(6)
+    for _ in range(4000):
+        size = int(rng.integers(5, 50))
+        drawn = rng.integers(0, 2**63, size + 12).astype(np.uint64)
+        a, b = drawn[:size], drawn[int(rng.integers(0, size // 5 + 1)) : size + int(rng.integers(0, size // 5 + 1))]
+        both, either = len(np.intersect1d(a, b)), len(np.union1d(a, b))
+        if 100 * both >= 80 * either:
+            assert len(np.intersect1d(ngram_join.signatures(a), ngram_join.signatures(b)))
