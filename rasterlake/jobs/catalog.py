@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rasterlake.functions.dtype import dtype_name
 from rasterlake.jobs import common
-from rasterlake.operators import order
+from rasterlake.operators import order, packets
 from rasterlake.operators.raster import level_shapes as _level_shapes
 from rasterlake.plans import reads, requests as req
 from rasterlake.session import fresh_path
@@ -105,6 +105,11 @@ def progression_rank(spark: SparkSession, root: str) -> DataFrame:
     return ranked.drop("nbytes")
 
 
+def packet_order(spark: SparkSession, root: str) -> DataFrame:
+    """Packets of every catalogued codestream in delivery order, derived from its header."""
+    return packets.packet_order(common.catalogue(spark, root))
+
+
 def divide_parts(
     spark: SparkSession, root: str, at_resolutions: bool | None = None, at_components: bool = False
 ) -> DataFrame:

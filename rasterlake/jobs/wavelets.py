@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rasterlake.functions.shapes import ceil_shift, coarsest_level, pow2
@@ -369,6 +369,79 @@ def qstep_sweep(spark: SparkSession, root: str, steps: tuple[float, ...] = DEFAU
     return mse.select("image_id", "step", "mse", (F.col("mse") > prev).alias("rises"))
 
 
+STEP_EXPONENTS = 160  # quantiser steps to choose from are 2^(-k/4) for k up to this
+TRIALS = 5  # steps tried at once within an interval
+
+
+def _step(exponent: Column) -> Column:
+    return F.pow(F.lit(2.0), -exponent / 4)
+
+
+def tune_quantiser_steps(spark: SparkSession, root: str, max_mse: float = 1e-4) -> DataFrame:
+    """A quantiser step for every component of 9/7 images that keeps an error limit which the next larger one breaks.
+
+    The steps of all components are searched together: each pass tries some within the
+    interval that is left of each component, and components whose step is found drop
+    out.  Without a step that keeps the limit all values are null.
+    """
+    if not max_mse > 0:
+        raise ValueError(f"the error limit must be above 0, got {max_mse}")
+    info = common.image_info(common.catalogue(spark, root).filter(F.col("cod.kernel") == "irv97"))
+    info = info.filter(F.col("levels").between(0, 32))
+    raster = common.stored_raster(spark, root, info, carry=("kcode", "levels", "bit_depth"))
+    raster = raster.withColumn("v", F.col("v") / pow2(F.col("bit_depth")).cast("double"))
+    coeffs = pyramid.decompose(raster, common.max_levels(info), ["irv97"])
+    n = TRIALS + 2
+
+    def errors(tried: DataFrame) -> DataFrame:
+        """``tested``, the error of each exponent in ``tried``; each has a component of its own meanwhile."""
+        each = coeffs.join(broadcast_if_small(tried), ["image_id", "c"]).select("*", F.posexplode("ks").alias("_at", "_k"))
+        quantised = each.withColumns({
+            "c": F.col("c") * n + F.col("_at"),
+            "q": dequantize_value(quantize_index(F.col("q"), _step(F.col("_k"))), _step(F.col("_k"))),
+        }).drop("ks", "_at", "_k")
+        rebuilt = pyramid.reconstruct(quantised, info, 0, kernels=["irv97"], dense=True).withColumns(
+            {"_at": F.pmod("c", F.lit(n)), "c": F.floor(F.col("c") / n).cast("int")}
+        )
+        mse = rebuilt.join(raster.select("image_id", "c", "y", "x", "v"), ["image_id", "c", "y", "x"]).groupBy(
+            "image_id", "c", "_at"
+        ).agg(F.avg(F.pow(F.col("w") - F.col("v"), 2)).alias("mse"))
+        return mse.join(tried, ["image_id", "c"]).groupBy("image_id", "c").agg(
+            F.collect_list(F.struct(F.get("ks", F.col("_at")).alias("k"), "mse")).alias("tested")
+        )
+
+    def between(low: Column, high: Column) -> Column:
+        inner = F.array(*(low + F.floor((high - low) * i / (TRIALS + 1)).cast("int") for i in range(1, TRIALS + 1)))
+        return F.filter(F.array_distinct(inner), lambda k: (k > low) & (k < high))
+
+    # ``ends`` holds the step that keeps the limit last, behind the next larger one tried, if any.
+    ends, found = F.col("ends"), []
+    first, last = F.lit(0), F.lit(STEP_EXPONENTS)
+    open_parts = raster.select("image_id", "c").distinct().select(
+        "image_id", "c", F.array().cast("array<struct<k:int,mse:double>>").alias("ends"),
+        F.concat(F.array(first, last), between(first, last)).alias("ks"),
+    )
+    open_parts = store(open_parts, "steps")
+    while not open_parts.isEmpty():
+        tested = open_parts.join(errors(open_parts.select("image_id", "c", "ks")), ["image_id", "c"])
+        tested = tested.withColumn("tested", F.array_sort(F.concat("ends", "tested")))
+        keeps = F.array_position(F.transform("tested", lambda t: t["mse"] <= max_mse), True).cast("int")
+        lasts = F.element_at("tested", -1)["mse"] <= max_mse
+        ends_now = F.when(lasts, F.slice("tested", F.greatest(keeps - 1, F.lit(1)), F.least(keeps, F.lit(2))))
+        state = tested.select("image_id", "c", ends_now.alias("ends")).withColumn(
+            "ks", F.when(F.size(ends) == 2, between(F.get(ends, F.lit(0))["k"], F.get(ends, F.lit(1))["k"]))
+        )
+        state = store(state, "steps")
+        is_open = F.coalesce(F.size("ks") > 0, F.lit(False))
+        found.append(state.filter(~is_open))
+        open_parts = state.filter(is_open)
+    best = F.element_at(ends, -1)
+    return reduce(DataFrame.unionByName, found or [open_parts]).select(
+        "image_id", "c", _step(best["k"]).alias("step"), best["mse"].alias("mse"),
+        F.when(F.size(ends) == 2, F.get(ends, F.lit(0))["mse"]).alias("mse_above"),
+    )
+
+
 def label_visibility_by_level(spark: SparkSession, root: str) -> DataFrame:
     """Up to which reduced level each label of a predict-only mask can be seen, and how often there.
 
