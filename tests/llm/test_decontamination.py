@@ -54,3 +54,23 @@ def test_rows_and_spans(spark):
         assert [shouted[r.start : r.end] for r in found if r.doc_id == 1] == [shouted[7:-5]] * 2
     assert leaks.leaks(docs.limit(0), bench).count() == 0
     assert leaks.leaks(docs, bench.limit(0)).count() == 0
+
+
+def test_short_passages_are_found_word_for_word(spark):
+    items = [(1, "What is the sum?"), (2, "yes"), (None, "what  is the SUM?")]
+    bench = spark.createDataFrame(items, "item_id bigint, text string")
+    texts = ["He asked: (what is\nthe sum?)", "Somewhat is the sum?", "yes", "What is the sum?x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = leaks.leaks(docs, bench).collect()
+    assert sorted((r.doc_id, r.item_id or 0) for r in found) == [(0, 0), (0, 1)]
+    assert {texts[0][r.start : r.end] for r in found} == {"(what is\nthe sum?)"}
+    assert {r.doc_id for r in leaks.leaks(docs, bench, least_words=1).collect()} == {0, 2}
+
+
+def test_many_passages_with_one_beginning(spark):
+    rng = np.random.default_rng(3)
+    start = "Which of the following statements is "
+    items = [(i, start + _prose(rng, 9)) for i in range(300)]
+    page = " ".join([start + _prose(rng, 9) for _ in range(40)] + [items[5][1].replace("an", "en", 1)] * 2)
+    index = leaks.PassageIndex.build(items)
+    assert [index.item_ids[f[0]] for f in index.search(leaks.codes(leaks.normal(page)))] == [5, 5]
