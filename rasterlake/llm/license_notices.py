@@ -98,7 +98,8 @@ def _creative_commons_names() -> list[tuple[str, str]]:
 
 # Names by which a short notice calls a licence, as patterns in which a space stands for any separators.
 # The first that fits counts.  A family whose version is not told has an identifier of its own.
-NAMES = tuple((name, pattern.replace(" ", _GAP)) for name, pattern in (
+# "Licence" is as good as "license".
+NAMES = tuple((name, pattern.replace("license", "licen[sc]e").replace(" ", _GAP)) for name, pattern in (
     ("Apache-2.0", "apache(?: software)?(?: license)?" + _version("2.0")),
     ("LicenseRef-Apache", "apache(?: software)?"),
     ("BSD-2-Clause", "(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd|freebsd)"),

@@ -33,7 +33,7 @@ SIGNAL = re.compile(r"licen[sc]|permission|redistribut|domain", re.I)
 SIGNAL_WORD = re.compile(r"licen[sc]|permission|redistribut|domain")
 
 _NAME = "|".join(f"(?P<n{i}>{pattern})" for i, (_, pattern) in enumerate(NAMES))
-NAMED = re.compile(rf"(?:{_NAME})(?![^\W_])(?P<noun>[\W_]+licenses?\b)?", re.I)
+NAMED = re.compile(rf"(?:{_NAME})(?![^\W_])(?P<noun>[\W_]+licen[sc]es?\b)?", re.I)
 NAMED_LICENSED = re.compile(rf"(?<![^\W_])(?:{_NAME})[\s-]+licen[sc]ed\Z", re.I)
 # Names that are also other things; they count beside the word licence only.
 SHARED_NAMES = {"MIT", "ISC", "Zlib", "LicenseRef-Apache", "LicenseRef-BSD"}
@@ -140,7 +140,7 @@ def find_notices(text: str, least: float = COVERAGE) -> list[tuple[str, int, int
     if not named and not SIGNAL.search(text):
         return []
     spans = [m.span() for m in WORD.finditer(text)]
-    words = [text[a:b].lower() for a, b in spans]
+    words = [text[a:b].lower().replace("licence", "license") for a, b in spans]
     signals = [i for i, w in enumerate(words) if SIGNAL_WORD.search(w)]
     found = set()
     for name, start, end in named:

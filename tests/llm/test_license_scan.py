@@ -49,6 +49,9 @@ def test_each_notice_is_found_rewrapped_twice_in_prose(name, text):
     ("You may share it under the GNU LGPL, version 2.1 or later", ["LGPL-2.1-or-later"]),
     ("Photos are available under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
     ('license = "MIT"', ["MIT"]),
+    ("Released under the MIT licence.", ["MIT"]),
+    ("Distributed under the Apache licence, version 2.0.", ["Apache-2.0"]),
+    ("It is offered under the GNU General Public Licence, version 3.", ["GPL-3.0-only"]),
     ("an MIT-licensed parser", ["MIT"]),
     ("# SPDX-License-Identifier: BSD-2-Clause\nimport os", ["BSD-2-Clause"]),
     ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */",
@@ -59,6 +62,11 @@ def test_short_notices_count_in_any_wording(text, names):
     assert [f[0] for f in license_scan.find_notices(text)] == names
 
 
+def test_long_notices_count_in_british_spelling():
+    text = next(text for name, text in NOTICES if name == "GPL-3.0-or-later").replace("License", "Licence")
+    assert [f[::3] for f in license_scan.find_notices(text)] == [("GPL-3.0-or-later", 1.0)]
+
+
 def test_other_texts_are_left_alone():
     assert license_scan.find_notices("He lost his fishing license and asked for permission to work under the bridge.") == []
 
@@ -68,5 +76,5 @@ def test_odd_rows(spark):
             (None, "Licensed under CC BY-NC 4.0.")]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id bigint, text string, license string")
     found = license_scan.scan(docs).collect()
-    assert sorted((r.doc_id or 0, r.license) for r in found) == [(0, "CC-BY-NC-4.0"), (3, "MIT")]
+    assert sorted((r.doc_id or 0, r.license) for r in found) == [(0, "CC-BY-NC-4.0"), (3, "MIT"), (3, "MIT")]
     assert license_scan.scan(docs.limit(0)).count() == 0
