@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rasterlake.jobs import common
 from rasterlake.session import checkpoint_dir, store
+from rasterlake.sources.tables import arriving_table
 from rasterlake.streaming import jobs as sj
 
 
@@ -22,7 +23,8 @@ def _scratch(spark: SparkSession, name: str) -> str:
 def stream_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Header catalogue built incrementally from the codestreams table read as a stream."""
     base = _scratch(spark, "stream-catalog")
-    sj.stream_catalog(spark, root, f"{base}/out", f"{base}/checkpoint", fmt="parquet", glob="codestreams.parquet")
+    source = arriving_table(root, "codestreams")
+    sj.stream_catalog(spark, source, f"{base}/out", f"{base}/checkpoint", fmt="parquet")
     return sj.streamed_catalog(spark, f"{base}/out")
 
 

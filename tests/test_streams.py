@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from rasterlake.jobs import common
+from rasterlake.jobs import common, streams
 from rasterlake.operators import pyramid
 from rasterlake.plans import reads
 from rasterlake.sources import arrays, versioned
@@ -94,3 +95,17 @@ def test_uploads_are_encoded_once_whatever_the_batches(spark, odd, scratch_dir):
     _same(sj.streamed_coeffs(spark, out), pyramid.decompose(raster, 5, ["rev53"]).drop("kcode").withColumn("q", F.col("q").cast("bigint")))
     quarantined = versioned.read_batches(spark, out, "quarantine")
     assert quarantined.count() == bad.select("image_id").distinct().count() > 0
+
+
+STREAMED = {
+    streams.stream_catalog: ["codestreams"],
+}
+
+
+@pytest.mark.parametrize("job", STREAMED)
+def test_streamed_tables_may_be_folders_of_files(spark, small, scratch_dir, job):
+    for name in STREAMED[job]:
+        common.table(spark, small, name).repartition(2).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    expected = job(spark, small)
+    assert not expected.isEmpty()
+    _same(job(spark, scratch_dir), expected)
