@@ -33,7 +33,7 @@ def stream_error_stats(spark: SparkSession, root: str) -> DataFrame:
     base = _scratch(spark, "stream-errors")
     cat = store(common.catalogue(spark, root))
     clean = store(common.clean(spark, root, cat))
-    sj.stream_error_stats(spark, root, clean, cat, f"{base}/out", f"{base}/checkpoint", glob="decoded.parquet")
+    sj.stream_error_stats(spark, arriving_table(root, "decoded"), clean, cat, f"{base}/out", f"{base}/checkpoint")
     return sj.streamed_error_stats(spark, f"{base}/out")
 
 
