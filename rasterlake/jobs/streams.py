@@ -48,5 +48,5 @@ def stream_read_plans(spark: SparkSession, root: str) -> DataFrame:
 def stream_encode_arrays(spark: SparkSession, root: str) -> DataFrame:
     """Pyramids of array uploads read as a stream, each upload once."""
     base = _scratch(spark, "stream-arrays")
-    sj.stream_encode_arrays(spark, root, f"{base}/out", f"{base}/checkpoint", glob="arrays.parquet")
+    sj.stream_encode_arrays(spark, arriving_table(root, "arrays"), f"{base}/out", f"{base}/checkpoint")
     return sj.streamed_coeffs(spark, f"{base}/out")
