@@ -40,8 +40,8 @@ def stream_error_stats(spark: SparkSession, root: str) -> DataFrame:
 def stream_read_plans(spark: SparkSession, root: str) -> DataFrame:
     """Read plans of requests read as a stream, one row per request id."""
     base = _scratch(spark, "stream-plans")
-    sj.stream_read_plans(spark, root, store(common.catalogue(spark, root)), f"{base}/out", f"{base}/checkpoint",
-                         glob="requests.parquet")
+    cat = store(common.catalogue(spark, root))
+    sj.stream_read_plans(spark, arriving_table(root, "requests"), cat, f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out")
 
 

@@ -100,6 +100,7 @@ def test_uploads_are_encoded_once_whatever_the_batches(spark, odd, scratch_dir):
 STREAMED = {
     streams.stream_catalog: ["codestreams"],
     streams.stream_error_stats: ["decoded", "samples", "images"],
+    streams.stream_read_plans: ["requests", "images"],
     streams.stream_encode_arrays: ["arrays"],
 }
 
