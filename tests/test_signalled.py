@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import struct
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from rasterlake.operators import signalled
 from rasterlake.operators.signalled import Lines, detail_by_kernel
 from rasterlake.sources.kernels import decode_kernel
 
@@ -75,3 +78,24 @@ def test_described_5_3_steps_leave_its_detail(spark):
     # Details: 9 - floor((3 + 4) / 2) = 6, 1 - 4 = -3 and 5 - 1 = 4.
     assert [tuple(r)[1:] for r in detail_by_kernel(lines, segments).collect()] == [(3, 3, 13)]
     assert detail_by_kernel(lines, segments.limit(0)).count() == 0
+
+
+def test_kernels_that_differ_in_spare_bytes_only_are_applied_once(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(signalled, "partial", lambda f, segments: sent.extend(segments) or partial(f, segments=segments))
+    lines = spark.createDataFrame([([3, 9, 4, 1],), ([1, 5],)], "values array<bigint>")
+    padded = [REV53 + bytes(n) for n in range(5)]
+    found = detail_by_kernel(lines, spark.createDataFrame([(bytearray(s),) for s in padded], "segment binary"))
+    assert sorted((bytes(r[0]), *r[1:]) for r in found.collect()) == [(s, 3, 3, 13) for s in padded]
+    assert len(sent) == 1
+
+
+def test_parts_hold_every_line_once(monkeypatch):
+    monkeypatch.setattr(signalled, "VALUES_AT_ONCE", 4)
+    lines = [[1, 2, 3], [], [4, 5], [6] * 9, [7], [], [8, 9]]
+    column = pa.array([[0], *lines], pa.list_(pa.int64())).slice(1)
+    parts = [(v.tolist(), n.tolist()) for v, n in signalled._parts(column)]
+    assert len(parts) > 2
+    assert [x for v, _ in parts for x in v] == [x for line in lines for x in line]
+    assert [n for _, lengths in parts for n in lengths] == list(map(len, lines))
+    assert all(len(v) == sum(n) for v, n in parts)
