@@ -38,6 +38,7 @@ def _largest_part(rows) -> int:
 def test_validated_samples(spark, small_tasks):
     samples, catalogue = _image(spark)
     assert _largest_part(ingest.clean_samples(samples, catalogue)) < MANY
+    assert _largest_part(ingest.classify_rows(samples, catalogue)) < MANY
 
 
 def test_values_out_of_range_make_others_conflict(spark):
