@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rasterlake import session
+from rasterlake.operators import pyramid
+from rasterlake.operators.raster import raster
 from rasterlake.sources import ingest
 
 SIDE = 64
@@ -14,7 +16,8 @@ MANY = 3 * SIDE * SIDE // 8  # rows of a part, at three times its fair share
 
 @pytest.fixture
 def small_tasks(monkeypatch):
-    monkeypatch.setattr(session, "ROWS_PER_TASK", SIDE * SIDE // 8)
+    for module in (session, pyramid):
+        monkeypatch.setattr(module, "ROWS_PER_TASK", SIDE * SIDE // 8)
 
 
 def _image(spark):
@@ -41,6 +44,19 @@ def test_validated_samples(spark, small_tasks):
     assert _largest_part(ingest.classify_rows(samples, catalogue)) < MANY
 
 
+def test_rasters_and_levels(spark, small_tasks):
+    samples, catalogue = _image(spark)
+    dense = raster(samples, catalogue, carry=("kcode", "levels"))
+    assert _largest_part(dense) < MANY
+    size = SIDE * SIDE
+    bands = pyramid.forward_level(dense.withColumn("w", F.col("v").cast("double")).drop("v"), size=size)
+    assert _largest_part(bands) < MANY
+    rows = pyramid._band_rows(bands.withColumnRenamed("w", "q"))
+    rebuilt = pyramid.inverse_level(rows, dense=True, size=size)
+    assert _largest_part(rebuilt) < MANY
+    assert rebuilt.filter("w != 7").isEmpty()
+
+
 def test_values_out_of_range_make_others_conflict(spark):
     _, catalogue = _image(spark)
     samples = spark.createDataFrame(
