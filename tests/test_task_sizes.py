@@ -65,3 +65,17 @@ def test_values_out_of_range_make_others_conflict(spark):
         "image_id bigint, c int, y int, x int, v bigint",
     )
     assert [tuple(r) for r in ingest.clean_samples(samples, catalogue).collect()] == [(1, 0, 0, 1, 6)]
+
+
+def _plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_settings_of_images_are_broadcast(spark):
+    samples, catalogue = _image(spark)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in _plan(ingest.clean_samples(samples, catalogue))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
