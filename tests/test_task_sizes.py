@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rasterlake import session
 from rasterlake.operators import pyramid
-from rasterlake.operators.raster import raster
+from rasterlake.operators.raster import POSITION, raster
 from rasterlake.sources import ingest
 
 SIDE = 64
@@ -79,3 +79,12 @@ def test_settings_of_images_are_broadcast(spark):
         assert "SortMergeJoin" not in _plan(ingest.clean_samples(samples, catalogue))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_many_parts_are_dealt_out_in_two_steps(spark, small_tasks, monkeypatch):
+    monkeypatch.setattr(session, "SORTLESS_PARTS", 4)
+    monkeypatch.setattr(session, "FULL_TASK", SIDE * SIDE // 16)
+    samples, _ = _image(spark)
+    counts = session.spread(samples, SIDE * SIDE, *POSITION).groupBy(*POSITION).count()
+    assert _plan(counts).count("Exchange hashpartitioning") == 2
+    assert _largest_part(counts) < MANY
