@@ -71,6 +71,14 @@ def _plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_samples_are_not_broadcast(spark, small_tasks):
+    samples, _ = _image(spark)
+    samples = session.store(samples)
+    both = session.join_samples(samples, samples.withColumnRenamed("v", "w"), SIDE * SIDE, POSITION)
+    assert "Broadcast" not in _plan(both)
+    assert _largest_part(both) < MANY
+
+
 def test_settings_of_images_are_broadcast(spark):
     samples, catalogue = _image(spark)
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
