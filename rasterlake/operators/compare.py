@@ -18,11 +18,12 @@ def match_runs(decoded: DataFrame, clean: DataFrame) -> DataFrame:
 
     Decoded rows go to the source by position, ``y << level`` and ``x << level``, so
     no sample is repeated for each run of its image.  ``ev`` is null without a source.
+    Both sides have positions of one type, so the samples stay where validation has put them.
     """
     d = decoded_positions(decoded)
     got = d.select(
         "run_id", "image_id", "level", "c", F.col("v").alias("dv"),
-        shl(F.col("y").cast("bigint"), F.col("level")).alias("y"), shl(F.col("x").cast("bigint"), F.col("level")).alias("x"),
+        *(shl(F.col(axis).cast("bigint"), F.col("level")).try_cast("int").alias(axis) for axis in ("y", "x")),
     )
     return got.join(clean.withColumnRenamed("v", "ev"), ["image_id", "c", "y", "x"], "left")
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rasterlake import session
-from rasterlake.operators import pyramid
+from rasterlake.operators import compare, pyramid
 from rasterlake.operators.raster import POSITION, raster
 from rasterlake.sources import ingest
 
@@ -89,6 +89,14 @@ def test_settings_of_images_are_broadcast(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_decode_runs_meet_samples_in_parts(spark, small_tasks):
+    samples, catalogue = _image(spark)
+    decoded = samples.withColumns({"run_id": F.col("image_id").cast("string"), "level": F.lit(0)})
+    matched = compare.match_runs(decoded, ingest.clean_samples(samples, catalogue))
+    assert matched.filter("ev is null").isEmpty()
+    assert _largest_part(matched) < MANY
+
+
 def test_many_parts_are_dealt_out_in_two_steps(spark, small_tasks, monkeypatch):
     monkeypatch.setattr(session, "SORTLESS_PARTS", 4)
     monkeypatch.setattr(session, "FULL_TASK", SIDE * SIDE // 16)
