@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rasterlake.functions.shapes import coarsest_level, shl
+from rasterlake.session import spread
 
 
 def decoded_positions(decoded: DataFrame) -> DataFrame:
     """Decoded rows with re-delivered copies of a (run, position) removed."""
-    return decoded.dropDuplicates(["run_id", "c", "y", "x"])
+    place = ["run_id", "c", "y", "x"]
+    return spread(decoded, decoded.count(), *place).dropDuplicates(place)
 
 
 def match_runs(decoded: DataFrame, clean: DataFrame) -> DataFrame:

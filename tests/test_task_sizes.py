@@ -94,6 +94,7 @@ def test_decode_runs_meet_samples_in_parts(spark, small_tasks):
     decoded = samples.withColumns({"run_id": F.col("image_id").cast("string"), "level": F.lit(0)})
     matched = compare.match_runs(decoded, ingest.clean_samples(samples, catalogue))
     assert matched.filter("ev is null").isEmpty()
+    assert _largest_part(compare.decoded_positions(decoded)) < MANY
     assert _largest_part(matched) < MANY
 
 
