@@ -71,6 +71,15 @@ def _plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_missing_positions_are_made_after_the_shuffle(spark):
+    samples, catalogue = _image(spark)
+    few = samples.filter("(y + x) % 7 = 0")
+    dense = raster(few.unionByName(samples.limit(1).withColumn("y", F.lit(SIDE))), catalogue)
+    plan = _plan(dense)  # later steps stand above
+    assert plan.index("explode(sequence(_first") < plan.index("Exchange hashpartitioning(image_id")
+    assert dense.count() == SIDE * SIDE and dense.filter("v = if((y + x) % 7 = 0, 7, 0)").count() == SIDE * SIDE
+
+
 def test_samples_are_not_broadcast(spark, small_tasks):
     samples, _ = _image(spark)
     samples = session.store(samples)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from rasterlake import session
 from rasterlake.operators import lifting, pyramid, whole
 from rasterlake.operators.stats import context_bits
 
@@ -54,3 +55,18 @@ def test_one_shuffle_for_all_levels(images):
     parts = whole.by_size(images.filter("levels > 0").withColumn("w", F.col("v").cast("double")).drop("v"))
     plan = whole.decompose(parts.small, parts.size)._jdf.queryExecution().executedPlan().toString()
     assert parts.large is None and plan.count("Exchange") == 1
+
+
+def test_blocks_give_the_coefficients_of_whole_lines(images, monkeypatch):
+    lines = images.filter("levels > 0").withColumn("w", F.col("v").cast("double")).drop("v")
+    found = []
+    for rows_per_task in (500_000, 500):  # all in one block, and blocks of 4 by 4
+        monkeypatch.setattr(session, "ROWS_PER_TASK", rows_per_task)
+        found.append(sorted(map(tuple, pyramid.forward_level(lines).collect())))
+    assert found[0] == found[1] and len(found[0]) == lines.count()
+
+
+def test_one_shuffle_for_both_directions(images):
+    lines = images.withColumn("w", F.col("v").cast("double")).drop("v")
+    plan = pyramid.forward_level(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
