band_energy: fill rasters where they are lifted

Symptom: At sf0.1 the query wrote 34 MB and read 42 MB of shuffled rows.
Evidence: The raster was shuffled by column with every position in it (16 MB) and again by row between the two lifting directions (9 MB).
Fix: Clean samples are dealt out by square block, with the few neighbours that a block needs. Gaps are filled and both directions lifted there, so the filled raster is never shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1756 -> 1337 s, shuffle 6.23 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 474 -> 386 MB; at 6 GB of input CPU 6169 -> 4796 s, shuffle 48.85 -> 24.73 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 33 -> 12 s, peak JVM execution memory of a task 774 -> 774 MB; with hot keys, at 1 GB of input CPU 1632 -> 1306 s, shuffle 5.73 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 474 -> 386 MB.

@@ -44,10 +44,14 @@ def image_raster(
     root: str,
     partition_by: tuple[str, ...] = ("image_id", "c", "y"),
     cat: DataFrame | None = None,
+    reach: int | None = None,
 ) -> DataFrame:
-    """Zero-filled raster of every current-catalogue image with at least one clean sample."""
+    """Zero-filled raster of every current-catalogue image with at least one clean sample.
+
+    With ``reach`` it comes in blocks that can be lifted where they lie.
+    """
     cat = catalogue(spark, root) if cat is None else cat
-    return raster(clean(spark, root, cat), cat, partition_by)
+    return raster(clean(spark, root, cat), cat, partition_by, reach=reach)
 
 
 def stored_raster(

@@ -12,7 +12,7 @@ from rasterlake.functions.shapes import ceil_shift, coarsest_level, pow2
 from rasterlake.jobs import common
 from rasterlake.operators import lifting, pyramid
 from rasterlake.operators.numeric import dequantize_value, quantize_index
-from rasterlake.operators.raster import POSITION, subsample
+from rasterlake.operators.raster import BLOCK, POSITION, subsample
 from rasterlake.operators.signalled import detail_by_kernel
 from rasterlake.operators.stats import context_bits, entropy
 from rasterlake.plans import requests as req
@@ -33,11 +33,11 @@ def _band_sums(bands: DataFrame, keys: list[str], q: str) -> DataFrame:
 
 def band_energy(spark: SparkSession, root: str) -> DataFrame:
     """Energy, size and non-zero count of each band of a one-level 5/3 decomposition per image."""
-    lines = common.image_raster(spark, root).select(
-        "image_id", "c", "y", "x", F.col("v").cast("double").alias("w"),
+    blocks = common.image_raster(spark, root, reach=lifting.REACH["rev53"]).select(
+        *BLOCK, "y", "x", F.col("v").cast("double").alias("w"),
         F.lit(lifting.KERNEL_CODES["rev53"]).alias("kcode"), F.lit(1).alias("levels"),
     )
-    return _band_sums(pyramid.forward_level(lines, ["rev53"]), ["image_id", "c", "band"], "w")
+    return _band_sums(pyramid.forward_level(blocks, ["rev53"]), ["image_id", "c", "band"], "w")
 
 
 def rev53_band_energy_by_level(spark: SparkSession, root: str) -> DataFrame:

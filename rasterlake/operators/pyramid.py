@@ -53,12 +53,14 @@ def forward_level(ll: DataFrame, kernels: Iterable[str] | None = None, size: int
     dealt out in parts that suit it.
 
     A coefficient depends on a few neighbours only, so each block of samples is lifted in
-    both directions where one shuffle has brought it, however long its lines are.
+    both directions where one shuffle has brought it, however long its lines are.  A raster
+    that comes in blocks (columns ``by, bx``) needs none.
     """
     kernels = tuple(kernels) if kernels is not None else None
-    reach = max(lifting.REACH[k] for k in kernels or lifting.KERNELS)
-    blocks = spread(in_blocks(ll, reach), 2 * size, *BLOCK)  # a task sorts its rows twice
-    vert = lifting.forward(blocks, [*BLOCK, "x"], "y", kernels=kernels).filter(in_own_block("y", "by"))
+    if "bx" not in ll.columns:
+        reach = max(lifting.REACH[k] for k in kernels or lifting.KERNELS)
+        ll = spread(in_blocks(ll, reach), 2 * size, *BLOCK)  # a task sorts its rows twice
+    vert = lifting.forward(ll, [*BLOCK, "x"], "y", kernels=kernels).filter(in_own_block("y", "by"))
     horiz = lifting.forward(vert, [*BLOCK, "y"], "x", kernels=kernels).filter(in_own_block("x", "bx"))
     return horiz.select(
         "image_id", "c",

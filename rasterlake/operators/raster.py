@@ -88,6 +88,7 @@ def densify(
     fill: int = 0,
     partition_by: tuple[str, ...] = ("image_id", "c", "y"),
     carry: tuple[str, ...] = (),
+    reach: int | None = None,
 ) -> DataFrame:
     """Dense raster of every catalogued image with at least one clean sample.
 
@@ -98,6 +99,9 @@ def densify(
     ``x``: only then are a line's positions generated, and all is reduced per
     position.  A following window over the same keys (a lifting pass along a
     line) reuses that partitioning instead of shuffling again.
+
+    With ``reach``, rows come as :func:`in_blocks` gives them and each block lies in one
+    task, whatever ``partition_by`` says.  Only clean samples are shuffled for that.
     """
     present = clean.select("image_id").distinct()
     cat = catalogue.join(present, "image_id", "left_semi")
@@ -110,16 +114,24 @@ def densify(
 
     def with_known(lines: DataFrame) -> DataFrame:
         runs = lines.withColumn("_fill", F.lit(True)).unionByName(known, allowMissingColumns=True)
-        return spread(runs, 2 * size, *partition_by)
-
+        if reach is None:
+            return spread(runs, 2 * size, *partition_by)
+        bits, runs = block_bits(), in_blocks(runs, reach, "_first", "_last")
+        start = F.shiftleft("bx", bits)
+        # A task fills gaps and then sorts by column and by line, so it gets a quarter of the usual rows.
+        return spread(runs, 8 * size, *BLOCK).withColumns({
+            "_first": F.greatest("_first", start - reach), "_last": F.least("_last", start + (1 << bits) - 1 + reach),
+        })
+
+    blocks = BLOCK[2:] if reach is not None else []
     dense = (
         grid(extents, keys=("image_id", "c", *carry), deal=with_known)
-        .groupBy(*POSITION)
+        .groupBy(*POSITION, *blocks)
         .agg(F.max(F.when(~F.col("_fill"), F.col("v"))).alias("v"), F.max(F.col("_fill")).alias("_in_grid"),
              F.min(F.col("_fill")).alias("filled"), *[F.max(c).alias(c) for c in carry])
         .filter(F.col("_in_grid"))
     )
-    return dense.select(*POSITION, F.coalesce(F.col("v"), F.lit(fill).cast("bigint")).alias("v"), "filled", *carry)
+    return dense.select(*POSITION, F.coalesce(F.col("v"), F.lit(fill).cast("bigint")).alias("v"), "filled", *carry, *blocks)
 
 
 def raster(
@@ -127,9 +139,10 @@ def raster(
     catalogue: DataFrame,
     partition_by: tuple[str, ...] = ("image_id", "c", "y"),
     carry: tuple[str, ...] = (),
+    reach: int | None = None,
 ) -> DataFrame:
     """Zero-filled raster ``image_id, c, y, x, v`` with the columns ``carry`` (see :func:`densify`)."""
-    return densify(clean, catalogue, 0, partition_by, carry).drop("filled")
+    return densify(clean, catalogue, 0, partition_by, carry, reach).drop("filled")
 
 
 def level_shapes(catalogue: DataFrame) -> DataFrame:

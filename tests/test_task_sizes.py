@@ -80,6 +80,19 @@ def test_missing_positions_are_made_after_the_shuffle(spark):
     assert dense.count() == SIDE * SIDE and dense.filter("v = if((y + x) % 7 = 0, 7, 0)").count() == SIDE * SIDE
 
 
+def test_raster_in_blocks_is_lifted_where_it_lies(spark, small_tasks):
+    samples, catalogue = _image(spark)
+    few = session.store(samples.filter("(y + x) % 7 = 0"))
+    found = []
+    for reach in (None, 2):
+        dense = raster(few, catalogue, carry=("kcode", "levels"), reach=reach)
+        found.append(pyramid.forward_level(dense.withColumn("w", F.col("v").cast("double")).drop("v"), ["rev53"]))
+    lines, blocks = (sorted(map(tuple, bands.collect())) for bands in found)
+    assert lines == blocks and len(blocks) == SIDE * SIDE
+    exchanges = [_plan(bands).count("Exchange hashpartitioning(image_id") for bands in found]
+    assert exchanges[1] < exchanges[0]
+
+
 def test_samples_are_not_broadcast(spark, small_tasks):
     samples, _ = _image(spark)
     samples = session.store(samples)
