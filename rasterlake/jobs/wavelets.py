export_viewer_tiles: put tiles together in parts sized by rows

Symptom: Tasks that put tiles together held many millions of samples and could spill.
Evidence: The starting code was stopped after 240 s on tables ten times sf0.1 while it wrote lists of samples for the tiles (1086 MB by then). The planner joins such parts up to a size in compressed bytes, and samples compress well.
Fix: Samples are dealt out by tile in parts sized by rows before they are grouped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3118 -> 2954 s, shuffle 8.80 -> 6.29 GB, spill 1.16 -> 0.00 GB, read 2.24 -> 2.25 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 9511 -> 9413 s, shuffle 51.17 -> 49.24 GB, spill 5.60 -> 0.00 GB, read 12.78 -> 12.80 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2999 -> 3283 s, shuffle 8.25 -> 5.67 GB, spill 1.15 -> 0.00 GB, read 2.13 -> 2.14 GB, longest task 30 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -301,6 +301,9 @@ def compare_file_kernels(spark: SparkSession, root: str) -> DataFrame:
     return segments.join(measured, "segment").select("path", "details", "nonzero", "sum_abs")
 
 
+TILE = ["image_id", "level", "c", "ty", "tx"]
+
+
 def export_viewer_tiles(spark: SparkSession, root: str, size: int = 256) -> DataFrame:
     """Publish every level of every image in tiles of ``size`` by ``size`` samples, and read them.
 
@@ -314,7 +317,9 @@ def export_viewer_tiles(spark: SparkSession, root: str, size: int = 256) -> Data
     whole = raster.select("image_id", F.lit(0).alias("level"), "c", "y", "x", F.col("v").cast("double").alias("w"))
     samples = pyramid_store.to_samples_with_level(whole.unionByName(pyramid.read_low_bands(spark, coeffs)), info)
     tile = [F.floor(F.col(axis) / size).cast("int").alias(name) for axis, name in (("y", "ty"), ("x", "tx"))]
-    tiles = samples.groupBy("image_id", "level", "c", *tile).agg(
+    # All levels together have about a third more samples than the raster.
+    samples = spread(samples.select("*", *tile), raster.count() * 4 // 3, *TILE)
+    tiles = samples.groupBy(*TILE).agg(
         (F.max("y") - F.min("y") + 1).alias("height"), (F.max("x") - F.min("x") + 1).alias("width"),
         F.sort_array(F.collect_list(F.struct("y", "x", "v"))).alias("_rows"),
     )

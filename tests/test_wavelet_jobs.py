@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rasterlake import schema
+from rasterlake import schema, session
 from rasterlake.jobs import reports, wavelets
 from rasterlake.operators import pyramid
 from rasterlake.operators.lifting import KERNEL_CODES
@@ -184,3 +184,10 @@ def test_a_described_5_3_kernel_leaves_the_detail_of_the_built_in_one(spark, tmp
     details = [r.value for r in wavelets.dwt1d_rev53(spark, root).filter("band = 'H'").collect()]
     found = [tuple(r) for r in wavelets.compare_file_kernels(spark, root).collect()]
     assert found == [("a", len(details), sum(v != 0 for v in details), sum(map(abs, details)))]
+
+
+def test_viewer_tiles_are_put_together_in_parts(spark, odd, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10_000)
+    tiles = wavelets.export_viewer_tiles(spark, odd, size=16)
+    parts = tiles.groupBy(F.input_file_name()).agg(F.sum(F.size("values")).alias("samples"))
+    assert parts.agg(F.max("samples")).first()[0] < 30_000
